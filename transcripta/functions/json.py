@@ -11,8 +11,10 @@ vectorized call per batch, executed on the executors next to the data.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
@@ -34,16 +36,16 @@ def _first_wins(pairs):
     return out
 
 
-_DECODER = json.JSONDecoder(
-    object_pairs_hook=_first_wins,
-    parse_float=_Number,
-    parse_int=_Number,
-    parse_constant=_reject_constant,
-)
 _JSON_SPACE = " \t\n\r"
 
 
-def parse_document(text: str | None):
+def strict_decoder() -> json.JSONDecoder:
+    """RFC 8259 decoder: no NaN or Infinity, first of repeated names, numbers as written."""
+    return json.JSONDecoder(object_pairs_hook=_first_wins, parse_float=_Number, parse_int=_Number,
+                            parse_constant=_reject_constant)
+
+
+def parse_document(text: str | None, decoder: json.JSONDecoder | None = None):
     """Parse one payload; returns (is_json, top-level value or None).
 
     Exactly one object or array, with JSON white space allowed around it.
@@ -53,7 +55,7 @@ def parse_document(text: str | None):
     if text.strip(_JSON_SPACE)[:1] not in ("{", "["):
         return False, None
     try:
-        value = _DECODER.decode(text)
+        value = (decoder or strict_decoder()).decode(text)
     except (ValueError, RecursionError):
         return False, None
     return True, value
@@ -83,9 +85,10 @@ def _member(doc, name):
 
 @F.pandas_udf(JSON_FIELDS)
 def _json_fields(payload: pd.Series) -> pd.DataFrame:
+    decoder = strict_decoder()
     valid, types, sources = [], [], []
     for text in payload:
-        ok, doc = parse_document(None if pd.isna(text) else text)
+        ok, doc = parse_document(None if pd.isna(text) else text, decoder)
         valid.append(ok)
         types.append(_member(doc, "type") if ok else None)
         sources.append(_member(doc, "source") if ok else None)
@@ -101,3 +104,8 @@ def json_fields(payload: Column | str) -> Column:
     first occurrence of a repeated name counts.
     """
     return _json_fields(F.col(payload) if isinstance(payload, str) else payload)
+
+
+# Ship this module's parser with the UDF, so executors need not have the
+# package installed for the vectorized JSON checks to run.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
