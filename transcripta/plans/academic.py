@@ -307,3 +307,192 @@ def validated_enrollment_insert(spark: SparkSession, root: str, cutoff=ENROLL_CU
     early, late = _before_after(t, cutoff)
     return enrollment_batch_violations(late.dropDuplicates(["enrollment_id"]), _clean(t, early),
                                        t.students, t.courses)
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).  DuckDB casts
+# decimals to integers by rounding, so truncation is spelled ``trunc``; its
+# integer sums are HUGEINT and are cast back to BIGINT.
+
+def clean_cte(source: str = "enrollments", name: str = "clean") -> str:
+    """CTE text for the clean enrollments of the requests in ``source``."""
+    return f"""{name}_valid AS (
+    SELECT enrollment_id, student_id, course_id, upper(rtrim(term)) AS term, submitted_at
+    FROM {source}
+    WHERE course_id IS NOT NULL AND student_id IS NOT NULL
+      AND regexp_full_match(rtrim(term), '[12][0-9][Ss][12]')
+      AND student_id IN (SELECT student_id FROM students)
+      AND course_id IN (SELECT course_id FROM courses)
+), {name} AS (
+    SELECT min(enrollment_id) AS enrollment_id, student_id, course_id, term,
+           arg_min(submitted_at, enrollment_id) AS submitted_at
+    FROM {name}_valid GROUP BY student_id, course_id, term
+)"""
+
+
+GRADES_CTE = """scored AS (
+    SELECT DISTINCT activity_id, grade_id, score FROM activities WHERE score IS NOT NULL
+), sums AS (
+    SELECT grade_id, CAST(sum(trunc(score)) AS BIGINT) AS raw_sum FROM scored GROUP BY grade_id
+), graded AS (
+    SELECT c.enrollment_id AS grade_id, c.enrollment_id, c.student_id, c.course_id, s.raw_sum,
+           CAST(CASE WHEN s.raw_sum IS NULL THEN 0 WHEN s.raw_sum > 100 THEN 100 ELSE s.raw_sum END
+                AS SMALLINT) AS total
+    FROM clean c LEFT JOIN sums s ON s.grade_id = c.enrollment_id
+), closed AS (
+    SELECT course_id, student_id, max(total) >= 61 AS passed,
+           CASE WHEN max(total) >= 61 THEN TIMESTAMP '2027-01-10 00:00:00' END AS passed_at,
+           CAST(max(total) AS INTEGER) AS best_total
+    FROM graded GROUP BY course_id, student_id
+), routes AS (
+    SELECT DISTINCT dc.course_id, dc.degree_id, COALESCE(CAST(c.credits AS BIGINT), 0) AS credits
+    FROM degree_courses dc LEFT JOIN courses c ON c.course_id = dc.course_id
+    WHERE dc.degree_id IN (SELECT degree_id FROM degrees)
+), ledger AS (
+    SELECT p.student_id, r.degree_id, CAST(sum(r.credits) AS BIGINT) AS total_credits,
+           count(*) AS courses
+    FROM closed p JOIN routes r ON r.course_id = p.course_id
+    WHERE p.passed GROUP BY p.student_id, r.degree_id
+)"""
+
+CLEAN_ENROLLMENTS_SQL = f"WITH {clean_cte()} SELECT enrollment_id, student_id, course_id, term, submitted_at FROM clean"
+OPEN_GRADES_SQL = (f"WITH {clean_cte()} SELECT enrollment_id AS grade_id, enrollment_id, "
+                   "CAST(0 AS SMALLINT) AS total FROM clean")
+OPEN_COMPLETIONS_SQL = f"""WITH {clean_cte()}
+SELECT row_number() OVER (ORDER BY course_id, student_id) AS completion_id, course_id, student_id,
+       false AS passed, TIMESTAMP '2027-01-10 00:00:00' AS created_at, CAST(NULL AS TIMESTAMP) AS passed_at
+FROM (SELECT DISTINCT course_id, student_id FROM clean)"""
+CLOSE_GRADES_SQL = f"WITH {clean_cte()}, {GRADES_CTE} SELECT grade_id, enrollment_id, raw_sum, total FROM graded"
+GRADE_SCORE_SUMS_SQL = f"""WITH {clean_cte()}, scored AS (
+    SELECT DISTINCT activity_id, grade_id, score FROM activities WHERE score IS NOT NULL)
+SELECT c.enrollment_id AS grade_id, CAST(COALESCE(sum(s.score), 0) AS DECIMAL(14,2)) AS score_sum,
+       count(s.activity_id) AS scored
+FROM clean c LEFT JOIN scored s ON s.grade_id = c.enrollment_id GROUP BY c.enrollment_id"""
+CLOSE_TERM_SQL = f"WITH {clean_cte()}, {GRADES_CTE} SELECT * FROM closed"
+MARK_PASSED_SQL = (f"WITH {clean_cte()}, {GRADES_CTE} "
+                   "SELECT course_id, student_id, passed, passed_at FROM closed")
+EARNED_CREDITS_SQL = f"WITH {clean_cte()}, {GRADES_CTE} SELECT * FROM ledger"
+CHECK_ENROLLMENT_CREDITS_SQL = f"""WITH {clean_cte()}, {GRADES_CTE},
+req AS (SELECT course_id, max(required_credits) AS required_credits FROM prerequisites
+        WHERE required_credits IS NOT NULL GROUP BY course_id),
+low AS (SELECT student_id, min(total_credits) AS lowest_credits FROM ledger GROUP BY student_id)
+SELECT c.enrollment_id, c.student_id, c.course_id, r.required_credits, l.lowest_credits
+FROM clean c JOIN req r ON r.course_id = c.course_id JOIN low l ON l.student_id = c.student_id
+WHERE r.required_credits > l.lowest_credits"""
+CHECK_ENROLLMENT_CREDITS_STRICT_SQL = f"""WITH {clean_cte()}, {GRADES_CTE},
+req AS (SELECT course_id, max(required_credits) AS required_credits FROM prerequisites
+        WHERE required_credits IS NOT NULL GROUP BY course_id),
+own AS (SELECT s.student_id, l.total_credits FROM students s
+        JOIN ledger l ON l.student_id = s.student_id AND l.degree_id = s.degree_id)
+SELECT c.enrollment_id, c.student_id, c.course_id, r.required_credits,
+       COALESCE(o.total_credits, 0) AS own_credits
+FROM clean c JOIN req r ON r.course_id = c.course_id LEFT JOIN own o ON o.student_id = c.student_id
+WHERE r.required_credits > COALESCE(o.total_credits, 0)"""
+_CAP_CTE = """stored AS (SELECT DISTINCT * FROM activities WHERE recorded_at < TIMESTAMP '2026-07-01 00:00:00'),
+batch AS (SELECT DISTINCT * FROM activities WHERE recorded_at >= TIMESTAMP '2026-07-01 00:00:00'),
+stored_sums AS (SELECT grade_id, sum(score) AS stored_sum FROM stored WHERE score IS NOT NULL GROUP BY grade_id),
+flagged AS (
+    SELECT b.activity_id, b.grade_id, b.score, CAST(COALESCE(s.stored_sum, 0) AS DECIMAL(14,2)) AS stored_sum
+    FROM batch b LEFT JOIN stored_sums s ON s.grade_id = b.grade_id
+    WHERE b.score IS NOT NULL AND COALESCE(s.stored_sum, 0) + b.score > 100)"""
+CHECK_ACTIVITY_CAP_SQL = f"WITH {_CAP_CTE} SELECT * FROM flagged"
+RECORD_ACTIVITY_SCORES_SQL = f"""WITH {_CAP_CTE}
+SELECT activity_id, grade_id, enrollment_id, score, recorded_at FROM stored
+UNION ALL
+SELECT activity_id, grade_id, enrollment_id, score, recorded_at FROM batch
+WHERE NOT EXISTS (SELECT 1 FROM flagged)"""
+SEED_PREREQUISITES_SQL = """
+SELECT (SELECT COALESCE(max(prerequisite_id), 0) FROM prerequisites)
+       + row_number() OVER (ORDER BY course_id) AS prerequisite_id,
+       CAST(NULL AS BIGINT) AS required_course_id, course_id, CAST(0 AS SMALLINT) AS required_credits
+FROM (SELECT DISTINCT course_id FROM courses
+      WHERE course_id NOT IN (SELECT course_id FROM prerequisites WHERE course_id IS NOT NULL))"""
+ENROLLMENTS_PER_COURSE_SQL = (f"WITH {clean_cte()} SELECT course_id, count(*) AS enrollments "
+                              "FROM clean GROUP BY course_id")
+ENROLLMENT_COUNTS_BY_COURSE_TERM_SQL = (f"WITH {clean_cte()} SELECT course_id, term, count(*) AS enrollments, "
+                                        "count(DISTINCT student_id) AS students FROM clean GROUP BY course_id, term")
+_EARLY = "(SELECT * FROM enrollments WHERE submitted_at < TIMESTAMP '2026-06-01 00:00:00')"
+_LATE = "(SELECT * FROM enrollments WHERE submitted_at >= TIMESTAMP '2026-06-01 00:00:00')"
+_APPEND_CTE = f"""{clean_cte(_EARLY, "early")}, {clean_cte(_LATE, "late")},
+fresh AS (SELECT * FROM late l WHERE NOT EXISTS (
+    SELECT 1 FROM early e WHERE e.student_id = l.student_id AND e.course_id = l.course_id AND e.term = l.term))"""
+APPEND_NEW_ENROLLMENTS_SQL = f"""WITH {_APPEND_CTE}
+SELECT enrollment_id, student_id, course_id, term FROM early
+UNION ALL SELECT enrollment_id, student_id, course_id, term FROM fresh"""
+MAINTAIN_COURSE_COUNTS_SQL = f"""WITH {_APPEND_CTE},
+kept AS (SELECT * FROM early WHERE NOT (course_id = 1 AND term = '24S1')
+         UNION ALL SELECT * FROM fresh)
+SELECT course_id, count(*) AS enrollments FROM kept GROUP BY course_id"""
+ACCRUE_CREDITS_SQL = f"""WITH {clean_cte()}, {GRADES_CTE},
+{clean_cte("(SELECT * FROM enrollments WHERE submitted_at < TIMESTAMP '2026-07-01 00:00:00')", "bclean")},
+bscored AS (SELECT DISTINCT activity_id, grade_id, score FROM activities
+            WHERE score IS NOT NULL AND recorded_at < TIMESTAMP '2026-07-01 00:00:00'),
+bsums AS (SELECT grade_id, CAST(sum(trunc(score)) AS BIGINT) AS raw_sum FROM bscored GROUP BY grade_id),
+bclosed AS (
+    SELECT c.course_id, c.student_id,
+           max(CASE WHEN s.raw_sum IS NULL THEN 0 WHEN s.raw_sum > 100 THEN 100 ELSE s.raw_sum END) >= 61 AS passed
+    FROM bclean c LEFT JOIN bsums s ON s.grade_id = c.enrollment_id GROUP BY c.course_id, c.student_id),
+bledger AS (
+    SELECT p.student_id, r.degree_id, CAST(sum(r.credits) AS BIGINT) AS total_credits
+    FROM bclosed p JOIN routes r ON r.course_id = p.course_id WHERE p.passed GROUP BY ALL),
+newly AS (SELECT course_id, student_id FROM closed WHERE passed
+          EXCEPT SELECT course_id, student_id FROM bclosed WHERE passed),
+delta AS (SELECT n.student_id, r.degree_id, CAST(sum(r.credits) AS BIGINT) AS added
+          FROM newly n JOIN routes r ON r.course_id = n.course_id GROUP BY ALL)
+SELECT COALESCE(b.student_id, d.student_id) AS student_id, COALESCE(b.degree_id, d.degree_id) AS degree_id,
+       CAST(COALESCE(b.total_credits, 0) + COALESCE(d.added, 0) AS BIGINT) AS total_credits
+FROM bledger b FULL OUTER JOIN delta d ON b.student_id = d.student_id AND b.degree_id = d.degree_id"""
+_BATCH_CTE = f"""{clean_cte(_EARLY, "existing")},
+batch AS (SELECT DISTINCT * FROM enrollments WHERE submitted_at >= TIMESTAMP '2026-06-01 00:00:00')"""
+VALIDATED_ENROLLMENT_INSERT_SQL = f"""WITH {_BATCH_CTE},
+b AS (SELECT *, upper(rtrim(term)) AS nterm,
+             student_id IS NOT NULL AND course_id IS NOT NULL AND term IS NOT NULL AS complete FROM batch),
+uses AS (SELECT student_id, course_id, nterm, count(DISTINCT enrollment_id) AS n FROM b
+         WHERE complete GROUP BY ALL),
+reasons AS (
+    SELECT enrollment_id, 'not_null' AS reason FROM b WHERE NOT complete
+    UNION ALL SELECT enrollment_id, 'term' FROM b
+        WHERE term IS NOT NULL AND NOT regexp_full_match(rtrim(term), '[12][0-9][Ss][12]')
+    UNION ALL SELECT enrollment_id, 'student_fk' FROM b
+        WHERE student_id IS NOT NULL AND student_id NOT IN (SELECT student_id FROM students)
+    UNION ALL SELECT enrollment_id, 'course_fk' FROM b
+        WHERE course_id IS NOT NULL AND course_id NOT IN (SELECT course_id FROM courses)
+    UNION ALL SELECT b.enrollment_id, 'key' FROM b JOIN uses u USING (student_id, course_id, nterm)
+        WHERE b.complete AND (u.n > 1 OR EXISTS (SELECT 1 FROM existing e WHERE e.student_id = b.student_id
+              AND e.course_id = b.course_id AND e.term = b.nterm)))
+SELECT DISTINCT enrollment_id, reason FROM reasons"""
+ENROLL_REQUESTS_SQL = f"""WITH {clean_cte()}, {_BATCH_CTE},
+escored AS (SELECT DISTINCT activity_id, grade_id, score FROM activities WHERE score IS NOT NULL),
+esums AS (SELECT grade_id, CAST(sum(trunc(score)) AS BIGINT) AS raw_sum FROM escored GROUP BY grade_id),
+eclosed AS (
+    SELECT c.course_id, c.student_id,
+           max(CASE WHEN s.raw_sum IS NULL THEN 0 WHEN s.raw_sum > 100 THEN 100 ELSE s.raw_sum END) >= 61 AS passed
+    FROM existing c LEFT JOIN esums s ON s.grade_id = c.enrollment_id GROUP BY c.course_id, c.student_id),
+eroutes AS (
+    SELECT DISTINCT dc.course_id, dc.degree_id, COALESCE(CAST(c.credits AS BIGINT), 0) AS credits
+    FROM degree_courses dc LEFT JOIN courses c ON c.course_id = dc.course_id
+    WHERE dc.degree_id IN (SELECT degree_id FROM degrees)),
+eledger AS (SELECT p.student_id, r.degree_id, sum(r.credits) AS total_credits
+            FROM eclosed p JOIN eroutes r ON r.course_id = p.course_id WHERE p.passed GROUP BY ALL),
+low AS (SELECT student_id, min(total_credits) AS low FROM eledger GROUP BY student_id),
+req AS (SELECT course_id, max(required_credits) AS required_credits FROM prerequisites
+        WHERE required_credits IS NOT NULL GROUP BY course_id),
+b AS (SELECT *, COALESCE(regexp_full_match(rtrim(term), '[12][0-9][Ss][12]'), false) AS term_ok,
+             upper(rtrim(term)) AS nterm,
+             student_id IN (SELECT student_id FROM students) AS s_ok,
+             course_id IN (SELECT course_id FROM courses) AS c_ok FROM batch),
+three AS (SELECT student_id, course_id, nterm, min(enrollment_id) AS lowest FROM b
+          WHERE term_ok AND COALESCE(s_ok, false) AND COALESCE(c_ok, false) GROUP BY ALL),
+decided AS (
+    SELECT b.enrollment_id, b.student_id, b.course_id,
+           CASE WHEN b.term_ok THEN b.nterm ELSE b.term END AS term,
+           CASE WHEN NOT b.term_ok THEN 'term'
+                WHEN NOT COALESCE(b.s_ok, false) THEN 'student'
+                WHEN NOT COALESCE(b.c_ok, false) THEN 'course'
+                WHEN EXISTS (SELECT 1 FROM existing e WHERE e.student_id = b.student_id
+                             AND e.course_id = b.course_id AND e.term = b.nterm)
+                     OR b.enrollment_id > t.lowest THEN 'duplicate'
+                WHEN r.required_credits > l.low THEN 'credits' END AS reason
+    FROM b LEFT JOIN three t ON t.student_id = b.student_id AND t.course_id = b.course_id AND t.nterm = b.nterm
+    LEFT JOIN low l ON l.student_id = b.student_id LEFT JOIN req r ON r.course_id = b.course_id)
+SELECT enrollment_id, student_id, course_id, term,
+       CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM decided"""

@@ -1,4 +1,4 @@
-"""Reference SQL for the named queries, collected from the plan modules.
+"""Reference SQL for the named queries, gathered from the plan modules.
 
 Each statement runs on DuckDB over views named after the raw tables and states
 what the Spark job must return; the tests compare the two.
@@ -6,4 +6,27 @@ what the Spark job must return; the tests compare the two.
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from transcripta.plans import academic as ac
+
+ORACLE_SQL: dict[str, str] = {
+    "clean_enrollments": ac.CLEAN_ENROLLMENTS_SQL,
+    "open_grades": ac.OPEN_GRADES_SQL,
+    "open_completions": ac.OPEN_COMPLETIONS_SQL,
+    "close_grades": ac.CLOSE_GRADES_SQL,
+    "grade_score_sums": ac.GRADE_SCORE_SUMS_SQL,
+    "close_term": ac.CLOSE_TERM_SQL,
+    "mark_passed": ac.MARK_PASSED_SQL,
+    "earned_credits": ac.EARNED_CREDITS_SQL,
+    "check_enrollment_credits": ac.CHECK_ENROLLMENT_CREDITS_SQL,
+    "check_enrollment_credits_strict": ac.CHECK_ENROLLMENT_CREDITS_STRICT_SQL,
+    "check_activity_cap": ac.CHECK_ACTIVITY_CAP_SQL,
+    "record_activity_scores": ac.RECORD_ACTIVITY_SCORES_SQL,
+    "seed_prerequisites": ac.SEED_PREREQUISITES_SQL,
+    "enrollments_per_course": ac.ENROLLMENTS_PER_COURSE_SQL,
+    "enrollment_counts_by_course_term": ac.ENROLLMENT_COUNTS_BY_COURSE_TERM_SQL,
+    "append_new_enrollments": ac.APPEND_NEW_ENROLLMENTS_SQL,
+    "maintain_course_counts": ac.MAINTAIN_COURSE_COUNTS_SQL,
+    "accrue_credits": ac.ACCRUE_CREDITS_SQL,
+    "validated_enrollment_insert": ac.VALIDATED_ENROLLMENT_INSERT_SQL,
+    "enroll_requests": ac.ENROLL_REQUESTS_SQL,
+}
