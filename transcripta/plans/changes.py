@@ -253,3 +253,92 @@ def normalize_languages_job(spark: SparkSession, root: str, out_path: str) -> No
 
 def extract_socials(spark: SparkSession, root: str) -> DataFrame:
     return ev.extract_socials(Tables(spark, root).students)
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+_MATCH = "contains(lower(course_name), 'data')"
+_RAISED = "CAST(credits + ceil(credits * 0.03) AS SMALLINT)"
+
+DELETE_STUDENTS_CASCADE_SQL = """
+WITH p AS (SELECT student_id FROM students WHERE active = false)
+SELECT 'students' AS table_name, count(*) FILTER (WHERE active = false) AS removed,
+       count(*) FILTER (WHERE active IS DISTINCT FROM false) AS remaining FROM students
+UNION ALL SELECT 'enrollments', count(*) FILTER (WHERE student_id IN (SELECT student_id FROM p)),
+       count(*) FILTER (WHERE student_id NOT IN (SELECT student_id FROM p)) FROM enrollments
+UNION ALL SELECT 'student_changes', count(*) FILTER (WHERE student_id IN (SELECT student_id FROM p)),
+       count(*) FILTER (WHERE student_id NOT IN (SELECT student_id FROM p)) FROM student_changes"""
+
+DELETE_DEGREES_SET_NULL_SQL = """
+WITH d AS (SELECT degree_id, lower(rtrim(degree_name)) AS k FROM degrees),
+doomed AS (SELECT degree_id FROM d WHERE EXISTS (SELECT 1 FROM d d2 WHERE d2.k = d.k AND d2.degree_id < d.degree_id))
+SELECT student_id, CASE WHEN degree_id IN (SELECT degree_id FROM doomed) THEN NULL ELSE degree_id END AS degree_id,
+       COALESCE(degree_id IN (SELECT degree_id FROM doomed), false) AS cleared FROM students"""
+
+RAISE_COURSE_CREDITS_GUARDED_SQL = f"""
+WITH n AS (SELECT count(*) AS matched FROM courses WHERE {_MATCH}),
+r AS (SELECT course_id, credits AS old,
+        CASE WHEN {_MATCH} AND (SELECT matched FROM n) <= 10 THEN {_RAISED} ELSE credits END AS credits FROM courses)
+SELECT course_id, credits, old IS DISTINCT FROM credits AS changed FROM r"""
+
+STAGED_CREDIT_CORRECTIONS_SQL = """
+SELECT course_id, CASE WHEN course_id <= 3 THEN CAST(credits + 1 AS SMALLINT) ELSE credits END AS credits
+FROM courses"""
+
+ATOMIC_CREDIT_RAISE_SQL = f"""
+WITH bad AS (SELECT 1 FROM courses WHERE {_MATCH} AND NOT ({_RAISED} BETWEEN 1 AND 10)),
+r AS (SELECT course_id, credits AS old,
+        CASE WHEN {_MATCH} AND NOT EXISTS (SELECT 1 FROM bad) THEN {_RAISED} ELSE credits END AS credits FROM courses)
+SELECT course_id, credits, old IS DISTINCT FROM credits AS changed FROM r"""
+
+DELETE_ENROLLMENTS_BY_KEY_SQL = """
+SELECT * FROM enrollments WHERE NOT COALESCE(course_id = 1 AND term = '24S1', false)"""
+
+APPEND_BATCH_SQL = """
+SELECT student_id, first_name, last_name, email, age, active, degree_id FROM students
+UNION ALL
+SELECT (SELECT max(student_id) FROM students) + row_number() OVER (ORDER BY student_id), first_name, last_name,
+       email, CAST(NULL AS SMALLINT), true, CAST(NULL AS BIGINT) FROM students WHERE age IS NULL"""
+
+INCREMENT_STUDENT_AGE_SQL = """
+SELECT student_id, CASE WHEN student_id <= 5 THEN CAST(age + 1 AS SMALLINT) ELSE age END AS age,
+       student_id <= 5 AND age IS NOT NULL AS changed FROM students"""
+
+APPLY_DEFAULTS_SQL = """
+SELECT DISTINCT activity_id, activity_name, score, TIMESTAMP '2027-01-10 00:00:00' AS started_at,
+       CAST(NULL AS VARCHAR) AS description FROM activities"""
+
+ASSIGN_STUDENT_IDS_SQL = """
+SELECT source_id, (SELECT max(student_id) FROM students) + row_number() OVER (ORDER BY source_id) AS new_id
+FROM (SELECT DISTINCT student_id AS source_id FROM student_changes
+      WHERE student_id NOT IN (SELECT student_id FROM students))"""
+
+ASSIGN_COURSE_CODES_SQL = """
+WITH base AS (SELECT COALESCE(max(course_code) + 1, 1000) AS first FROM courses)
+SELECT course_id, course_code, false AS assigned FROM courses WHERE course_code IS NOT NULL
+UNION ALL
+SELECT course_id, (SELECT first FROM base) + row_number() OVER (ORDER BY course_id) - 1, true FROM courses
+WHERE course_code IS NULL"""
+
+COMPUTE_FULL_NAME_SQL = "SELECT student_id, first_name || ' ' || last_name AS full_name FROM students"
+
+ADD_COLUMN_BACKFILL_SQL = """
+SELECT prerequisite_id, course_id, CAST(61 AS SMALLINT) AS min_grade, CAST(NULL AS VARCHAR) AS review_note
+FROM prerequisites"""
+
+RENAME_COLUMN_WITH_CHECK_SQL = """
+SELECT course_id, credits AS ects_credits, COALESCE(credits BETWEEN 1 AND 10, true) AS passes_check FROM courses"""
+
+EXTRACT_CONTACTS_SQL = """
+WITH k AS (SELECT student_id, lower(trim(email)) AS e, phone FROM students),
+c AS (SELECT e, arg_min(phone, student_id) AS phone FROM k WHERE e IS NOT NULL GROUP BY e),
+n AS (SELECT row_number() OVER (ORDER BY e) AS contact_id, e, phone FROM c)
+SELECT k.student_id, n.contact_id, n.e AS email, n.phone FROM k LEFT JOIN n ON n.e = k.e"""
+
+NORMALIZE_LANGUAGES_SQL = """
+WITH x AS (SELECT student_id, unnest(languages) AS l, generate_subscripts(languages, 1) AS pos FROM students),
+y AS (SELECT student_id, l.language AS language, l.level AS level, pos, lower(trim(l.language)) AS k
+      FROM x WHERE l.language IS NOT NULL)
+SELECT student_id, arg_min(language, pos) AS language, arg_min(level, pos) AS level FROM y GROUP BY student_id, k"""
+
+EXTRACT_SOCIALS_SQL = """
+SELECT student_id, twitter, instagram FROM students WHERE twitter IS NOT NULL OR instagram IS NOT NULL"""

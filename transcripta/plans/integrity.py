@@ -205,7 +205,7 @@ def _catalog_violations(t: Tables) -> dict[str, DataFrame]:
     def repeated_names(df: DataFrame, column: str) -> DataFrame:
         groups = (df.groupBy(fold_text(column).alias("_fold")).agg(F.count(F.lit(1)).alias("_n"))
                   .filter(F.col("_n") > 1))
-        return df.withColumn("_fold", fold_text(column)).join(groups, "_fold", "left_semi")
+        return df.withColumn("_fold", fold_text(column)).join(groups, "_fold", "left_semi").select(*df.columns)
 
     degree_ids = t.degrees.select("degree_id").dropDuplicates()
     course_ids = t.courses.select("course_id").dropDuplicates()
@@ -267,3 +267,156 @@ def ingest_catalog_job(spark: SparkSession, root: str, out_root: str) -> None:
     _union(list(violations.values())).write.mode("overwrite").parquet(f"{out_root}/violations")
     for name, df in clean.items():
         df.write.mode("overwrite").parquet(f"{out_root}/{name}")
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+_FIRST_COLUMN = {"students": "student_id", "courses": "course_id", "enrollments": "enrollment_id",
+                 "activities": "activity_id", "prerequisites": "prerequisite_id", "degrees": "degree_id"}
+_TERM_OK = "regexp_full_match(rtrim(term), '[12][0-9][Ss][12]')"
+
+
+def _key_sql(table: str) -> str:
+    return f"CAST({_FIRST_COLUMN[table]} AS VARCHAR)"
+
+
+CHECK_NOT_NULL_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {_key_sql(table)} AS row_key, '{col}' AS column_name "
+    f"FROM {table} WHERE {col} IS NULL"
+    for table, cols in REQUIRED.items() for col in cols) + ")"
+
+CHECK_PRIMARY_KEYS_SQL = """
+SELECT 'enrollments' AS table_name,
+       COALESCE(CAST(student_id AS VARCHAR), '') || '|' || COALESCE(CAST(course_id AS VARCHAR), '') || '|'
+       || COALESCE(upper(rtrim(term)), '') AS key_value, count(*) AS rows
+FROM enrollments GROUP BY student_id, course_id, upper(rtrim(term))
+HAVING count(*) >= 2 OR student_id IS NULL OR course_id IS NULL OR upper(rtrim(term)) IS NULL
+UNION ALL
+SELECT 'activities', COALESCE(CAST(activity_id AS VARCHAR), ''), count(*) FROM activities
+GROUP BY activity_id HAVING count(*) >= 2 OR activity_id IS NULL
+UNION ALL
+SELECT 'degree_courses', COALESCE(CAST(course_id AS VARCHAR), '') || '|' || COALESCE(CAST(degree_id AS VARCHAR), ''),
+       count(*) FROM degree_courses GROUP BY course_id, degree_id
+HAVING count(*) >= 2 OR course_id IS NULL OR degree_id IS NULL
+UNION ALL
+SELECT 'prerequisites', COALESCE(CAST(course_id AS VARCHAR), ''), count(*) FROM prerequisites
+GROUP BY course_id HAVING count(*) >= 2 OR course_id IS NULL"""
+
+CHECK_UNIQUE_VALUES_SQL = """
+WITH r AS (
+    SELECT 'students' AS table_name, CAST(student_id AS VARCHAR) AS row_key, 'email' AS column_name,
+           email AS value, lower(rtrim(email)) AS k FROM students
+    UNION ALL SELECT 'degrees', CAST(degree_id AS VARCHAR), 'degree_name', degree_name, lower(rtrim(degree_name))
+    FROM degrees
+    UNION ALL SELECT 'courses', CAST(course_id AS VARCHAR), 'course_name', course_name, lower(rtrim(course_name))
+    FROM courses)
+SELECT table_name, row_key, column_name, value, count(*) OVER (PARTITION BY table_name, k) AS group_rows
+FROM r QUALIFY group_rows > 1"""
+
+CHECK_ROW_RULES_SQL = f"""SELECT DISTINCT * FROM (
+    SELECT 'students' AS table_name, {_key_sql('students')} AS row_key, 'age_min' AS rule FROM students
+    WHERE NOT (age >= 16)
+    UNION ALL SELECT 'courses', {_key_sql('courses')}, 'credits_range' FROM courses
+    WHERE NOT (credits BETWEEN 1 AND 10)
+    UNION ALL SELECT 'enrollments', {_key_sql('enrollments')}, 'term_pattern' FROM enrollments WHERE NOT {_TERM_OK}
+    UNION ALL SELECT 'activities', {_key_sql('activities')}, 'end_after_start' FROM activities
+    WHERE NOT (ended_at >= started_at)
+    UNION ALL SELECT 'prerequisites', {_key_sql('prerequisites')}, 'distinct_courses' FROM prerequisites
+    WHERE NOT (required_course_id <> course_id))"""
+
+
+def _fk_sql(table: str, column: str, parent: str, parent_column: str, key: str | None = None) -> str:
+    key = key or _key_sql(table)
+    return (f"SELECT '{table}' AS table_name, {key} AS row_key, '{column}' AS column_name, "
+            f"{column} AS missing_value FROM {table} WHERE {column} IS NOT NULL AND {column} NOT IN "
+            f"(SELECT {parent_column} FROM {parent} WHERE {parent_column} IS NOT NULL)")
+
+
+_PAIR_KEY = "CAST(course_id AS VARCHAR) || ':' || CAST(degree_id AS VARCHAR)"
+CHECK_FOREIGN_KEYS_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join([
+    _fk_sql("students", "degree_id", "degrees", "degree_id"),
+    _fk_sql("courses", "degree_id", "degrees", "degree_id"),
+    _fk_sql("enrollments", "student_id", "students", "student_id"),
+    _fk_sql("enrollments", "course_id", "courses", "course_id"),
+    _fk_sql("activities", "enrollment_id", "enrollments", "enrollment_id"),
+    _fk_sql("degree_courses", "course_id", "courses", "course_id", _PAIR_KEY),
+    _fk_sql("degree_courses", "degree_id", "degrees", "degree_id", _PAIR_KEY),
+    _fk_sql("prerequisites", "course_id", "courses", "course_id"),
+    _fk_sql("prerequisites", "required_course_id", "courses", "course_id"),
+]) + ")"
+
+
+def _domain_sql(table: str, column: str, rule: str, test: str) -> str:
+    return (f"SELECT '{table}' AS table_name, {_key_sql(table)} AS row_key, '{column}' AS column_name, "
+            f"'{rule}' AS rule FROM {table} WHERE {test}")
+
+
+CHECK_DOMAINS_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join([
+    _domain_sql("students", "first_name", "length", "length(first_name) > 60"),
+    _domain_sql("students", "last_name", "length", "length(last_name) > 60"),
+    _domain_sql("students", "email", "length", "length(email) > 120"),
+    _domain_sql("students", "age", "range", "NOT (age BETWEEN 0 AND 255)"),
+    _domain_sql("courses", "course_name", "length", "length(course_name) > 100"),
+    _domain_sql("courses", "credits", "range", "NOT (credits BETWEEN 0 AND 255)"),
+    _domain_sql("activities", "activity_name", "length", "length(activity_name) > 50"),
+    _domain_sql("activities", "description", "length", "length(description) > 150"),
+    _domain_sql("activities", "score", "decimal", "abs(score) >= 100"),
+    _domain_sql("prerequisites", "required_credits", "range", "NOT (required_credits BETWEEN 0 AND 255)"),
+]) + ")"
+
+BLOCKED_PARENT_DELETES_SQL = """
+WITH p AS (SELECT student_id FROM students WHERE active = false)
+SELECT DISTINCT student_id AS parent_id, 'enrollments' AS child_table, CAST(enrollment_id AS VARCHAR) AS child_key
+FROM enrollments WHERE student_id IN (SELECT student_id FROM p)
+UNION
+SELECT DISTINCT student_id, 'student_changes', CAST(seq AS VARCHAR) FROM student_changes
+WHERE student_id IN (SELECT student_id FROM p)"""
+
+TIGHTEN_DEGREE_REQUIRED_SQL = """
+SELECT student_id, degree_id, CASE WHEN degree_id IS NULL THEN 'null' ELSE 'fk' END AS rule FROM students
+WHERE degree_id IS NULL OR degree_id NOT IN (SELECT degree_id FROM degrees)"""
+
+QUARANTINE_ACTIVITIES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM activities),
+r AS (SELECT activity_id,
+        CASE WHEN enrollment_id NOT IN (SELECT enrollment_id FROM enrollments) THEN 'enrollment_fk'
+             WHEN ended_at < started_at THEN 'end_before_start'
+             WHEN score < 0 THEN 'negative_score'
+             WHEN length(activity_name) > 50 THEN 'name_length'
+             WHEN length(description) > 150 THEN 'description_length' END AS rule FROM a)
+SELECT activity_id, rule IS NULL AS accepted, rule FROM r"""
+
+INGEST_STUDENTS_SQL = """
+WITH shared AS (SELECT lower(rtrim(email)) AS k FROM students WHERE email IS NOT NULL
+                GROUP BY 1 HAVING count(*) > 1),
+r AS (SELECT student_id, first_name || ' ' || last_name AS full_name,
+        CASE WHEN age IS NULL OR age < 16 OR age > 255 THEN 'age'
+             WHEN lower(rtrim(email)) IN (SELECT k FROM shared) THEN 'email_unique'
+             WHEN degree_id IS NOT NULL AND degree_id NOT IN (SELECT degree_id FROM degrees) THEN 'degree'
+             WHEN length(first_name) > 60 OR length(last_name) > 60 OR length(email) > 120 THEN 'length'
+        END AS rule FROM students)
+SELECT student_id, full_name, rule IS NULL AS accepted, rule FROM r"""
+
+INGEST_CATALOG_SQL = f"""SELECT DISTINCT * FROM (
+    SELECT 'degrees' AS table_name, CAST(degree_id AS VARCHAR) AS row_key, 'name_unique' AS rule FROM degrees
+    WHERE lower(rtrim(degree_name)) IN (SELECT lower(rtrim(degree_name)) FROM degrees GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'courses', CAST(course_id AS VARCHAR), 'name_unique' FROM courses
+    WHERE lower(rtrim(course_name)) IN (SELECT lower(rtrim(course_name)) FROM courses GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'courses', CAST(course_id AS VARCHAR), 'credits_range' FROM courses
+    WHERE NOT (credits BETWEEN 1 AND 10)
+    UNION ALL SELECT 'courses', CAST(course_id AS VARCHAR), 'credits_null' FROM courses WHERE credits IS NULL
+    UNION ALL SELECT 'courses', CAST(course_id AS VARCHAR), 'degree_fk' FROM courses
+    WHERE degree_id IS NOT NULL AND degree_id NOT IN (SELECT degree_id FROM degrees)
+    UNION ALL SELECT 'degree_courses', {_PAIR_KEY}, 'pk' FROM degree_courses
+    GROUP BY course_id, degree_id HAVING count(*) > 1
+    UNION ALL SELECT 'degree_courses', {_PAIR_KEY}, 'course_fk' FROM degree_courses
+    WHERE course_id NOT IN (SELECT course_id FROM courses)
+    UNION ALL SELECT 'degree_courses', {_PAIR_KEY}, 'degree_fk' FROM degree_courses
+    WHERE degree_id NOT IN (SELECT degree_id FROM degrees)
+    UNION ALL SELECT 'prerequisites', CAST(prerequisite_id AS VARCHAR), 'course_unique' FROM prerequisites
+    WHERE course_id IN (SELECT course_id FROM prerequisites GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'prerequisites', CAST(prerequisite_id AS VARCHAR), 'self_required' FROM prerequisites
+    WHERE required_course_id = course_id
+    UNION ALL SELECT 'prerequisites', CAST(prerequisite_id AS VARCHAR), 'course_fk' FROM prerequisites
+    WHERE course_id NOT IN (SELECT course_id FROM courses)
+    UNION ALL SELECT 'prerequisites', CAST(prerequisite_id AS VARCHAR), 'required_fk' FROM prerequisites
+    WHERE required_course_id IS NOT NULL AND required_course_id NOT IN (SELECT course_id FROM courses))"""

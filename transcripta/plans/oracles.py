@@ -7,6 +7,8 @@ what the Spark job must return; the tests compare the two.
 from __future__ import annotations
 
 from transcripta.plans import academic as ac
+from transcripta.plans import changes as ch
+from transcripta.plans import integrity as ic
 
 ORACLE_SQL: dict[str, str] = {
     "clean_enrollments": ac.CLEAN_ENROLLMENTS_SQL,
@@ -29,4 +31,32 @@ ORACLE_SQL: dict[str, str] = {
     "accrue_credits": ac.ACCRUE_CREDITS_SQL,
     "validated_enrollment_insert": ac.VALIDATED_ENROLLMENT_INSERT_SQL,
     "enroll_requests": ac.ENROLL_REQUESTS_SQL,
+    "check_not_null": ic.CHECK_NOT_NULL_SQL,
+    "check_primary_keys": ic.CHECK_PRIMARY_KEYS_SQL,
+    "check_unique_values": ic.CHECK_UNIQUE_VALUES_SQL,
+    "check_row_rules": ic.CHECK_ROW_RULES_SQL,
+    "check_foreign_keys": ic.CHECK_FOREIGN_KEYS_SQL,
+    "check_domains": ic.CHECK_DOMAINS_SQL,
+    "blocked_parent_deletes": ic.BLOCKED_PARENT_DELETES_SQL,
+    "tighten_degree_required": ic.TIGHTEN_DEGREE_REQUIRED_SQL,
+    "quarantine_activities": ic.QUARANTINE_ACTIVITIES_SQL,
+    "ingest_students": ic.INGEST_STUDENTS_SQL,
+    "ingest_catalog": ic.INGEST_CATALOG_SQL,
+    "delete_students_cascade": ch.DELETE_STUDENTS_CASCADE_SQL,
+    "delete_degrees_set_null": ch.DELETE_DEGREES_SET_NULL_SQL,
+    "raise_course_credits_guarded": ch.RAISE_COURSE_CREDITS_GUARDED_SQL,
+    "staged_credit_corrections": ch.STAGED_CREDIT_CORRECTIONS_SQL,
+    "atomic_credit_raise": ch.ATOMIC_CREDIT_RAISE_SQL,
+    "delete_enrollments_by_key": ch.DELETE_ENROLLMENTS_BY_KEY_SQL,
+    "append_batch": ch.APPEND_BATCH_SQL,
+    "increment_student_age": ch.INCREMENT_STUDENT_AGE_SQL,
+    "apply_defaults": ch.APPLY_DEFAULTS_SQL,
+    "assign_student_ids": ch.ASSIGN_STUDENT_IDS_SQL,
+    "assign_course_codes": ch.ASSIGN_COURSE_CODES_SQL,
+    "compute_full_name": ch.COMPUTE_FULL_NAME_SQL,
+    "add_column_backfill": ch.ADD_COLUMN_BACKFILL_SQL,
+    "rename_column_with_check": ch.RENAME_COLUMN_WITH_CHECK_SQL,
+    "extract_contacts": ch.EXTRACT_CONTACTS_SQL,
+    "normalize_languages": ch.NORMALIZE_LANGUAGES_SQL,
+    "extract_socials": ch.EXTRACT_SOCIALS_SQL,
 }
