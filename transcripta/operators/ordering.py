@@ -14,11 +14,11 @@ the total order, so a hot key is spread over several partitions:
    positions into global offsets or to find the row that follows the last row
    of each partition.
 
-The ranged rows feed two branches of one plan.  Each branch samples the same
-order columns of the same input with Spark's fixed per-partition seeds, so
-both find the same range bounds; the partition count is given explicitly so
-adaptive execution never coalesces the two exchanges differently.  The order
-columns must identify a row uniquely for the numbering to be deterministic.
+The positioned rows feed two branches of a plan, so they are materialized once
+with ``checkpoint()`` into the shared checkpoint folder: every branch, and any
+task retried after an executor loss, then reads the same positions, and the
+lineage above the sort is cut.  The order columns must identify a row uniquely
+for the numbering to be deterministic.
 """
 
 from __future__ import annotations
@@ -26,19 +26,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transcripta.session import checkpoint_root
+
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 def _positioned(df: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
     """Rows tagged with (_pid, _pos) in global order, and the partition table."""
+    checkpoint_root(df.sparkSession)
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(partitions, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_rid", F.monotonically_increasing_id())
                 .withColumn("_pid", F.shiftright("_rid", _POSITION_BITS))
                 .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit(_POSITION_MASK)))
-                .drop("_rid"))
+                .drop("_rid")
+                .checkpoint(eager=True))
     by_pid = Window.orderBy("_pid")
     parts = (tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
              .withColumn("_offset", F.coalesce(

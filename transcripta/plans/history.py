@@ -41,3 +41,25 @@ def merge_student_changes_job(spark: SparkSession, root: str, out_path: str) ->
     t = Tables(spark, root, strict=True)
     hi.merge_changes(t.students, t.student_changes, ["student_id"], hi.STUDENT_VALUES) \
         .write.mode("overwrite").parquet(out_path)
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+_VALUES = "first_name, last_name, email, age, active, degree_id"
+BUILD_STUDENT_HISTORY_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM student_changes),
+l AS (SELECT *, COALESCE(lead(change_time) OVER (PARTITION BY student_id ORDER BY change_time, seq),
+                         TIMESTAMP '9999-12-31 23:59:59.999999') AS valid_to FROM c)
+SELECT student_id, seq, change_time AS valid_from, valid_to, {_VALUES} FROM l
+WHERE lower(op) = 'upsert' AND valid_to > change_time"""
+
+STUDENTS_AS_OF_SQL = f"""
+WITH h AS ({BUILD_STUDENT_HISTORY_SQL})
+SELECT student_id, {_VALUES} FROM h
+WHERE valid_from <= TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-01-01 00:00:00' < valid_to"""
+
+MERGE_STUDENT_CHANGES_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM student_changes),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY change_time DESC, seq DESC) AS rn
+                     FROM c) WHERE rn = 1)
+SELECT student_id, {_VALUES} FROM students WHERE student_id NOT IN (SELECT student_id FROM w)
+UNION ALL SELECT student_id, {_VALUES} FROM w WHERE lower(op) = 'upsert'"""

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from transcripta.plans import academic as ac
 from transcripta.plans import changes as ch
+from transcripta.plans import governance as gv
+from transcripta.plans import history as hi
+from transcripta.plans import reports as rp
 from transcripta.plans import integrity as ic
 
 ORACLE_SQL: dict[str, str] = {
@@ -59,4 +62,27 @@ ORACLE_SQL: dict[str, str] = {
     "extract_contacts": ch.EXTRACT_CONTACTS_SQL,
     "normalize_languages": ch.NORMALIZE_LANGUAGES_SQL,
     "extract_socials": ch.EXTRACT_SOCIALS_SQL,
+    "audit_security_events": gv.AUDIT_SECURITY_EVENTS_SQL,
+    "failed_logins_by_principal": gv.FAILED_LOGINS_BY_PRINCIPAL_SQL,
+    "current_role_members": gv.CURRENT_ROLE_MEMBERS_SQL,
+    "permission_change_history": gv.PERMISSION_CHANGE_HISTORY_SQL,
+    "effective_permissions": gv.EFFECTIVE_PERMISSIONS_SQL,
+    "object_inventory": gv.OBJECT_INVENTORY_SQL,
+    "object_dependents": gv.OBJECT_DEPENDENTS_SQL,
+    "build_student_history": hi.BUILD_STUDENT_HISTORY_SQL,
+    "students_as_of": hi.STUDENTS_AS_OF_SQL,
+    "merge_student_changes": hi.MERGE_STUDENT_CHANGES_SQL,
+    "scan_table": rp.SCAN_TABLE_SQL,
+    "write_clustered_enrollments": rp.WRITE_CLUSTERED_ENROLLMENTS_SQL,
+    "lookup_students": rp.LOOKUP_STUDENTS_SQL,
+    "courses_name_contains": rp.COURSES_NAME_CONTAINS_SQL,
+    "courses_credit_range": rp.COURSES_CREDIT_RANGE_SQL,
+    "scored_activities": rp.SCORED_ACTIVITIES_SQL,
+    "students_with_degree": rp.STUDENTS_WITH_DEGREE_SQL,
+    "students_enrolled_in_term": rp.STUDENTS_ENROLLED_IN_TERM_SQL,
+    "students_never_enrolled": rp.STUDENTS_NEVER_ENROLLED_SQL,
+    "active_student_summary": rp.ACTIVE_STUDENT_SUMMARY_SQL,
+    "student_transcript": rp.STUDENT_TRANSCRIPT_SQL,
+    "degree_credit_report": rp.DEGREE_CREDIT_REPORT_SQL,
+    "course_outcomes": rp.COURSE_OUTCOMES_SQL,
 }

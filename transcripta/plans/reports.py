@@ -130,3 +130,51 @@ def course_outcomes(spark: SparkSession, root: str) -> DataFrame:
     tried = graded.groupBy("course_id").agg(
         F.count(F.lit(1)).alias("attempts"), F.avg("total").cast("double").alias("mean_total"))
     return done.join(tried, "course_id").select("course_id", "students", "passed", "attempts", "mean_total")
+
+
+# Reference SQL (DuckDB, over views named after the raw tables).
+def _clean_cte() -> str:
+    from transcripta.plans.academic import clean_cte
+    return clean_cte()
+
+
+SCAN_TABLE_SQL = "SELECT * FROM enrollments"
+WRITE_CLUSTERED_ENROLLMENTS_SQL = (f"WITH {_clean_cte()} "
+                                   "SELECT enrollment_id, student_id, course_id, term FROM clean")
+LOOKUP_STUDENTS_SQL = """
+WITH w AS (SELECT arg_min(email, student_id) AS e FROM students WHERE email IS NOT NULL)
+SELECT student_id, first_name || ' ' || last_name AS full_name, email FROM students
+WHERE lower(rtrim(last_name)) = lower(rtrim('García')) OR lower(rtrim(email)) = (SELECT lower(rtrim(e)) FROM w)"""
+COURSES_NAME_CONTAINS_SQL = """
+SELECT course_id, course_name, credits FROM courses WHERE contains(lower(course_name), 'data')"""
+COURSES_CREDIT_RANGE_SQL = "SELECT course_id, credits FROM courses WHERE credits BETWEEN 4 AND 6"
+SCORED_ACTIVITIES_SQL = "SELECT DISTINCT activity_id, grade_id, score FROM activities WHERE score IS NOT NULL"
+STUDENTS_WITH_DEGREE_SQL = """
+SELECT s.student_id, s.degree_id, d.degree_name FROM students s LEFT JOIN degrees d ON d.degree_id = s.degree_id"""
+STUDENTS_ENROLLED_IN_TERM_SQL = (f"WITH {_clean_cte()} SELECT student_id, count(*) AS enrollments FROM clean "
+                                 "WHERE term = '24S1' GROUP BY student_id")
+STUDENTS_NEVER_ENROLLED_SQL = (f"WITH {_clean_cte()} SELECT student_id, active FROM students "
+                               "WHERE student_id NOT IN (SELECT student_id FROM clean)")
+ACTIVE_STUDENT_SUMMARY_SQL = """
+SELECT student_id, first_name || ' ' || last_name AS full_name, age, degree_id FROM students WHERE active"""
+
+
+def _closed_sql() -> str:
+    from transcripta.plans.academic import GRADES_CTE, clean_cte
+    return f"{clean_cte()}, {GRADES_CTE}"
+
+
+STUDENT_TRANSCRIPT_SQL = f"""WITH {_closed_sql()}
+SELECT g.student_id, c.term, g.course_id, k.course_name, k.credits, g.total, p.passed
+FROM graded g JOIN clean c ON c.enrollment_id = g.enrollment_id
+LEFT JOIN courses k ON k.course_id = g.course_id
+JOIN closed p ON p.course_id = g.course_id AND p.student_id = g.student_id"""
+DEGREE_CREDIT_REPORT_SQL = f"""WITH {_closed_sql()}
+SELECT l.student_id, l.degree_id, d.degree_name, l.total_credits,
+       COALESCE(l.degree_id = s.degree_id, false) AS own_degree
+FROM ledger l LEFT JOIN degrees d ON d.degree_id = l.degree_id LEFT JOIN students s ON s.student_id = l.student_id"""
+COURSE_OUTCOMES_SQL = f"""WITH {_closed_sql()},
+done AS (SELECT course_id, count(*) AS students, count(*) FILTER (WHERE passed) AS passed FROM closed GROUP BY 1),
+tried AS (SELECT course_id, count(*) AS attempts, avg(total) AS mean_total FROM graded GROUP BY 1)
+SELECT d.course_id, d.students, d.passed, t.attempts, CAST(t.mean_total AS DOUBLE) AS mean_total
+FROM done d JOIN tried t ON t.course_id = d.course_id"""
