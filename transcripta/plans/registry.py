@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transcripta.plans import academic, changes, events, governance, history, integrity, replay, reports
+from transcripta.plans import academic, changes, events, governance, history, integrity, replay, reports, streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "seed_prerequisites": academic.seed_prerequisites,
@@ -83,4 +83,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "student_transcript": reports.student_transcript,
     "degree_credit_report": reports.degree_credit_report,
     "course_outcomes": reports.course_outcomes,
+    "stream_course_counts": streams.stream_course_counts,
+    "stream_enrollment_admission": streams.stream_enrollment_admission,
+    "stream_student_history": streams.stream_student_history,
+    "stream_activity_scores": streams.stream_activity_scores,
+    "stream_security_audit": streams.stream_security_audit,
+    "stream_json_validation": streams.stream_json_validation,
 }
