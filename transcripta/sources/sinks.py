@@ -17,14 +17,28 @@ from pyspark.sql.utils import AnalysisException
 COMMITS = "_commits"
 
 
-def publish_together(tables: dict[str, DataFrame], root: str, version: str) -> None:
-    """Write all ``tables`` under ``root/<version>/`` and then commit the version."""
+def is_committed(spark: SparkSession, root: str, version: str) -> bool:
+    """Whether ``version`` under ``root`` has its commit marker."""
+    return read_if_exists(spark, os.path.join(root, COMMITS, f"version={version}")) is not None
+
+
+def publish_together(tables: dict[str, DataFrame], root: str, version: str) -> bool:
+    """Write all ``tables`` under ``root/<version>/`` and then commit the version.
+
+    A version that is already committed is left untouched (readers may be using
+    it), so rerunning a finished job is a no-op; a rerun after a stop before
+    the commit rewrites the partial files.  Returns True when this call
+    committed the version.
+    """
     spark = next(iter(tables.values())).sparkSession
+    if is_committed(spark, root, version):
+        return False
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(os.path.join(root, version, name))
     marker = spark.createDataFrame([(version, sorted(tables))], "version string, tables array<string>")
     marker.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").parquet(
         os.path.join(root, COMMITS, f"version={version}"))
+    return True
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
