@@ -11,6 +11,7 @@ from transcripta.plans import changes as ch
 from transcripta.plans import governance as gv
 from transcripta.plans import history as hi
 from transcripta.plans import reports as rp
+from transcripta.plans import streams as st
 from transcripta.plans import integrity as ic
 
 ORACLE_SQL: dict[str, str] = {
@@ -85,4 +86,8 @@ ORACLE_SQL: dict[str, str] = {
     "student_transcript": rp.STUDENT_TRANSCRIPT_SQL,
     "degree_credit_report": rp.DEGREE_CREDIT_REPORT_SQL,
     "course_outcomes": rp.COURSE_OUTCOMES_SQL,
+    "stream_course_counts": st.STREAM_COURSE_COUNTS_SQL,
+    "stream_security_audit": st.STREAM_SECURITY_AUDIT_SQL,
+    "stream_student_history": st.STREAM_STUDENT_HISTORY_SQL,
+    "stream_enrollment_admission": st.STREAM_ENROLLMENT_ADMISSION_SQL,
 }

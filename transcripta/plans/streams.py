@@ -52,3 +52,27 @@ def stream_json_validation(spark: SparkSession, root: str) -> DataFrame:
     run_available(query)
     return (valid.upto().unionByName(quarantine.upto())
             .select("event_id", "is_json", "event_type", "event_source"))
+
+
+# Reference SQL (DuckDB): the final tables of the streams equal these batch results.
+def _sql():
+    from transcripta.plans import academic, governance, history
+    return academic.ENROLLMENTS_PER_COURSE_SQL, governance.AUDIT_SECURITY_EVENTS_SQL, \
+        history.BUILD_STUDENT_HISTORY_SQL
+
+
+STREAM_COURSE_COUNTS_SQL, STREAM_SECURITY_AUDIT_SQL, STREAM_STUDENT_HISTORY_SQL = _sql()
+
+STREAM_ENROLLMENT_ADMISSION_SQL = """
+WITH b AS (SELECT DISTINCT enrollment_id, student_id, course_id, term FROM enrollments),
+c AS (SELECT *, COALESCE(regexp_full_match(rtrim(term), '[12][0-9][Ss][12]'), false) AS term_ok,
+             upper(rtrim(term)) AS nterm,
+             COALESCE(student_id IN (SELECT student_id FROM students), false) AS s_ok,
+             COALESCE(course_id IN (SELECT course_id FROM courses), false) AS c_ok FROM b),
+lo AS (SELECT student_id, course_id, nterm, min(enrollment_id) AS lowest FROM c
+       WHERE term_ok AND s_ok AND c_ok GROUP BY ALL),
+r AS (SELECT c.enrollment_id,
+        CASE WHEN NOT c.term_ok THEN 'term' WHEN NOT c.s_ok THEN 'student' WHEN NOT c.c_ok THEN 'course'
+             WHEN c.enrollment_id > lo.lowest THEN 'duplicate' END AS reason
+      FROM c LEFT JOIN lo ON lo.student_id = c.student_id AND lo.course_id = c.course_id AND lo.nterm = c.nterm)
+SELECT enrollment_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM r"""
