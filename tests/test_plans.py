@@ -7,7 +7,7 @@ import pytest
 from transcripta.plans import reports
 from transcripta.plans.registry import QUERIES
 
-SKIP = {"term_replay", "write_clustered_enrollments"}
+SKIP = {"write_clustered_enrollments"}
 PYTHON_ALLOWED = {"validate_json_payloads", "extract_event_fields", "stream_json_validation"}
 
 

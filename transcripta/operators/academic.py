@@ -45,13 +45,14 @@ def first_per_key(valid: DataFrame, keys: list[str] = ENROLLMENT_KEY,
                   carry: tuple[str, ...] = ("submitted_at",)) -> DataFrame:
     """Keep the lowest ``enrollment_id`` per key (order-independent).
 
-    A hash aggregate with partial aggregation: repeated deliveries collapse on
-    the map side and no key is sorted as a whole.
+    A hash aggregate with partial aggregation (``min`` and ``min_by`` keep
+    fixed-width buffers): repeated deliveries collapse on the map side and no
+    key is sorted as a whole.
     """
-    best = F.min(F.struct("enrollment_id", *carry)).alias("_first")
-    return (valid.groupBy(*keys).agg(best)
-            .select(F.col("_first.enrollment_id").alias("enrollment_id"), *keys,
-                    *[F.col(f"_first.{c}").alias(c) for c in carry]))
+    return (valid.groupBy(*keys)
+            .agg(F.min("enrollment_id").alias("enrollment_id"),
+                 *[F.min_by(c, "enrollment_id").alias(c) for c in carry])
+            .select("enrollment_id", *keys, *carry))
 
 
 def clean_enrollments(requests: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:

@@ -3,11 +3,19 @@
 Each term's requests are admitted against the credits earned in earlier terms
 (the non-strict gate: the student's lowest ledger total), the admitted
 enrollments are scored and closed, and newly passed (course, student) pairs
-add their credits to every listing degree.  The loop runs once per term -- a
-small, bounded number (at most forty term codes exist) -- and each step is a
-distributed job.  The carried ledger and pass set are checkpointed to the
-shared checkpoint folder every term, which keeps the plans short and lets a
-lost executor recompute only the current term.
+add their credits to every listing degree.
+
+Students never influence each other: a student's gate reads only that
+student's own ledger.  So instead of one driver-side loop of Spark jobs per
+term, the replay is one distributed pass.  Everything that does not depend on
+the carried ledger -- de-duplicated requests, closed grade totals, course
+requirements, credit routes -- is joined up front; the rows are then hashed on
+``student_id`` and sorted by (student, term) inside each partition, and an
+Arrow-batched ``mapInPandas`` step walks the terms of all students of a batch
+at once, column-wise.  A student's rows are bounded by courses x terms (one
+request per (student, course, term) survives de-duplication), so no group
+grows with the data.  The credit ledger itself is then summed by Spark from
+the admitted passes.
 """
 
 from __future__ import annotations
@@ -18,56 +26,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transcripta.operators import academic as ac
-from transcripta.session import checkpoint_root
+from transcripta.operators.term_gate import DECISION_SCHEMA, GATE_INPUT, gate_partition
 from transcripta.sources.tables import Tables
 
 NOW = dt.datetime(2027, 1, 10)
 
 
-def replay_terms(t: Tables, now=NOW) -> tuple[DataFrame, DataFrame]:
-    """(final ledger, per-request decisions) after replaying all terms."""
-    spark = t.spark
-    checkpoint_root(spark)
-    requests = ac.valid_requests(t.enrollments, t.students, t.courses)
-    terms = sorted(r.term for r in requests.select("term").distinct().collect())
-    routes = ac.credit_routes(t.courses, t.degree_courses, t.degrees).checkpoint()
-    ledger = spark.createDataFrame([], "student_id bigint, degree_id bigint, total_credits bigint")
-    passed = spark.createDataFrame([], "course_id bigint, student_id bigint")
-    decisions = []
-    for term in terms:
-        batch = ac.first_per_key(requests.filter(F.col("term") == term))
-        flagged = ac.check_enrollment_credits(batch, t.prerequisites, ledger).select("enrollment_id")
-        accepted = batch.join(flagged, "enrollment_id", "left_anti")
-        closed = ac.close_term(accepted, t.activities, now)
-        newly = ac.newly_passed(passed.withColumn("passed", F.lit(True)), closed)
-        delta = ac.credits_for(newly, routes).select("student_id", "degree_id",
-                                                      F.col("total_credits").alias("_add"))
-        ledger = (ledger.join(delta, ["student_id", "degree_id"], "full")
-                  .select("student_id", "degree_id",
-                          (F.coalesce("total_credits", F.lit(0)) + F.coalesce("_add", F.lit(0)))
-                          .cast("bigint").alias("total_credits"))
-                  .checkpoint())
-        passed = passed.unionByName(newly).checkpoint()
-        decisions.append(batch.join(flagged.withColumn("_rejected", F.lit(True)), "enrollment_id", "left")
-                         .select("enrollment_id", "student_id", "course_id", "term",
-                                 F.when(F.col("_rejected"), "credits").alias("reason")))
-    if decisions:
-        out = decisions[0]
-        for d in decisions[1:]:
-            out = out.unionByName(d)
-    else:
-        out = spark.createDataFrame([], "enrollment_id bigint, student_id bigint, course_id bigint, "
-                                        "term string, reason string")
-    return ledger, out
+def admissions(t: Tables) -> DataFrame:
+    """Decision on every de-duplicated request after replaying all terms.
+
+    Returns enrollment_id, student_id, course_id, term, total (the closed
+    grade) and reason: 'credits' when the gate rejected the request, NULL
+    when it was admitted.
+    """
+    candidates = ac.first_per_key(ac.valid_requests(t.enrollments, t.students, t.courses))
+    graded = (ac.close_grades(candidates, t.activities)
+              .join(candidates.select("enrollment_id", "term"), "enrollment_id")
+              .select("enrollment_id", "student_id", "course_id", "term", "total"))
+    rows = (graded.join(ac.course_requirements(t.prerequisites), "course_id", "left")
+            .join(ac.credit_routes(t.courses, t.degree_courses, t.degrees), "course_id", "left")
+            .select(*GATE_INPUT)
+            .repartition("student_id")
+            .sortWithinPartitions("student_id", "term"))
+    return rows.mapInPandas(gate_partition, DECISION_SCHEMA)
+
+
+def ledger_after(decisions: DataFrame, t: Tables) -> DataFrame:
+    """Credits per (student, degree) from the admitted passes of a replay.
+
+    A course passed in several terms counts once, as in the term-by-term
+    ledger: the passes are distinct (course, student) pairs.
+    """
+    passes = (decisions.filter(F.col("reason").isNull() & (F.col("total") >= ac.PASS_MARK))
+              .select("course_id", "student_id").distinct())
+    routes = ac.credit_routes(t.courses, t.degree_courses, t.degrees)
+    return ac.credits_for(passes, routes).select("student_id", "degree_id", "total_credits")
 
 
 def term_replay(spark: SparkSession, root: str, now=NOW) -> DataFrame:
     """Credits per (student, degree) after replaying every term in order."""
-    ledger, _ = replay_terms(Tables(spark, root), now)
-    return ledger
+    t = Tables(spark, root)
+    return ledger_after(admissions(t), t)
 
 
 def term_replay_job(spark: SparkSession, root: str, out_root: str, now=NOW) -> None:
-    ledger, decisions = replay_terms(Tables(spark, root, strict=True), now)
-    ledger.write.mode("overwrite").parquet(f"{out_root}/credit_ledger")
-    decisions.write.mode("overwrite").parquet(f"{out_root}/admissions")
+    """Write the admission decision of every request, then the final ledger from it."""
+    t = Tables(spark, root, strict=True)
+    admissions(t).write.mode("overwrite").parquet(f"{out_root}/admissions")
+    decisions = spark.read.parquet(f"{out_root}/admissions")
+    ledger_after(decisions, t).write.mode("overwrite").parquet(f"{out_root}/credit_ledger")

@@ -69,3 +69,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of ``job``."""
     return os.path.join(checkpoint_root(spark), "transcripta", job, uuid.uuid4().hex)
+
