@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from transcripta.functions.json import json_fields, parse_document
+from transcripta.functions.json import is_json, json_fields, json_scalar, parse_document
 from transcripta.functions.numeric import raise_by_percent
 from transcripta.functions.text import fold_text, full_name, valid_term
 from transcripta.operators import changes as ch
@@ -216,3 +216,13 @@ def test_normalize_languages_first_spelling_wins(spark):
         RAW_SCHEMAS["students"].fields[0].simpleString() + ", languages array<struct<language string, level string>>")
     got = {(r.student_id, r.language, r.level) for r in ev.normalize_languages(df).collect()}
     assert got == {(1, "Spanish", "C1"), (1, "english", "B2")}
+
+
+def test_json_scalar_and_is_json_agree_with_json_fields(spark):
+    payloads = VALID_JSON + INVALID_JSON + ['{"type":"t","source":"s","a":"x"}', '{"a":{"b":1}}', None]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "event_id bigint, payload string")
+    rows = df.select(json_fields("payload").alias("f"), is_json("payload").alias("ok"),
+                     json_scalar("payload", "type").alias("t"), json_scalar(F.col("payload"), "source").alias("s"),
+                     json_scalar("payload", "a").alias("a")).collect()
+    assert [(r.ok, r.t, r.s) for r in rows] == [(r.f.is_json, r.f.event_type, r.f.event_source) for r in rows]
+    assert [r.a for r in rows] == ["1", None, None, "1"] + [None] * len(INVALID_JSON) + ["x", None, None]

@@ -106,6 +106,30 @@ def json_fields(payload: Column | str) -> Column:
     return _json_fields(F.col(payload) if isinstance(payload, str) else payload)
 
 
+
+def is_json(payload: Column | str) -> Column:
+    """True for a well-formed JSON object or array, False otherwise, NULL for NULL."""
+    return json_fields(payload)["is_json"]
+
+
+def json_scalar(payload: Column | str, name: str) -> Column:
+    """Text of the top-level member ``name`` when it is a scalar, else NULL.
+
+    Strings are unescaped and numbers kept as written; a missing member, JSON
+    null, an object, an array or a malformed payload gives NULL.
+    """
+
+    @F.pandas_udf(StringType())
+    def member_text(texts: pd.Series) -> pd.Series:
+        decoder = strict_decoder()
+        out = []
+        for text in texts:
+            ok, doc = parse_document(None if pd.isna(text) else text, decoder)
+            out.append(_member(doc, name) if ok else None)
+        return pd.Series(out, dtype=object)
+
+    return member_text(F.col(payload) if isinstance(payload, str) else payload)
+
 # Ship this module's parser with the UDF, so executors need not have the
 # package installed for the vectorized JSON checks to run.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
