@@ -15,6 +15,8 @@ from transcripta.plans import streams as st
 from transcripta.plans import integrity as ic
 
 ORACLE_SQL: dict[str, str] = {
+    "student_credit_progress": rp.STUDENT_CREDIT_PROGRESS_SQL,
+    "enrollment_channel_mix": rp.ENROLLMENT_CHANNEL_MIX_SQL,
     "clean_enrollments": ac.CLEAN_ENROLLMENTS_SQL,
     "open_grades": ac.OPEN_GRADES_SQL,
     "open_completions": ac.OPEN_COMPLETIONS_SQL,

@@ -83,6 +83,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "student_transcript": reports.student_transcript,
     "degree_credit_report": reports.degree_credit_report,
     "course_outcomes": reports.course_outcomes,
+    "student_credit_progress": reports.student_credit_progress,
+    "enrollment_channel_mix": reports.enrollment_channel_mix,
     "stream_course_counts": streams.stream_course_counts,
     "stream_enrollment_admission": streams.stream_enrollment_admission,
     "stream_student_history": streams.stream_student_history,

@@ -132,6 +132,49 @@ def course_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return done.join(tried, "course_id").select("course_id", "students", "passed", "attempts", "mean_total")
 
 
+
+def student_credit_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per student: credits earned in their own degree against the credits the degree lists.
+
+    Earned credits come from the closed ledger (0 when the student has none in
+    that degree).  The degree's total counts each listed course once, NULL
+    credits as 0; it is NULL when the student has no known degree or the
+    degree lists no course, and ``progress`` (earned / listed) is NULL then
+    and when the total is 0.  The degree totals are catalogue-sized.
+    """
+    t = Tables(spark, root)
+    _, _, completions = _closed(t)
+    ledger = ac.earned_credits(completions, t.courses, t.degree_courses, t.degrees)
+    listed = (ac.credit_routes(t.courses, t.degree_courses, t.degrees)
+              .groupBy("degree_id").agg(F.sum("credits").cast("bigint").alias("degree_credits")))
+    return (t.students.select("student_id", "degree_id")
+            .join(ledger.select("student_id", "degree_id", "total_credits"), ["student_id", "degree_id"], "left")
+            .join(listed, "degree_id", "left")
+            .select("student_id", "degree_id",
+                    F.coalesce("total_credits", F.lit(0)).cast("bigint").alias("earned_credits"),
+                    "degree_credits",
+                    F.when(F.col("degree_credits") > 0,
+                           F.coalesce("total_credits", F.lit(0)).cast("double") / F.col("degree_credits"))
+                    .alias("progress")))
+
+
+def enrollment_channel_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Clean enrollments per term and submission channel, with their share of the term.
+
+    The channel is that of the kept (lowest-id) request of each key.  Both
+    aggregations collapse on the map side, and the share is taken over the
+    already aggregated (term, channel) rows.
+    """
+    t = Tables(spark, root)
+    kept = ac.first_per_key(ac.valid_requests(t.enrollments, t.students, t.courses), carry=("channel",))
+    mix = kept.groupBy("term", "channel").agg(
+        F.count(F.lit(1)).alias("enrollments"), F.countDistinct("student_id").alias("students"))
+    per_term = mix.groupBy("term").agg(F.sum("enrollments").alias("_term_total"))
+    return (mix.join(per_term, "term")
+            .select("term", "channel", "enrollments", "students",
+                    (F.col("enrollments") / F.col("_term_total")).alias("share")))
+
+
 # Reference SQL (DuckDB, over views named after the raw tables).
 def _clean_cte() -> str:
     from transcripta.plans.academic import clean_cte
@@ -178,3 +221,27 @@ done AS (SELECT course_id, count(*) AS students, count(*) FILTER (WHERE passed)
 tried AS (SELECT course_id, count(*) AS attempts, avg(total) AS mean_total FROM graded GROUP BY 1)
 SELECT d.course_id, d.students, d.passed, t.attempts, CAST(t.mean_total AS DOUBLE) AS mean_total
 FROM done d JOIN tried t ON t.course_id = d.course_id"""
+STUDENT_CREDIT_PROGRESS_SQL = f"""WITH {_closed_sql()},
+listed AS (SELECT dc.degree_id, CAST(sum(COALESCE(c.credits, 0)) AS BIGINT) AS degree_credits
+           FROM (SELECT DISTINCT course_id, degree_id FROM degree_courses
+                 WHERE degree_id IN (SELECT degree_id FROM degrees)) dc
+           LEFT JOIN courses c ON c.course_id = dc.course_id GROUP BY dc.degree_id)
+SELECT s.student_id, s.degree_id, COALESCE(l.total_credits, 0) AS earned_credits, d.degree_credits,
+       CASE WHEN d.degree_credits > 0 THEN COALESCE(l.total_credits, 0) / d.degree_credits END AS progress
+FROM students s
+LEFT JOIN ledger l ON l.student_id = s.student_id AND l.degree_id = s.degree_id
+LEFT JOIN listed d ON d.degree_id = s.degree_id"""
+ENROLLMENT_CHANNEL_MIX_SQL = """WITH valid AS (
+    SELECT enrollment_id, student_id, course_id, upper(rtrim(term)) AS term, channel FROM enrollments
+    WHERE course_id IS NOT NULL AND student_id IS NOT NULL
+      AND regexp_full_match(rtrim(term), '[12][0-9][Ss][12]')
+      AND student_id IN (SELECT student_id FROM students)
+      AND course_id IN (SELECT course_id FROM courses)
+), kept AS (
+    SELECT student_id, term, arg_min(channel, enrollment_id) AS channel FROM valid
+    GROUP BY student_id, course_id, term
+), mix AS (
+    SELECT term, channel, count(*) AS enrollments, count(DISTINCT student_id) AS students FROM kept GROUP BY 1, 2
+)
+SELECT term, channel, enrollments, students, enrollments / sum(enrollments) OVER (PARTITION BY term) AS share
+FROM mix"""
