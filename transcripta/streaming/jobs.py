@@ -104,8 +104,10 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
         valid = rows.filter(F.col("reason").isNull())
         prior = best.before(batch_id)
         lowest = valid.groupBy(*key).agg(F.min("enrollment_id").alias("_new"))
+        # Read by all three writes below; persisted (memory, then disk) so the
+        # full join with the previous version runs once per micro-batch.
         merged = (prior.withColumnRenamed("enrollment_id", "_old").join(lowest, key, "full")
-                  .withColumn("enrollment_id", F.least("_old", "_new")))
+                  .withColumn("enrollment_id", F.least("_old", "_new"))).persist()
         decided = (valid.join(merged.select(*key, F.col("enrollment_id").alias("_best")), key)
                    .withColumn("reason", F.when(F.col("enrollment_id") != F.col("_best"), "duplicate")))
         superseded = (merged.filter(F.col("_old").isNotNull() & (F.col("_new") < F.col("_old")))
@@ -117,6 +119,7 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
         accepted_log.write(accepted.withColumn("status", F.lit("accepted")), batch_id)
         quarantine_log.write(rejected.withColumn("status", F.lit("rejected")), batch_id)
         best.write(merged.select(*key, "enrollment_id"), batch_id)
+        merged.unpersist()
         rows.unpersist()
 
     query = _start(read_stream(spark, root, "enrollments", max_files_per_trigger).writeStream.foreachBatch(admit),
