@@ -142,3 +142,13 @@ def test_students_cut_across_arrow_batches(spark, made_up_root, root_odd):
         assert _job_ledger(spark, root_odd) == brute_force_ledger(root_odd)
     finally:
         spark.conf.set(key, before)
+
+
+def test_replay_job_writes_decisions_and_ledger(spark, made_up_root, tmp_path):
+    out = str(tmp_path / "replay")
+    replay.term_replay_job(spark, made_up_root, out)
+    ledger = sorted(tuple(r) for r in spark.read.parquet(f"{out}/credit_ledger")
+                    .select("student_id", "degree_id", "total_credits").collect())
+    assert ledger == [(1, 1, 12), (1, 2, 5), (2, 1, 8), (2, 2, 5), (3, 1, 3)]
+    decisions = {r.enrollment_id: r.reason for r in spark.read.parquet(f"{out}/admissions").collect()}
+    assert decisions == {100: None, 101: None, 200: None, 201: "credits", 202: None, 203: None, 302: None}
