@@ -123,3 +123,34 @@ def test_json_validation_matches_batch(spark, arrivals):
     got = valid.upto().unionByName(quarantine.upto()).select("event_id", "is_json")
     batch = events.validate_json_payloads(spark, folder)
     assert _rows(got) == _rows(batch)
+
+
+def test_activity_scores_are_consistent_batch_by_batch(spark, root_tiny):
+    """Each activity is decided once, against the sums accepted in earlier micro-batches."""
+    from collections import defaultdict
+    from decimal import Decimal
+
+    folder = tempfile.mkdtemp(prefix="transcripta-stream-")
+    table = pq.read_table(os.path.join(root_tiny, "activities.parquet"))
+    table = table.take(pc.sort_indices(table, [("activity_id", "descending")]))
+    parts = _chunks(table, 3)
+    for i, part in enumerate(parts):
+        _write(part, folder, "activities", f"{i:03d}")
+    _write(parts[0].slice(0, 5), folder, "activities", "zzz")
+    state = tempfile.mkdtemp(prefix="transcripta-state-")
+    query, decisions = jobs.activity_scores(spark, folder, state, max_files_per_trigger=1)
+    run_available(query)
+    rows = decisions.upto().collect()
+    assert len(rows) == len({r.activity_id for r in rows}) == len(set(table.column("activity_id").to_pylist()))
+    assert len({r.batch_id for r in rows}) > 1
+    stored = defaultdict(lambda: Decimal(0))
+    for batch_id in sorted({r.batch_id for r in rows}):
+        batch = [r for r in rows if r.batch_id == batch_id]
+        for r in batch:
+            assert r.stored_sum == stored[r.grade_id], r
+            over = r.score is not None and r.stored_sum + r.score > 100
+            assert r.status == ("rejected" if over else "accepted"), r
+        for r in batch:
+            if r.status == "accepted" and r.score is not None:
+                stored[r.grade_id] += r.score
+    assert any(r.status == "rejected" for r in rows)
