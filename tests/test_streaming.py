@@ -126,7 +126,7 @@ def test_json_validation_matches_batch(spark, arrivals):
 
 
 def test_activity_scores_are_consistent_batch_by_batch(spark, root_tiny):
-    """Each activity is decided once, against the sums accepted in earlier micro-batches."""
+    """Each activity is decided once, against the sums accepted in earlier micro-batches, across restarts."""
     from collections import defaultdict
     from decimal import Decimal
 
@@ -134,10 +134,14 @@ def test_activity_scores_are_consistent_batch_by_batch(spark, root_tiny):
     table = pq.read_table(os.path.join(root_tiny, "activities.parquet"))
     table = table.take(pc.sort_indices(table, [("activity_id", "descending")]))
     parts = _chunks(table, 3)
-    for i, part in enumerate(parts):
+    state = tempfile.mkdtemp(prefix="transcripta-state-")
+    for i, part in enumerate(parts[:2]):
         _write(part, folder, "activities", f"{i:03d}")
+    query, decisions = jobs.activity_scores(spark, folder, state, max_files_per_trigger=1)
+    run_available(query)
+    # The stream stops and resumes from its checkpoint as more files arrive.
+    _write(parts[2], folder, "activities", "002")
     _write(parts[0].slice(0, 5), folder, "activities", "zzz")
-    state = tempfile.mkdtemp(prefix="transcripta-state-")
     query, decisions = jobs.activity_scores(spark, folder, state, max_files_per_trigger=1)
     run_available(query)
     rows = decisions.upto().collect()
