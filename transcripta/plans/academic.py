@@ -126,13 +126,21 @@ def _ledger(t: Tables, existing: DataFrame | None = None, now=NOW) -> DataFrame:
 
 
 def check_enrollment_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Clean enrollments whose student's lowest ledger total is below the course's requirement.
+
+    The clean enrollments feed both the checked batch and the ledger; Spark
+    shuffles them once and reuses the exchange for the second branch.
+    """
     t = Tables(spark, root)
-    return ac.check_enrollment_credits(_clean(t), t.prerequisites, _ledger(t))
+    clean = _clean(t)
+    return ac.check_enrollment_credits(clean, t.prerequisites, _ledger(t, clean))
 
 
 def check_enrollment_credits_strict(spark: SparkSession, root: str) -> DataFrame:
+    """As ``check_enrollment_credits``, against the total in the student's own degree."""
     t = Tables(spark, root)
-    return ac.check_enrollment_credits(_clean(t), t.prerequisites, _ledger(t), strict=True,
+    clean = _clean(t)
+    return ac.check_enrollment_credits(clean, t.prerequisites, _ledger(t, clean), strict=True,
                                        students=t.students)
 
 
