@@ -1,4 +1,4 @@
-"""Text expressions: term codes, the source database's text comparison, names."""
+"""Text expressions: term codes, case-insensitive text comparison, names."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def normalize_term(term: Column | str) -> Column:
 
 
 def fold_text(c: Column | str) -> Column:
-    """Comparison key of the source database's default collation.
+    """Comparison key for names and codes stored as case-insensitive text.
 
     Case and trailing spaces are ignored, accents and leading spaces matter.
     Comparing ``fold_text(a) == fold_text(b)`` keeps the comparison a plain

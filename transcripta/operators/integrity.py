@@ -2,7 +2,7 @@
 
 Each check returns one row per violation with a ``table_name`` and a text
 ``row_key`` (the row's first column), so results of several tables union
-into one report.  NULL rules follow the source database: a NULL check result
+into one report.  NULL rules follow SQL constraints: a NULL check result
 passes, a NULL reference passes a foreign key, and two NULLs collide in a
 unique column.
 """
