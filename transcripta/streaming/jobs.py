@@ -92,9 +92,7 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
     key = ["student_id", "course_id", "term"]
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        seen = (accepted_log.upto(batch_id).select("enrollment_id")
-                .unionByName(quarantine_log.upto(batch_id).select("enrollment_id")))
-        rows = (batch.dropDuplicates(["enrollment_id"]).join(seen, "enrollment_id", "left_anti")
+        rows = (batch
                 .withColumn("_ok", F.coalesce(valid_term("term"), F.lit(False)))
                 .withColumn("term", F.when(F.col("_ok"), normalize_term("term")).otherwise(F.col("term")))
                 .join(known_s, "student_id", "left").join(known_c, "course_id", "left"))
@@ -122,8 +120,10 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
         merged.unpersist()
         rows.unpersist()
 
-    query = _start(read_stream(spark, root, "enrollments", max_files_per_trigger).writeStream.foreachBatch(admit),
-                   state_root, "enrollment_admission", available_now)
+    # Each request id is decided once: ids seen in any earlier micro-batch are
+    # dropped by the state store before the batch reaches ``admit``.
+    requests = read_stream(spark, root, "enrollments", max_files_per_trigger).dropDuplicates(["enrollment_id"])
+    query = _start(requests.writeStream.foreachBatch(admit), state_root, "enrollment_admission", available_now)
     return query, accepted_log, quarantine_log
 
 
@@ -174,10 +174,8 @@ def activity_scores(spark: SparkSession, root: str, state_root: str, cap: int =
     sums = BatchVersions(spark, os.path.join(state_root, "grade_sums"), SUMS_SCHEMA)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        seen = decisions.upto(batch_id).select("activity_id")
-        rows = batch.dropDuplicates(["activity_id"]).join(seen, "activity_id", "left_anti")
         prior = sums.before(batch_id)
-        checked = (rows.join(prior, "grade_id", "left")
+        checked = (batch.join(prior, "grade_id", "left")
                    .withColumn("stored_sum", F.coalesce("score_sum", F.lit(0)).cast("decimal(14,2)"))
                    .withColumn("status", F.when(F.col("score").isNotNull()
                                                 & (F.col("stored_sum") + F.col("score") > F.lit(cap)),
@@ -190,8 +188,9 @@ def activity_scores(spark: SparkSession, root: str, state_root: str, cap: int =
                          .cast("decimal(14,2)").alias("score_sum")))
         sums.write(total, batch_id)
 
-    query = _start(read_stream(spark, root, "activities", max_files_per_trigger).writeStream.foreachBatch(admit),
-                   state_root, "activity_scores", available_now)
+    # Each activity is decided once: the state store drops ids of earlier batches.
+    scores = read_stream(spark, root, "activities", max_files_per_trigger).dropDuplicates(["activity_id"])
+    query = _start(scores.writeStream.foreachBatch(admit), state_root, "activity_scores", available_now)
     return query, decisions
 
 
