@@ -146,9 +146,7 @@ def student_history(spark: SparkSession, root: str, state_root: str, max_files_p
     changes_log = BatchLog(spark, os.path.join(state_root, "student_changes"), CHANGE_SCHEMA)
     history = BatchVersions(spark, os.path.join(state_root, "student_history"), HISTORY_SCHEMA)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = changes_log.upto(batch_id).drop("batch_id")
-        fresh = batch.dropDuplicates(["seq"]).join(stored.select("seq"), "seq", "left_anti")
+    def apply(fresh: DataFrame, batch_id: int) -> None:
         changes_log.write(fresh, batch_id)
         touched = fresh.select("student_id").dropDuplicates()
         everything = changes_log.upto(batch_id + 1).drop("batch_id")
@@ -157,8 +155,9 @@ def student_history(spark: SparkSession, root: str, state_root: str, max_files_p
         kept = history.before(batch_id).join(touched, "student_id", "left_anti")
         history.write(kept.unionByName(rebuilt.select(*kept.columns)), batch_id)
 
-    query = _start(read_stream(spark, root, "student_changes", max_files_per_trigger).writeStream.foreachBatch(apply),
-                   state_root, "student_history", available_now)
+    # Each change is stored once: the state store drops sequence numbers of earlier batches.
+    changes = read_stream(spark, root, "student_changes", max_files_per_trigger).dropDuplicates(["seq"])
+    query = _start(changes.writeStream.foreachBatch(apply), state_root, "student_history", available_now)
     return query, history
 
 
