@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transcripta.llm import byte_bpe, packing, sharding, substring_dedup, vector_search
+from transcripta.llm import byte_bpe, near_dedup, packing, sharding, substring_dedup, vector_search
 from transcripta.llm.common import read_table, tokenizer_file
 
 
@@ -52,3 +52,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 5 best matches of every 50th embedding among all others."""
     rows = read_table(spark, root, "embeddings").select("vec_id", vector_search.quantized("embedding").alias("terms"))
     return vector_search.search(rows, F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share four fifths of their distinct word pairs."""
+    return near_dedup.near_duplicates(read_table(spark, root, "documents"), shingle=2, percent=80)
