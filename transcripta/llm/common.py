@@ -7,8 +7,9 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transcripta.session import scratch_path
@@ -66,3 +67,18 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int)
             total += size
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, key: str = "doc_id",
+                    text: str = "text") -> tuple[list[bytes | None], np.ndarray]:
+    """Whole texts and labels of at most ``per_class`` documents per class, on the driver.
+
+    ``labels`` has the columns ``key`` and ``label``; a hash of the key decides
+    which documents are taken.
+    """
+    order = Window.partitionBy("label").orderBy(F.xxhash64(key), key)
+    chosen = (labels.select(key, "label").join(docs.select(key), key)
+              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_class).drop("n"))
+    rows = (docs.select(key, F.col(text).cast("binary").alias("text")).join(F.broadcast(chosen), key)
+            .select(F.xxhash64(key).alias("order"), "text", "label").toArrow().sort_by("order"))
+    return rows.column("text").to_pylist(), np.array(rows.column("label").to_pylist())

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transcripta.llm import byte_bpe, near_dedup, packing, sharding, substring_dedup, vector_search
-from transcripta.llm.common import read_table, tokenizer_file
+from transcripta.llm import byte_bpe, language_id, near_dedup, packing, sharding, substring_dedup, toxicity, vector_search
+from transcripta.llm.common import labelled_sample, read_table, tokenizer_file
 
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Remove passages of 35 words and more that occur more than once in the documents."""
-    kept = substring_dedup.remove_repeats(read_table(spark, root, "documents"), window=35)
+    kept = substring_dedup.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
@@ -57,3 +57,24 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share four fifths of their distinct word pairs."""
     return near_dedup.near_duplicates(read_table(spark, root, "documents"), shingle=2, percent=80)
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of every document; a quarter of the documents is held out from training."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    known = docs.where(F.col("lang").isNotNull() & ~held_out).select("doc_id", F.col("lang").alias("label"))
+    texts, labels = labelled_sample(docs, known, language_id.SAMPLE_TEXTS)
+    model = language_id.train(texts, labels.tolist(), language_id.vocabulary(tokenizer_file("piece_bpe_32k.model")))
+    return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score the toxicity of every document; a fifth of the documents is held out from training."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    known = read_table(spark, root, "labels").where(F.col("toxic").isin(0, 1) & ~held_out).select(
+        "doc_id", F.col("toxic").alias("label"))
+    network = toxicity.train(*labelled_sample(docs, known, toxicity.SAMPLE_TEXTS))
+    return toxicity.score(docs.select("doc_id", "text", held_out.alias("held_out")), network).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -25,21 +25,25 @@ HOME_BYTES = 16 << 20
 SLICE_BYTES = 2 << 20
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text",
+                   keep_layout: bool = False) -> DataFrame:
     """Remove each word that a repeated window covers.
 
     A window is repeated if the same words also start anywhere else, in another
-    document or the same one; windows are judged on the input.  Returns
-    ``key``, ``n_words``, ``n_removed``, ``kept`` (the other words, joined by
-    one space) and ``removed`` (intervals of word numbers, end exclusive).  NULL
+    document or the same one; windows are judged on the input.  Column
+    ``text`` gives way to ``n_words``, ``n_removed``, ``kept`` (the other words,
+    joined by one space) and ``removed`` (intervals of word numbers, end
+    exclusive); other columns stay, unless they have one of these names.  With
+    ``keep_layout``, ``kept`` is the text itself where nothing was removed.  NULL
     and blank texts have no words; rows with equal keys count as documents of
     their own.  An empty table gives an empty result.
     """
     homes = parts_for(docs, text, HOME_BYTES)
-    dealt = (docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"),
+    others = [c for c in docs.columns if c not in (text, "n_words", "n_removed", "kept", "removed")]
+    dealt = (docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(text).cast("binary").alias("text"),
                          F.pmod(F.xxhash64(key, F.substring(text, 1, 64)), F.lit(homes)).cast("int").alias("home"))
              .repartition(homes, "home"))
-    key_type = docs.schema[key].dataType.simpleString()
+    row_type = dealt.schema["row"].dataType.simpleString()
 
     def send(home: pa.Table) -> pa.Table:
         found = [hash_words(texts).windows(window)[1] for texts in _slices(home.column("text").to_pylist())]
@@ -68,16 +72,18 @@ def remove_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text:
         for part in _slices(texts):
             for column, values in zip((n_words, n_removed, kept, removed), _cut(part, window, repeated)):
                 column.extend(values)
-        return pa.table({key: home.column("key"), "n_words": pa.array(n_words, pa.int64()),
+        if keep_layout:
+            kept = [new if cut else old for old, new, cut in zip(texts, kept, n_removed)]
+        return pa.table({"row": home.column("row"), "n_words": pa.array(n_words, pa.int64()),
                          "n_removed": pa.array(n_removed, pa.int64()), "kept": pa.array(kept, pa.binary()),
                          "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
     marks = (dealt.groupBy("home").applyInArrow(send, "bucket int, home int, hashes binary")
              .groupBy("bucket").applyInArrow(compare, "home int, hashes binary"))
     return (dealt.groupBy("home").cogroup(marks.groupBy("home"))
-            .applyInArrow(remove, f"`{key}` {key_type}, n_words bigint, n_removed bigint, kept binary, "
+            .applyInArrow(remove, f"row {row_type}, n_words bigint, n_removed bigint, kept binary, "
                                   "removed array<struct<start: bigint, end: bigint>>")
-            .withColumn("kept", F.col("kept").cast("string")))
+            .select("row.*", "n_words", "n_removed", F.col("kept").cast("string").alias("kept"), "removed"))
 
 
 def _slices(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:

@@ -81,12 +81,18 @@ class Words:
         return owner[new], found[new]
 
 
-def hash_words(texts: list[bytes | None], fold_case: bool = False) -> Words:
-    """Find and hash the words of ``texts`` (None has none), with A-Z as a-z if ``fold_case``."""
+def hash_words(texts: list[bytes | None], fold_case: bool = False, letters: bool = False) -> Words:
+    """Find and hash the words of ``texts`` (None has none), with A-Z as a-z if ``fold_case``.
+
+    With ``letters``, ASCII digits and signs separate words as white space does.
+    """
     data = np.frombuffer(b"\n".join([b"", *[t or b"" for t in texts], b""]), np.uint8).copy()
     if fold_case:
         data[(data >= 65) & (data <= 90)] += 32
-    visible = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    if letters:
+        visible = (data >= 128) | ((data | 32) - np.uint8(97) < 26)
+    else:
+        visible = ~((data == 32) | ((data >= 9) & (data <= 13)))
     edges = np.flatnonzero(visible[1:] != visible[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     begins = np.cumsum([1, *[len(t or b"") + 1 for t in texts]])
