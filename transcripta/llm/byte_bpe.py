@@ -28,7 +28,7 @@ PRE_TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{
 #: A space that ends the text or has white space after it.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 #: Encoded runs of text that one Python worker remembers.
-CACHED_RUNS = 600_000
+CACHED_RUNS = 250_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -188,7 +188,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(model.value)
-        for part in text_slices(batches, "text", 32 << 20):
+        for part in text_slices(batches, "text", 8 << 20):
             found = bpe.encode_batch([x or "" for x in part.column("text").to_pylist()])
             offsets = np.r_[0, np.cumsum([len(x) // 4 for x in found])].astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -206,9 +206,8 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(model.value)
-        for part in batches:
-            lists = part.column("text")
-            texts = [bpe.decode(x.values.to_numpy()) if x.is_valid else "" for x in lists]
+        for part in (batch.slice(i, 1000) for batch in batches for i in range(0, batch.num_rows, 1000)):
+            texts = [bpe.decode(x.values.to_numpy()) if x.is_valid else "" for x in part.column("text")]
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
     return _mapped(encoded, ids, run, "text string", text)
