@@ -182,7 +182,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str =
     """Replace column ``text`` by ``ids``, an array of the token ids of the whole text.
 
     NULL counts as empty and gives an empty array.  Other columns and repeated
-    rows are kept as they are; an empty table gives an empty result.
+    rows are kept as they are, but for one that is already named ``ids``; an empty table gives an empty result.
     """
     model = shared_text(docs.sparkSession, tokenizer_path)
 
@@ -215,7 +215,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", text: str
 
 def _mapped(df: DataFrame, column: str, run, result: str, name: str) -> DataFrame:
     """Run ``run`` over (row: the other columns, text: ``column``) and unfold its result."""
-    others = [c for c in df.columns if c != column]
+    others = [c for c in df.columns if c not in (column, name)]
     packed = df.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(column).alias("text"))
     row_type = packed.schema["row"].dataType.simpleString()
     return packed.mapInArrow(run, f"row {row_type}, {result}").select("row.*", F.col(result.split()[0]).alias(name))

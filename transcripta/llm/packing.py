@@ -117,6 +117,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, length: str = "length",
     lie in 1 to ``capacity``.  The pieces are stored once, because their number
     decides how many groups there are.  An empty table gives an empty result.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     stored = materialize(pieces.select(F.struct("*").alias("row"), F.col(length).cast("int").alias("length")), "packing")
     groups = max(1, -(-stored.count() // group_pieces))
     # A hash of each row and its place mixes long and short pieces in every group.

@@ -29,9 +29,10 @@ def assign_shards(sized: DataFrame, shards: int, order: list[str], size: str = "
     falls, so every shard is within one row's size of the equal share.  Every
     row gets a place: NULLs in ``order`` come first, and equal rows take
     neighbouring places.  An empty table gives an empty result; with fewer rows
-    than shards some shards stay empty.  All columns of ``sized`` are kept.
+    than shards some shards stay empty.  Other columns are kept.
     """
     checkpoint_root(sized.sparkSession)
+    sized = sized.drop("shard", "slot")
     # The range bounds come from a sample, so the dealt rows are stored once:
     # the totals and the positions must see the same partitions.
     dealt = (sized.repartitionByRange(*order)
