@@ -66,7 +66,8 @@ def scalar_text(value) -> str | None:
     if isinstance(value, bool):
         return "true" if value else "false"
     if isinstance(value, str):
-        return str(value)
+        # A lone surrogate is legal in JSON but not in text; it becomes U+FFFD.
+        return str(value).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
     return None
 
 

@@ -134,7 +134,8 @@ def close_term(enrollments: DataFrame, activities: DataFrame, now,
     """Completions after closing: passed when any enrollment's total reaches ``pass_mark``.
 
     A completion already passed in ``completions`` stays passed and keeps its
-    date, so closing twice changes nothing.  Returns course_id, student_id,
+    date, so closing twice changes nothing; stored pairs without an enrollment
+    stay as well.  Returns course_id, student_id,
     passed, passed_at, best_total.
     """
     graded = graded if graded is not None else close_grades(enrollments, activities)
@@ -146,8 +147,9 @@ def close_term(enrollments: DataFrame, activities: DataFrame, now,
                            F.when(reached, _ts(now)).alias("passed_at"), "best_total")
     prior = completions.select("course_id", "student_id", F.col("passed").alias("_was"),
                                F.col("passed_at").alias("_at"))
-    joined = best.join(prior, ["course_id", "student_id"], "left")
+    joined = best.join(prior, ["course_id", "student_id"], "full")
     was = F.coalesce(F.col("_was"), F.lit(False))
+    reached = F.coalesce(reached, F.lit(False))
     return joined.select(
         "course_id", "student_id", (was | reached).alias("passed"),
         F.when(was, F.col("_at")).when(reached, _ts(now)).alias("passed_at"), "best_total")

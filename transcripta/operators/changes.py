@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,10 +32,12 @@ def update_from(target: DataFrame, source: DataFrame, keys: list[str],
     """UPDATE ... FROM: change target rows that have a source row; others stay.
 
     ``assignments`` may refer to source columns, which are joined in under
-    their own names.  The source must be unique per key, otherwise rows would
-    multiply; aggregate it first.
+    their own names.  A key that the source repeats is an error, because
+    rows would multiply; aggregate the source first.
     """
-    marked = source.withColumn("_matched", F.lit(True))
+    repeated = F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1
+    marked = source.withColumn("_matched", F.when(
+        repeated, F.raise_error(F.lit(f"update source repeats a key of {keys}")).cast("boolean")).otherwise(True))
     joined = target.join(marked, keys, "left")
     hit = F.col("_matched").isNotNull()
     updated = joined.withColumns({c: F.when(hit, new).otherwise(F.col(c)) for c, new in assignments.items()})

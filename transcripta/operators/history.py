@@ -40,6 +40,17 @@ def rows_as_of(versions: DataFrame, at, keys: list[str], values: list[str]) -> D
             .select(*keys, *values))
 
 
+def replay_until(changes: DataFrame, at, keys: list[str], values: list[str], time: str = "change_time",
+                 op: str = "op") -> DataFrame:
+    """The table as it stood at instant ``at``, straight from the feed.
+
+    Gives what ``rows_as_of`` finds in the full history, without building it:
+    the latest change per key up to the instant decides.
+    """
+    winners = latest_change(changes.filter(F.col(time) <= F.lit(at).cast("timestamp_ntz")), keys, time)
+    return winners.filter(F.lower(F.col(op)) == "upsert").select(*keys, *values)
+
+
 def latest_change(changes: DataFrame, keys: list[str], time: str = "change_time",
                   seq: str = "seq") -> DataFrame:
     """The winning change per key: latest time, ties broken by the highest sequence.

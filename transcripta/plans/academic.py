@@ -16,7 +16,8 @@ from transcripta.functions.text import normalize_term, valid_term
 from transcripta.operators import academic as ac
 from transcripta.operators.aggregates import count_by, maintain_counts
 from transcripta.operators.integrity import enrollment_batch_violations
-from transcripta.sources.sinks import append_new, publish_together, read_if_exists, write_clustered
+from transcripta.sources.sinks import (append_new, latest_version, publish_together, read_if_exists,
+                                       read_published, write_clustered)
 from transcripta.sources.tables import Tables
 
 NOW = dt.datetime(2027, 1, 10)
@@ -90,12 +91,14 @@ def close_term_job(spark: SparkSession, root: str, out_root: str, version: str,
     """Close the term and replace grades, completions and ledger together.
 
     The three tables are written under one version and committed at once; a
-    rerun of the same version rewrites identical tables.
+    rerun of a committed version changes nothing.  Courses passed in an earlier
+    version stay passed and keep their date.
     """
     t = Tables(spark, root, strict=True)
     clean = _clean(t)
     graded = ac.close_grades(clean, t.activities)
-    completions = ac.close_term(clean, t.activities, now, graded=graded)
+    stored = read_published(spark, out_root, "completions") if latest_version(spark, out_root) else None
+    completions = ac.close_term(clean, t.activities, now, stored, graded=graded)
     ledger = _earned(t, completions)
     publish_together({
         "grades": graded.select("grade_id", "enrollment_id", "total"),
@@ -302,7 +305,9 @@ def enroll_requests_job(spark: SparkSession, root: str, out_root: str, cutoff=EN
     append_new(accepted, path("enrollments"), ac.ENROLLMENT_KEY)
     append_new(ac.open_grades(accepted), path("grades"), ["grade_id"])
     stored_completions = read_if_exists(spark, path("completions"))
-    append_new(ac.open_completions(accepted, now, stored_completions), path("completions"),
+    pair = ["course_id", "student_id"]
+    first_time = accepted.join(existing.select(*pair).distinct(), pair, "left_anti")  # a retake has its completion
+    append_new(ac.open_completions(first_time, now, stored_completions), path("completions"),
                ["course_id", "student_id"])
     status.filter(F.col("status") == "rejected").write.mode("overwrite").parquet(path("quarantine"))
     enrolled = spark.read.parquet(path("enrollments"))

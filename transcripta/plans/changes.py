@@ -136,7 +136,7 @@ def atomic_credit_raise_job(spark: SparkSession, root: str, out_path: str, word:
     """Write the raised courses, or raise naming the courses that would break the rule."""
     courses = Tables(spark, root, strict=True).courses
     result, breaking = ch.atomic_update(courses, _name_contains(word), _raised(), _credit_rule)
-    bad = [r.course_id for r in breaking.select("course_id").orderBy("course_id").limit(50).collect()]
+    bad = [r.course_id for r in breaking.select("course_id").orderBy("course_id").collect()]
     if bad:
         raise ChangeRejected(f"credit raise breaks the 1..10 rule for courses {bad}")
     result.write.mode("overwrite").parquet(out_path)

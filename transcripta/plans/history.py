@@ -27,7 +27,7 @@ def build_student_history_job(spark: SparkSession, root: str, out_path: str) ->
 
 def students_as_of(spark: SparkSession, root: str, at=AS_OF) -> DataFrame:
     """The student table as the history shows it at instant ``at``."""
-    return hi.rows_as_of(build_student_history(spark, root), at, ["student_id"], hi.STUDENT_VALUES)
+    return hi.replay_until(Tables(spark, root).student_changes, at, ["student_id"], hi.STUDENT_VALUES)
 
 
 def merge_student_changes(spark: SparkSession, root: str) -> DataFrame:

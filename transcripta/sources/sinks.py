@@ -44,7 +44,8 @@ def publish_together(tables: dict[str, DataFrame], root: str, version: str) -> b
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The most recently committed version under ``root``, if any."""
     try:
-        commits = spark.read.parquet(os.path.join(root, COMMITS))
+        # Declared, because Spark would read a version such as 1 or 2027-01-10 as a number or a date.
+        commits = spark.read.schema("version string, committed_at timestamp").parquet(os.path.join(root, COMMITS))
     except AnalysisException:
         return None
     row = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
@@ -72,8 +73,15 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append rows whose key is not yet in the table at ``path``; safe to repeat.
 
     The key test is an anti join against the stored table, so a rerun after a
-    stop appends nothing twice.
+    stop appends nothing twice.  Of rows that share a key within ``df``, the
+    smallest by its other columns, in their order, is appended.
     """
+    others = [c for c in df.columns if c not in keys]
+    if others:
+        df = df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row")).select(
+            *[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in df.columns])
+    else:
+        df = df.distinct()
     existing = read_if_exists(df.sparkSession, path)
     fresh = df if existing is None else df.join(existing.select(*keys), keys, "left_anti")
     fresh.write.mode("append").parquet(path)

@@ -17,15 +17,15 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
                 schema: StructType | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` arriving in ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` directly in the
-    folder are picked up under the declared schema, oldest first.
+    ``<name>.parquet`` and ``<name>-*.parquet`` in the folder are picked up under
+    the declared schema, oldest first; each may be one file or a folder of part
+    files.
     """
     reader = (spark.readStream.schema(schema or RAW_SCHEMAS[name])
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -52,11 +52,13 @@ class BatchVersions:
         return os.path.join(self.path, f"batch_id={batch_id}")
 
     def before(self, batch_id: int) -> DataFrame:
-        """The version left by batch ``batch_id - 1`` (empty before the first batch)."""
+        """The version left by batch ``batch_id - 1`` (empty before the first batch).
+
+        If that version is missing, the read fails: going on from an empty
+        table would lose what earlier batches decided.
+        """
         if batch_id > 0:
-            df = read_if_exists(self.spark, self._at(batch_id - 1), self.schema)
-            if df is not None:
-                return df
+            return self.spark.read.schema(self.schema).parquet(self._at(batch_id - 1))
         return self.spark.createDataFrame([], self.schema)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
