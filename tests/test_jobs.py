@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from transcripta.operators.integrity import BatchRejected, validated_insert
 from transcripta.plans import academic, changes, integrity
 from transcripta.plans import reports
+from transcripta.schemas import RAW_SCHEMAS
 from transcripta.sources.sinks import append_new, read_published
 from transcripta.sources.tables import SchemaMismatch, scan_table
 
@@ -114,3 +116,66 @@ def test_append_new_skips_known_keys(spark):
     append_new(spark.createDataFrame([(2, "b"), (3, "c")], "k bigint, v string"), path, ["k"])
     assert sorted(r.k for r in spark.read.parquet(path).collect()) == [1, 2, 3]
     assert spark.read.parquet(path).filter(F.col("k") == 2).count() == 1
+
+
+def test_maintained_counts_are_published_once(spark, root_tiny):
+    out = _fresh()
+    for _ in range(2):
+        academic.maintain_course_counts_job(spark, root_tiny, out, version="2027-01-10")
+    counts = sorted(map(tuple, read_published(spark, out, "course_counts").collect()))
+    assert counts == sorted(map(tuple, academic.maintain_course_counts(spark, root_tiny).collect()))
+
+
+def _enrollment_folder(spark, late):
+    """Made-up students 1 and 2, course 10, one early request and the given late ones."""
+    folder, early = _fresh(), dt.datetime(2026, 1, 1)
+    rows = {
+        "students": [(i, f"F{i}", f"L{i}", None, None, 20, True, 1, None, None, None, early) for i in (1, 2)],
+        "courses": [(10, "Intro", 5, None, None, 1)],
+        "enrollments": [(1, 1, 10, "24S1", early, "web"),
+                        *[(*row, dt.datetime(2026, 7, 1), "web") for row in late]],
+    }
+    for name, data in rows.items():
+        spark.createDataFrame(data, RAW_SCHEMAS[name]).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_enrollment_batch_is_appended_whole_or_not_at_all(spark):
+    path = os.path.join(_fresh(), "enrollments")
+    good = _enrollment_folder(spark, [(2, 2, 10, "24s1 "), (3, 1, 10, "24S2")])
+    bad = _enrollment_folder(spark, [(4, 2, 10, "25S1"), (5, 9, 10, "25S9"), (6, 1, 10, "24s1")])
+    stored = lambda: sorted((r.enrollment_id, r.term) for r in spark.read.parquet(path).collect())
+    for _ in range(2):  # a rerun appends nothing twice
+        academic.validated_enrollment_insert_job(spark, good, path)
+        assert stored() == [(1, "24S1"), (2, "24S1"), (3, "24S2")]
+    with pytest.raises(BatchRejected, match="key, student_fk, term"):
+        academic.validated_enrollment_insert_job(spark, bad, path)
+    assert len(stored()) == 3
+
+
+def test_quarantine_returns_accepted_and_rejected_rows(spark):
+    batch = spark.createDataFrame([(1,), (2,)], "enrollment_id long")
+    found = spark.createDataFrame([(2, "term"), (2, "key")], "enrollment_id long, reason string")
+    rows = validated_insert(batch, found, os.path.join(_fresh(), "t"), on_error="quarantine").collect()
+    assert {r.enrollment_id: r.reasons for r in rows} == {1: None, 2: ["key", "term"]}
+
+
+def test_loads_obey_an_adopted_rule(spark):
+    def folder(degrees):
+        """Made-up students with the given degrees."""
+        root, at = _fresh(), dt.datetime(2026, 1, 1)
+        students = [(i, f"F{i}", f"L{i}", None, None, 20, True, d, None, None, None, at) for i, d in enumerate(degrees)]
+        for name, data in {"students": students, "degrees": [(1, "One")]}.items():
+            spark.createDataFrame(data, RAW_SCHEMAS[name]).write.parquet(os.path.join(root, f"{name}.parquet"))
+        return root
+
+    out, later = _fresh(), folder([1, None])
+    spec = os.path.join(out, "rules")
+    rejected = lambda: [(r.student_id, r.rule) for r in spark.read.parquet(f"{out}/bad").collect()]
+    integrity.ingest_students_job(spark, later, f"{out}/ok", f"{out}/bad", spec)
+    assert rejected() == []
+    for _ in range(2):
+        integrity.tighten_degree_required_job(spark, folder([1, 1]), spec)
+    assert spark.read.parquet(spec).count() == 1
+    integrity.ingest_students_job(spark, later, f"{out}/ok", f"{out}/bad", spec)
+    assert rejected() == [(1, "degree")]

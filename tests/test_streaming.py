@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from transcripta.plans import academic, events, governance, history
+from transcripta.plans import academic, events, governance, history, streams
 from transcripta.streaming import jobs
 from transcripta.streaming.sources import run_available
 
@@ -80,12 +80,15 @@ def test_admission_accepts_the_clean_enrollments(spark, arrivals):
     folder, streamed = arrivals
     state = tempfile.mkdtemp(prefix="transcripta-state-")
     _drop(folder, streamed, "enrollments", 3)
-    query, accepted, quarantine = jobs.enrollment_admission(spark, folder, state, max_files_per_trigger=1)
+    query, enrolled, accepted, quarantine = jobs.enrollment_admission(spark, folder, state, max_files_per_trigger=1)
     run_available(query)
     _combine(folder, "enrollments")
     status = jobs.admission_status(accepted, quarantine)
     got = status.filter("status = 'accepted'").select("enrollment_id")
-    assert _rows(got) == _rows(academic.clean_enrollments(spark, folder).select("enrollment_id"))
+    clean = academic.clean_enrollments(spark, folder)
+    assert _rows(got) == _rows(clean.select("enrollment_id"))
+    table = enrolled.latest()  # what readers of the enrollments table see, newest requests having come first
+    assert _rows(table) == _rows(clean.select(*table.columns))
     raw_ids = spark.read.parquet(os.path.join(folder, "enrollments-*.parquet")).select("enrollment_id").distinct()
     assert status.count() == raw_ids.count()
 
@@ -158,3 +161,10 @@ def test_activity_scores_are_consistent_batch_by_batch(spark, root_tiny):
             if r.status == "accepted" and r.score is not None:
                 stored[r.grade_id] += r.score
     assert any(r.status == "rejected" for r in rows)
+
+
+def test_streamed_scores_meet_the_sums_stored_before(spark, root_small):
+    """In a single micro-batch, the rejected scores are those that the batch check finds."""
+    rejected = streams.stream_activity_scores(spark, root_small).filter("status = 'rejected'").drop("status")
+    expected = academic.check_activity_cap(spark, root_small)
+    assert _rows(rejected) == _rows(expected.select(*rejected.columns)) != []

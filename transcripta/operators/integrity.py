@@ -165,17 +165,19 @@ class BatchRejected(ValueError):
 
 
 def validated_insert(batch: DataFrame, violations: DataFrame, target_path: str,
-                     on_error: str = "raise") -> DataFrame | None:
+                     on_error: str = "raise", key: str = "enrollment_id") -> DataFrame | None:
     """Append ``batch`` to ``target_path`` only when ``violations`` is empty.
 
-    ``on_error="raise"`` raises naming the distinct reasons; ``"quarantine"``
-    returns the violations and writes nothing.
+    Otherwise nothing is written.  ``on_error="raise"`` raises naming the
+    distinct reasons; ``"quarantine"`` returns the batch with an array
+    ``reasons``, which is NULL for the rows that broke no rule.
     """
     if violations.isEmpty():
         batch.write.mode("append").parquet(target_path)
         return None
     if on_error == "quarantine":
-        return violations
+        found = violations.groupBy(key).agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+        return batch.join(found, key, "left")
     reasons = sorted(r[0] for r in violations.select("reason").distinct().collect())
     raise BatchRejected(f"batch rejected: {', '.join(reasons)}")
 

@@ -27,8 +27,8 @@ def gate_students(frame: pd.DataFrame, pass_mark: int = PASS_MARK) -> pd.DataFra
     """Admission decisions for complete students, one row per enrollment.
 
     ``frame`` holds every row of each of its students: one row per
-    (enrollment, listing degree), degree and credits NULL for a course that no
-    degree lists.  Terms are walked in order for all students together; before
+    (enrollment, listing degree), degree and credits NULL for a course that was
+    not passed or that no degree lists.  Terms are walked in order for all students together; before
     a term, a student's gate value is the lowest credit total over the degrees
     credited so far (no degree yet: everything is admitted).
     """

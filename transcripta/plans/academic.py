@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from transcripta.functions.text import normalize_term, valid_term
 from transcripta.operators import academic as ac
 from transcripta.operators.aggregates import count_by, maintain_counts
-from transcripta.operators.integrity import enrollment_batch_violations
+from transcripta.operators.integrity import enrollment_batch_violations, validated_insert
 from transcripta.sources.sinks import (append_new, latest_version, publish_together, read_if_exists,
                                        read_published, write_clustered)
 from transcripta.sources.tables import Tables
@@ -235,15 +235,25 @@ def append_new_enrollments_job(spark: SparkSession, root: str, table_path: str,
     append_new(_clean(t, late), table_path, ac.ENROLLMENT_KEY)
 
 
-def maintain_course_counts(spark: SparkSession, root: str, cutoff=ENROLL_CUTOFF) -> DataFrame:
-    """Stored per-course counts updated from inserted and deleted enrollments."""
-    t = Tables(spark, root)
+def _maintained_counts(t: Tables, cutoff) -> DataFrame:
     table, inserted = _appended(t, cutoff)
     stored = count_by(table, ["course_id"], "enrollments")
     deleted = table.filter((F.col("course_id") == 1) & (F.col("term") == "24S1"))
     return maintain_counts(stored, inserted, deleted, ["course_id"], "enrollments")
 
 
+def maintain_course_counts(spark: SparkSession, root: str, cutoff=ENROLL_CUTOFF) -> DataFrame:
+    """Stored per-course counts updated from inserted and deleted enrollments."""
+    return _maintained_counts(Tables(spark, root), cutoff)
+
+
+def maintain_course_counts_job(spark: SparkSession, root: str, out_root: str, version: str,
+                               cutoff=ENROLL_CUTOFF) -> None:
+    """Publish the updated counts as table ``course_counts``; a committed version is left as it is."""
+    counts = _maintained_counts(Tables(spark, root, strict=True), cutoff)
+    publish_together({"course_counts": counts}, out_root, version)
+
+
 def _batch_status(t: Tables, cutoff, now=NOW) -> DataFrame:
     early, late = _before_after(t, cutoff)
     existing = _clean(t, early)
@@ -322,6 +332,25 @@ def validated_enrollment_insert(spark: SparkSession, root: str, cutoff=ENROLL_CU
                                        t.students, t.courses)
 
 
+def validated_enrollment_insert_job(spark: SparkSession, root: str, table_path: str, cutoff=ENROLL_CUTOFF) -> None:
+    """Append the new requests to the enrollments table as one batch.
+
+    If any of them breaks a rule, ``BatchRejected`` names every reason and none
+    is appended.  Requests that the table already holds are left out, so a
+    rerun appends nothing twice.
+    """
+    t = Tables(spark, root, strict=True)
+    early, late = _before_after(t, cutoff)
+    append_new(_clean(t, early), table_path, ac.ENROLLMENT_KEY)
+    stored = spark.read.parquet(table_path)
+    batch = (late.dropDuplicates(["enrollment_id"]).withColumn("term", F.when(valid_term("term"), normalize_term("term"))
+                                                               .otherwise(F.col("term")))
+             .select(*stored.columns)
+             .join(stored.select("enrollment_id", *ac.ENROLLMENT_KEY), ["enrollment_id", *ac.ENROLLMENT_KEY], "left_anti"))
+    validated_insert(batch.select(*stored.columns), enrollment_batch_violations(batch, stored, t.students, t.courses),
+                     table_path)
+
+
 # Reference SQL (DuckDB, over views named after the raw tables).  DuckDB casts
 # decimals to integers by rounding, so truncation is spelled ``trunc``; its
 # integer sums are HUGEINT and are cast back to BIGINT.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from transcripta.functions.text import fold_text, full_name, normalize_term, valid_term
 from transcripta.operators import integrity as ic
 from transcripta.operators.academic import seed_prerequisites as seed_rows
+from transcripta.sources.sinks import append_new, read_if_exists
 from transcripta.sources.tables import Tables
 
 
@@ -127,17 +128,30 @@ def tighten_degree_required(spark: SparkSession, root: str) -> DataFrame:
     return _degree_offenders(Tables(spark, root))
 
 
+RULE_SCHEMA = "table string, column string, rule string"
+
+
 class RuleNotAdopted(ValueError):
     """Existing rows break a rule being added; the table is left unchanged."""
 
 
 def tighten_degree_required_job(spark: SparkSession, root: str, spec_path: str) -> None:
-    """Adopt the rule (record it at ``spec_path``) or fail without changing anything."""
+    """Adopt the rule (record it at ``spec_path``) or fail without changing anything.
+
+    Loads that are given ``spec_path`` reject students without a degree from then on.
+    """
     offenders = _degree_offenders(Tables(spark, root))
     if not offenders.isEmpty():
         raise RuleNotAdopted("students without a valid degree block the rule")
-    spark.createDataFrame([("students", "degree_id", "required")], "table string, column string, rule string") \
-        .write.mode("append").parquet(spec_path)
+    rule = spark.createDataFrame([("students", "degree_id", "required")], RULE_SCHEMA)
+    append_new(rule, spec_path, rule.columns)
+
+
+def _degree_required(spark: SparkSession, spec_path: str | None) -> bool:
+    """Whether the rules adopted at ``spec_path`` make the student's degree mandatory."""
+    rules = read_if_exists(spark, spec_path, RULE_SCHEMA) if spec_path else None
+    return rules is not None and not rules.filter(
+        (F.col("table") == "students") & (F.col("column") == "degree_id") & (F.col("rule") == "required")).isEmpty()
 
 
 # Activity feed rules, checked in this order; the first failing one is reported.
@@ -168,7 +182,7 @@ def quarantine_activities_job(spark: SparkSession, root: str, accepted_path: str
     checked.filter(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(quarantine_path)
 
 
-def _checked_students(t: Tables) -> DataFrame:
+def _checked_students(t: Tables, degree_required: bool = False) -> DataFrame:
     s = t.students
     folded = fold_text("email")
     shared = (s.filter(F.col("email").isNotNull()).groupBy(folded.alias("_fold"))
@@ -178,7 +192,7 @@ def _checked_students(t: Tables) -> DataFrame:
     rule = ic.first_failure([
         ("age", F.col("age").isNull() | (F.col("age") < 16) | (F.col("age") > 255)),
         ("email_unique", F.col("_sharing").isNotNull()),
-        ("degree", F.col("degree_id").isNotNull() & F.col("_known").isNull()),
+        ("degree", (F.lit(degree_required) | F.col("degree_id").isNotNull()) & F.col("_known").isNull()),
         ("length", (F.char_length("first_name") > 60) | (F.char_length("last_name") > 60)
          | (F.char_length("email") > 120)),
     ])
@@ -191,8 +205,10 @@ def ingest_students(spark: SparkSession, root: str) -> DataFrame:
     return _checked_students(Tables(spark, root)).select("student_id", "full_name", "accepted", "rule")
 
 
-def ingest_students_job(spark: SparkSession, root: str, students_path: str, quarantine_path: str) -> None:
-    checked = _checked_students(Tables(spark, root, strict=True))
+def ingest_students_job(spark: SparkSession, root: str, students_path: str, quarantine_path: str,
+                        spec_path: str | None = None) -> None:
+    """Write the accepted and the rejected students, under the rules adopted at ``spec_path`` too."""
+    checked = _checked_students(Tables(spark, root, strict=True), _degree_required(spark, spec_path))
     checked.filter("accepted").drop("accepted", "rule").write.mode("overwrite").parquet(students_path)
     checked.filter(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(quarantine_path)
 

@@ -43,8 +43,11 @@ def admissions(t: Tables) -> DataFrame:
     graded = (ac.close_grades(candidates, t.activities)
               .join(candidates.select("enrollment_id", "term"), "enrollment_id")
               .select("enrollment_id", "student_id", "course_id", "term", "total"))
+    routes = ac.credit_routes(t.courses, t.degree_courses, t.degrees).withColumnRenamed("course_id", "listed_id")
+    # Only a passed course earns credits, so only passes are repeated for each degree that lists the course.
+    earns = (F.col("course_id") == F.col("listed_id")) & (F.col("total") >= ac.PASS_MARK)
     rows = (graded.join(ac.course_requirements(t.prerequisites), "course_id", "left")
-            .join(ac.credit_routes(t.courses, t.degree_courses, t.degrees), "course_id", "left")
+            .join(routes, earns, "left")
             .select(*GATE_INPUT)
             .repartition("student_id")
             .sortWithinPartitions("student_id", "term"))

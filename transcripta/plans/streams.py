@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transcripta.plans.academic import SCORES_CUTOFF
 from transcripta.session import scratch_path
 from transcripta.streaming import jobs
 from transcripta.streaming.sources import run_available
@@ -22,7 +23,7 @@ def stream_course_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_enrollment_admission(spark: SparkSession, root: str) -> DataFrame:
-    query, accepted, quarantine = jobs.enrollment_admission(
+    query, _, accepted, quarantine = jobs.enrollment_admission(
         spark, root, scratch_path(spark, "stream_enrollment_admission"))
     run_available(query)
     return jobs.admission_status(accepted, quarantine)
@@ -34,9 +35,9 @@ def stream_student_history(spark: SparkSession, root: str) -> DataFrame:
     return history.latest()
 
 
-def stream_activity_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Per streamed activity: its grade, score, the stored sum it met and the decision."""
-    query, decisions = jobs.activity_scores(spark, root, scratch_path(spark, "stream_activity_scores"))
+def stream_activity_scores(spark: SparkSession, root: str, since=SCORES_CUTOFF) -> DataFrame:
+    """Per activity recorded from ``since`` on: its grade, score, the stored sum it met and the decision."""
+    query, decisions = jobs.activity_scores(spark, root, scratch_path(spark, "stream_activity_scores"), since=since)
     run_available(query)
     return decisions.upto().select("activity_id", "grade_id", "score", "stored_sum", "status")
 

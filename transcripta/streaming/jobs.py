@@ -28,7 +28,7 @@ from transcripta.streaming.sources import BatchLog, BatchVersions, read_stream,
 COUNTS_SCHEMA = "course_id bigint, enrollments bigint"
 DECISION_SCHEMA = ("enrollment_id bigint, student_id bigint, course_id bigint, term string, "
                    "status string, reason string")
-BEST_SCHEMA = "student_id bigint, course_id bigint, term string, enrollment_id bigint"
+ENROLLED_SCHEMA = "student_id bigint, course_id bigint, term string, enrollment_id bigint"
 CHANGE_SCHEMA = ("seq bigint, student_id bigint, op string, change_time timestamp_ntz, first_name string, "
                  "last_name string, email string, age smallint, active boolean, degree_id bigint")
 HISTORY_SCHEMA = ("student_id bigint, seq bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, "
@@ -78,16 +78,17 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Validate requests as they stream in; accept the lowest id per key, quarantine the rest.
 
-    The accepted id per (student, course, normalized term) is kept in a
-    versioned table.  When a lower id for a key arrives later, the new id is
-    accepted and the earlier one is appended to the quarantine as a duplicate,
-    so the accepted set equals the batch result whatever the arrival order.
+    The enrollments table, versioned by micro-batch, holds the accepted id per
+    (student, course, normalized term).  When a lower id for a key arrives
+    later, it replaces the earlier one, which is appended to the quarantine as
+    a duplicate, so the table equals the batch result whatever the arrival
+    order.  Also returns the logs of accepted and rejected requests.
     """
     t = Tables(spark, root)
     known_s = t.students.select("student_id", F.lit(True).alias("_ks")).dropDuplicates(["student_id"])
     known_c = t.courses.select("course_id", F.lit(True).alias("_kc")).dropDuplicates(["course_id"])
-    best = BatchVersions(spark, os.path.join(state_root, "accepted_keys"), BEST_SCHEMA)
-    accepted_log = BatchLog(spark, os.path.join(state_root, "enrollments"), DECISION_SCHEMA)
+    enrolled = BatchVersions(spark, os.path.join(state_root, "enrollments"), ENROLLED_SCHEMA)
+    accepted_log = BatchLog(spark, os.path.join(state_root, "accepted"), DECISION_SCHEMA)
     quarantine_log = BatchLog(spark, os.path.join(state_root, "quarantine"), DECISION_SCHEMA)
     key = ["student_id", "course_id", "term"]
 
@@ -100,7 +101,7 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
                   .when(F.col("_kc").isNull(), "course"))
         rows = rows.withColumn("reason", reason).persist()
         valid = rows.filter(F.col("reason").isNull())
-        prior = best.before(batch_id)
+        prior = enrolled.before(batch_id)
         lowest = valid.groupBy(*key).agg(F.min("enrollment_id").alias("_new"))
         # Read by all three writes below; persisted (memory, then disk) so the
         # full join with the previous version runs once per micro-batch.
@@ -116,7 +117,7 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
                     .unionByName(superseded))
         accepted_log.write(accepted.withColumn("status", F.lit("accepted")), batch_id)
         quarantine_log.write(rejected.withColumn("status", F.lit("rejected")), batch_id)
-        best.write(merged.select(*key, "enrollment_id"), batch_id)
+        enrolled.write(merged.select(*key, "enrollment_id"), batch_id)
         merged.unpersist()
         rows.unpersist()
 
@@ -124,7 +125,7 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
     # dropped by the state store before the batch reaches ``admit``.
     requests = read_stream(spark, root, "enrollments", max_files_per_trigger).dropDuplicates(["enrollment_id"])
     query = _start(requests.writeStream.foreachBatch(admit), state_root, "enrollment_admission", available_now)
-    return query, accepted_log, quarantine_log
+    return query, enrolled, accepted_log, quarantine_log
 
 
 def admission_status(accepted_log: BatchLog, quarantine_log: BatchLog) -> DataFrame:
@@ -162,15 +163,20 @@ def student_history(spark: SparkSession, root: str, state_root: str, max_files_p
 
 
 def activity_scores(spark: SparkSession, root: str, state_root: str, cap: int = ac.GRADE_CAP,
-                    max_files_per_trigger: int | None = None, available_now: bool = True):
+                    max_files_per_trigger: int | None = None, available_now: bool = True, since=None):
     """Admit streamed scores against the score sum already stored for their grade.
 
     A scored row is rejected when the stored exact sum of its grade plus its
     own score exceeds ``cap``; other rows of the same micro-batch are not
-    added.  Admitted scores update the stored sums for later batches.
+    added.  Admitted scores update the stored sums for later batches.  With
+    ``since``, scores of the activities table recorded before that time count
+    as stored, and only later ones are streamed.
     """
+    stored = None if since is None else (
+        ac.distinct_scored(Tables(spark, root).activities.filter(F.col("recorded_at") < F.lit(since)))
+        .groupBy("grade_id").agg(F.sum("score").cast("decimal(14,2)").alias("score_sum")))
     decisions = BatchLog(spark, os.path.join(state_root, "activity_decisions"), SCORE_SCHEMA)
-    sums = BatchVersions(spark, os.path.join(state_root, "grade_sums"), SUMS_SCHEMA)
+    sums = BatchVersions(spark, os.path.join(state_root, "grade_sums"), SUMS_SCHEMA, stored)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
         prior = sums.before(batch_id)
@@ -188,7 +194,10 @@ def activity_scores(spark: SparkSession, root: str, state_root: str, cap: int =
         sums.write(total, batch_id)
 
     # Each activity is decided once: the state store drops ids of earlier batches.
-    scores = read_stream(spark, root, "activities", max_files_per_trigger).dropDuplicates(["activity_id"])
+    scores = read_stream(spark, root, "activities", max_files_per_trigger)
+    if since is not None:
+        scores = scores.filter(F.col("recorded_at") >= F.lit(since))
+    scores = scores.dropDuplicates(["activity_id"])
     query = _start(scores.writeStream.foreachBatch(admit), state_root, "activity_scores", available_now)
     return query, decisions
 

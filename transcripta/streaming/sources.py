@@ -43,23 +43,24 @@ class BatchVersions:
     version instead of applying its change twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, start: DataFrame | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.start = spark.createDataFrame([], self.schema) if start is None else start
 
     def _at(self, batch_id: int) -> str:
         return os.path.join(self.path, f"batch_id={batch_id}")
 
     def before(self, batch_id: int) -> DataFrame:
-        """The version left by batch ``batch_id - 1`` (empty before the first batch).
+        """The version left by batch ``batch_id - 1`` (``start``, by default empty, before the first batch).
 
         If that version is missing, the read fails: going on from an empty
         table would lose what earlier batches decided.
         """
         if batch_id > 0:
             return self.spark.read.schema(self.schema).parquet(self._at(batch_id - 1))
-        return self.spark.createDataFrame([], self.schema)
+        return self.start
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.names).write.mode("overwrite").parquet(self._at(batch_id))
