@@ -21,17 +21,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove documents without letters and those that no language explains better than all others together."""
+    """Remove documents without letters and those that no language explains better than all others together.
+
+    If no document names its language, there is nothing to tell languages by, and all stay.
+    """
     known = docs.where("lang is not null").select("doc_id", F.col("lang").alias("label"))
     texts, labels = labelled_sample(docs, known, language_id.SAMPLE_TEXTS)
     model = language_id.train(texts, labels.tolist(), language_id.vocabulary(tokenizer_file("piece_bpe_32k.model")))
+    if not model.languages:
+        return docs
     return language_id.identify(docs, model).where("lang_pred != 'und' and score > 0.5").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its runs of five words."""
-    kept = near_dedup.near_duplicates(docs, shingle=5, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group that shares four fifths of its runs of five words.
+
+    Of rows that are equal in all columns one stays.  Documents without an id are compared with nothing and stay.
+    """
+    groups = materialize(near_dedup.near_duplicates(docs, shingle=5, percent=80).where("doc_id is not null")
+                         .groupBy("doc_id").agg(F.some("kept").alias("kept"), F.count("*").alias("rows")), "groups")
+    stay = docs.join(groups.where("rows > 1 or not kept"), "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.where("rows > 1 and kept")
+    if repeated.isEmpty():
+        return stay
+    return stay.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct())
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

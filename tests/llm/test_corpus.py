@@ -76,6 +76,12 @@ def test_near_duplicates_match_brute_force(docs, chunk):
         (i, len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_rows_without_key_link_with_nothing(spark):
+    rows = spark.createDataFrame([(None, "a b c"), (2, "a b c"), (1, "A b c"), (1, "A b c"), (None, None)], "doc_id long, text string")
+    found = near_dedup.near_duplicates(rows, shingle=2).collect()
+    assert Counter(map(tuple, found)) == {(None, 2, None, True): 1, (2, 2, 1, False): 1, (1, 2, 1, True): 2, (None, 0, None, True): 1}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = near_dedup.components(edges.union(spark.createDataFrame([(101, 100)], "a long, b long"))).collect()

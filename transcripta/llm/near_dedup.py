@@ -157,11 +157,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     text with fewer words than a shingle is one shingle, and a text without
     words (or NULL) links with nothing.  Returns ``key``, ``n_shingles``,
     ``component_id`` (the smallest key reachable over links, its own included)
-    and ``kept`` (true for one document per group).  Keys are integers and
-    unique.  An empty table gives an empty result.
+    and ``kept`` (true for one document per group).  Keys are integers; rows with
+    equal keys share the group that any of them belongs to.  A row with a NULL key
+    links with nothing: it is kept and has no group id.  An empty table gives an
+    empty result.
     """
     signed = materialize(sign(docs, shingle, key, text), "near-dedup")
-    alike = signed.where("n_shingles > 0").groupBy("same").agg(
+    alike = signed.where("n_shingles > 0 and id is not null").groupBy("same").agg(
         F.min(F.struct("id", "n_shingles", "bands")).alias("one"))
     bands = alike.select("one.id", F.explode("one.bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.min("id").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -202,7 +204,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
             visiting(cut.join(outside, "id", "left_semi"))))))
     groups = alike.select("same", F.col("one.id").alias("id")).join(found, "id", "left").select(
         "same", F.coalesce("root", "id").alias("component_id"))
-    return (signed.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("same")).alias("same"))
+    return (signed.select("id", "n_shingles", F.when(F.expr("n_shingles > 0 and id is not null"), F.col("same")).alias("same"))
             .join(groups, "same", "left")
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(key) == F.col("component_id")))
+            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))

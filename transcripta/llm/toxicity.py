@@ -166,9 +166,13 @@ def train(texts: list[bytes | None], toxic: np.ndarray, steps: int = 250, seed:
 
     A training text sees the evidence of the other texts only; otherwise the
     network would trust words that just this text has.  With labels of one
-    class only, every text scores near that class.
+    class only, every text scores near that class; without labelled texts, every
+    text counts as clean.
     """
     rng, net = np.random.default_rng(seed), Network(seed)
+    if not texts:
+        net.over_windows = np.array([-3.0, 0.0, 0.0])
+        return net
     w = windows(texts)
     label = toxic[w.text_of].astype(np.float32)
 
