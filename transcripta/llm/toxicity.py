@@ -56,7 +56,7 @@ def windows(texts: list[bytes | None]) -> Windows:
     """Cut whole texts into overlapping windows; a text without words has one window of padding."""
     words: Words = hash_words(texts, fold_case=True, letters=True)
     _, at, number = np.unique(words.hashes, return_index=True, return_inverse=True)
-    data, starts, ends = words.data.astype(np.uint64), words.starts[at], words.ends[at]
+    data, starts, ends = words.data, words.starts[at], words.ends[at]
     parts = [rolling(data, starts, np.minimum(starts + n, ends), _BYTE_BASE) + np.uint64(n) for n in PREFIXES]
     parts += [rolling(data, np.maximum(ends - n, starts), ends, _BYTE_BASE) + np.uint64(100 + n) for n in SUFFIXES]
     part_rows = np.stack(parts, axis=1) % np.uint64(PART_ROWS)

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
+#: Values whose runs are hashed together.
+BLOCK = 1 << 20
 
 
 @functools.lru_cache(maxsize=8)
@@ -36,13 +38,26 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def rolling(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _WORD_BASE) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each pair of bounds."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    up, down = _scale(base, len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """Hash of ``values[start:end]`` for each pair of bounds.
+
+    Where a run lies does not change its hash, so long inputs are summed block by block.
+    """
+    found = np.zeros(len(starts), np.uint64)
+    if (starts[1:] < starts[:-1]).any():
+        order = np.argsort(starts)
+        found[order] = rolling(values, starts[order], ends[order], base)
+        return found
+    cuts = np.searchsorted(starts, np.arange(0, len(values) + BLOCK, BLOCK)).tolist()
+    for first, last in zip(cuts, [*cuts[1:], len(starts)]):
+        if first == last:
+            continue
+        a, b = starts[first:last], ends[first:last]
+        low, high = int(a[0]), int(b.max())
+        up, down = _scale(base, high - low + 1)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(values[low:high] * up[:high - low], out=sums[1:])
+        found[first:last] = mix((sums[b - low] - sums[a - low]) * down[a - low] + (b - a).astype(np.uint64))
+    return found
 
 
 @dataclass
@@ -96,5 +111,5 @@ def hash_words(texts: list[bytes | None], fold_case: bool = False, letters: bool
     edges = np.flatnonzero(visible[1:] != visible[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     begins = np.cumsum([1, *[len(t or b"") + 1 for t in texts]])
-    return Words(data, starts, ends, rolling(data.astype(np.uint64), starts, ends, _BYTE_BASE),
+    return Words(data, starts, ends, rolling(data, starts, ends, _BYTE_BASE),
                  np.searchsorted(starts, begins))
