@@ -6,17 +6,19 @@ kept, and the folder with the other tables.  Results are stored between stages.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transcripta.llm import language_id, near_dedup, packing, substring_dedup, toxicity
-from transcripta.llm.common import labelled_sample, materialize, read_table, tokenizer_file
+from transcripta.llm.common import fit_on_sample, materialize, read_table, tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove documents that are more likely toxic than not."""
     known = read_table(spark, root, "labels").where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
-    network = toxicity.train(*labelled_sample(docs, known, toxicity.SAMPLE_TEXTS))
+    network = fit_on_sample(toxicity.train, docs, known, toxicity.SAMPLE_TEXTS)
     return toxicity.score(docs, network, column="toxicity").where("toxicity < 0.5").select(docs.columns)
 
 
@@ -26,8 +28,8 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> Da
     If no document names its language, there is nothing to tell languages by, and all stay.
     """
     known = docs.where("lang is not null").select("doc_id", F.col("lang").alias("label"))
-    texts, labels = labelled_sample(docs, known, language_id.SAMPLE_TEXTS)
-    model = language_id.train(texts, labels.tolist(), language_id.vocabulary(tokenizer_file("piece_bpe_32k.model")))
+    learn = partial(language_id.train, pieces=language_id.vocabulary(tokenizer_file("piece_bpe_32k.model")))
+    model = fit_on_sample(learn, docs, known, language_id.SAMPLE_TEXTS)
     if not model.languages:
         return docs
     return language_id.identify(docs, model).where("lang_pred != 'und' and score > 0.5").select(docs.columns)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from transcripta.session import scratch_path
 
+Model = TypeVar("Model")
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` (one Parquet file or a folder of them) under ``root``."""
@@ -69,16 +73,25 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int)
             yield batch.slice(start)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, key: str = "doc_id",
-                    text: str = "text") -> tuple[list[bytes | None], np.ndarray]:
-    """Whole texts and labels of at most ``per_class`` documents per class, on the driver.
+def fit_on_sample(train: Callable[[list[bytes | None], np.ndarray], Model], docs: DataFrame, labels: DataFrame, per_class: int,
+                  key: str = "doc_id", text: str = "text") -> Model:
+    """What ``train`` makes of the whole texts and labels of at most ``per_class`` documents per class.
 
     ``labels`` has the columns ``key`` and ``label``; a hash of the key decides
-    which documents are taken.
+    which documents are taken.  Training runs in one task, so the driver holds
+    only the model, and a lost executor costs one more try.
     """
     order = Window.partitionBy("label").orderBy(F.xxhash64(key), key)
     chosen = (labels.select(key, "label").join(docs.select(key), key)
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_class).drop("n"))
-    rows = (docs.select(key, F.col(text).cast("binary").alias("text")).join(F.broadcast(chosen), key)
-            .select(F.xxhash64(key).alias("order"), "text", "label").toArrow().sort_by("order"))
-    return rows.column("text").to_pylist(), np.array(rows.column("label").to_pylist())
+    sample = docs.select(key, F.col(text).cast("binary").alias("text")).join(F.broadcast(chosen), key).select(
+        F.xxhash64(key).alias("order"), "text", "label")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [x for x in batches if x.num_rows]:
+            rows = pa.Table.from_batches(parts).sort_by("order")
+            model = train(rows.column("text").to_pylist(), np.array(rows.column("label").to_pylist()))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    found = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(found[0].model) if found else train([], np.zeros(0))

@@ -3,8 +3,8 @@
 Each language gives every piece of a fixed public vocabulary a probability.  The
 probability of a word is the sum over all ways to cut it into pieces, which a
 forward pass over the word adds up; a text is as likely as its words together.
-The piece probabilities are fitted on the driver by expectation maximisation
-over a bounded sample of labelled texts; scoring runs on all executors.
+The piece probabilities are fitted by expectation maximisation over a bounded
+sample of labelled texts; scoring runs on all executors.
 """
 
 from __future__ import annotations
@@ -141,9 +141,9 @@ def distinct_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, n
             np.repeat(words.text_of, uses))
 
 
-def train(texts: list[bytes | None], labels: list[str], pieces: list[bytes], rounds: int = 4) -> LanguageModel:
+def train(texts: list[bytes | None], labels: np.ndarray, pieces: list[bytes], rounds: int = 4) -> LanguageModel:
     """Fit a model of the languages in ``labels``."""
-    languages = sorted(set(labels))
+    languages = sorted(set(np.asarray(labels).tolist()))
     model = LanguageModel(pieces, languages)
     words, sizes, word_of, text_of = distinct_words(texts)
     language = np.searchsorted(languages, labels)[text_of] if len(text_of) else text_of

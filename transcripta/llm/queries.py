@@ -7,11 +7,13 @@ texts and id lists.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transcripta.llm import byte_bpe, language_id, near_dedup, packing, sharding, substring_dedup, toxicity, vector_search
-from transcripta.llm.common import labelled_sample, read_table, tokenizer_file
+from transcripta.llm.common import fit_on_sample, read_table, tokenizer_file
 
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -64,8 +66,8 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     known = docs.where(F.col("lang").isNotNull() & ~held_out).select("doc_id", F.col("lang").alias("label"))
-    texts, labels = labelled_sample(docs, known, language_id.SAMPLE_TEXTS)
-    model = language_id.train(texts, labels.tolist(), language_id.vocabulary(tokenizer_file("piece_bpe_32k.model")))
+    learn = partial(language_id.train, pieces=language_id.vocabulary(tokenizer_file("piece_bpe_32k.model")))
+    model = fit_on_sample(learn, docs, known, language_id.SAMPLE_TEXTS)
     return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
 
 
@@ -75,6 +77,6 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     known = read_table(spark, root, "labels").where(F.col("toxic").isin(0, 1) & ~held_out).select(
         "doc_id", F.col("toxic").alias("label"))
-    network = toxicity.train(*labelled_sample(docs, known, toxicity.SAMPLE_TEXTS))
+    network = fit_on_sample(toxicity.train, docs, known, toxicity.SAMPLE_TEXTS)
     return toxicity.score(docs.select("doc_id", "text", held_out.alias("held_out")), network).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

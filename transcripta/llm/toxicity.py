@@ -4,9 +4,8 @@ A text is read in overlapping windows of words.  The inputs of a word tell how m
 more often the word itself, its beginnings and its endings occur in toxic texts,
 so unseen forms of a known stem are recognised.  Gated recurrent units read the
 window in both directions, attention pools their states, and a logistic unit
-over the windows of a text gives its score.  The network is trained in numpy on
-the driver from a bounded sample of labelled texts; scoring runs on all
-executors.
+over the windows of a text gives its score.  The network is trained in numpy from
+a bounded sample of labelled texts; scoring runs on all executors.
 """
 
 from __future__ import annotations
