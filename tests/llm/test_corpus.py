@@ -76,6 +76,24 @@ def test_near_duplicates_match_brute_force(docs, chunk):
         (i, len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_look_alikes_without_links_meet_in_small_blocks(spark, monkeypatch):
+    """Made-up pages that share two thirds of their words: candidates of each other, but hardly any are near copies."""
+    draw = random.Random(5)
+    frame = [draw.choice(WORDS) + str(i) for i in range(200)]
+    pages = [" ".join(frame + [f"{i}-{k}" for k in range(45)]) for i in range(150)]
+    pages += [pages[i] + " end" for i in range(0, 150, 10)]
+    compare, limit = near_dedup.link_sets, 8000  # all pages together have about 40,000 word pairs
+
+    def watched(ids, owner, elements, *more):
+        assert len(elements) < 2 * limit
+        return compare(ids, owner, elements, *more)
+
+    monkeypatch.setattr(near_dedup, "link_sets", watched)
+    rows = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    found = near_dedup.near_duplicates(rows, shingle=2, chunk_shingles=limit).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i if i < 150 else 10 * (i - 150) for i in range(165)}
+
+
 def test_rows_without_key_link_with_nothing(spark):
     rows = spark.createDataFrame([(None, "a b c"), (2, "a b c"), (1, "A b c"), (1, "A b c"), (None, None)], "doc_id long, text string")
     found = near_dedup.near_duplicates(rows, shingle=2).collect()

@@ -6,11 +6,12 @@
    candidates, linked to the smallest id of the band's bucket.  Connected
    candidates form a cluster.
 3. The texts of a cluster meet in one task, which compares full sets and joins
-   linked documents with union-find.  A cluster that is too large for one task
-   is cut into chunks; documents that could link chunks visit all of them.
+   linked documents with union-find.
+4. A cluster that is too large for one task is cut into chunks, where a few
+   comparisons join most near copies.  Then each bucket whose documents are not
+   all joined yet is compared in full, in blocks of bounded size.
 
-Only ids and links cross the cluster boundaries, and no step lists all pairs of
-a group.
+Groups are made of confirmed links only, and no step lists all pairs of a group.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from transcripta.session import checkpoint_root
 BANDS, ROWS = 32, 6
 #: Shingles that one task compares at once.
 CHUNK_SHINGLES = 2_000_000
+#: Documents per chunk of a cut cluster that are compared with the whole chunk before the buckets are.
+FIRST_TURNS = 50
 
 
 def signatures(owner: np.ndarray, elements: np.ndarray, sets: int, size: int) -> np.ndarray:
@@ -117,21 +120,23 @@ def components(edges: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
-def link_sets(ids: np.ndarray, owner: np.ndarray, elements: np.ndarray, percent: int) -> np.ndarray:
+def link_sets(ids: np.ndarray, owner: np.ndarray, elements: np.ndarray, percent: int, known: np.ndarray,
+              turns: int | None = None) -> np.ndarray:
     """For each set, the smallest id it reaches over links with a similarity of ``percent`` and more.
 
-    One set at a time is compared with all others.  That goes on until every
-    set outside the largest group has had its turn; links inside a group would
-    change nothing.
+    Sets with equal values in ``known`` are linked already.  One set at a time is
+    compared with all others.  That goes on until every set outside the largest
+    group has had its turn, as links inside a group would change nothing, or
+    until ``turns`` sets had theirs.
     """
     count = len(ids)
     first = np.searchsorted(owner, np.arange(count + 1))
     sizes = np.diff(first)
     _, number = np.unique(elements, return_inverse=True)
     marked = np.zeros(len(elements) + 1, bool)
-    group, compared = np.arange(count), np.zeros(count, bool)
-    while True:
-        waiting = np.flatnonzero(~compared & (group != np.bincount(group).argmax())) if compared.any() else np.arange(count)
+    group, compared = np.unique(known, return_inverse=True)[1], np.zeros(count, bool)
+    while turns is None or compared.sum() < turns:
+        waiting = np.flatnonzero(~compared & (group != np.bincount(group).argmax()))
         if not len(waiting):
             break
         one = waiting[0]
@@ -149,6 +154,31 @@ def link_sets(ids: np.ndarray, owner: np.ndarray, elements: np.ndarray, percent:
     return least[group]
 
 
+def open_meetings(bands: DataFrame, groups: DataFrame, block_shingles: float) -> DataFrame:
+    """Which documents still have to be compared: one row per ``id`` and meeting (``place``, ``turn``, ``block``).
+
+    ``bands`` has the buckets (``band``) and ``n_shingles`` of each ``id``, and
+    ``groups`` the ``group`` it is known to be in.  In every bucket, each document
+    outside the largest group meets all others.  Both sides are dealt into blocks,
+    so a meeting holds about two blocks however large the bucket is.
+    """
+    inside = bands.join(groups, "id")
+    parts = inside.groupBy("band", "group").agg(
+        F.sum("n_shingles").alias("n"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members"))
+    blocks = lambda n: F.ceil(n / block_shingles).cast("int")
+    buckets = (parts.groupBy("band").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.sum("members").alias("members"),
+                                         F.max_by("group", F.struct("n", "group")).alias("largest"))
+               .where("all > most").dropDuplicates(["all", "members"])  # buckets of the same documents need one meeting
+               .select("band", "largest", blocks(F.col("all")).alias("blocks"), blocks(F.col("all") - F.col("most")).alias("turns")))
+    dealt = inside.join(buckets, "band").withColumns({
+        "own_block": F.pmod(F.xxhash64("id"), "blocks").cast("int"), "own_turn": F.pmod(F.xxhash64("id", F.lit(1)), "turns").cast("int")})
+    upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    hosts = dealt.select(F.col("band").alias("place"), upto("turns").alias("turn"), F.col("own_block").alias("block"), "id", "group")
+    guests = dealt.where("group != largest").withColumn("block", upto("blocks")).where("block != own_block").select(
+        F.col("band").alias("place"), F.col("own_turn").alias("turn"), "block", "id", "group")
+    return hosts.union(guests)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",
                     chunk_shingles: int = CHUNK_SHINGLES) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` and more.
@@ -165,43 +195,41 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     signed = materialize(sign(docs, shingle, key, text), "near-dedup")
     alike = signed.where("n_shingles > 0 and id is not null").groupBy("same").agg(
         F.min(F.struct("id", "n_shingles", "bands")).alias("one"))
-    bands = alike.select("one.id", F.explode("one.bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("id").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n")
-    clusters = components(bands.join(buckets, "band").select(F.col("id").alias("a"), F.col("low").alias("b")))
+    bands = alike.select("one.id", "one.n_shingles", F.explode("one.bands").alias("band"))
+    buckets = bands.groupBy("band").agg(F.min("id").alias("low"), F.count("*").alias("n")).where("n > 1")
+    shared = bands.join(buckets, "band")
+    clusters = components(shared.select(F.col("id").alias("a"), F.col("low").alias("b")))
 
+    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("binary").alias("text"))
     sized = clusters.join(alike.select("one.id", "one.n_shingles"), "id")
     chunks = sized.groupBy("root").agg(F.ceil(F.sum("n_shingles") / chunk_shingles).cast("int").alias("chunks"))
-    members = (docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("binary").alias("text"))
-               .join(clusters.join(chunks, "root"), "id")
-               .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")))
-
-    def link(rows: DataFrame) -> DataFrame:
-        """Links (a, b) between each document and the smallest one it reaches within its chunk."""
-        def run(chunk: pa.Table) -> pa.Table:
-            ids = chunk.column("id").to_numpy()
-            owner, found = hash_words(chunk.column("text").to_pylist(), fold_case=True).shingles(shingle)
-            return pa.table({"a": ids, "b": link_sets(ids, owner, found, percent)})
-
-        return rows.select("root", "chunk", "id", "text").groupBy("root", "chunk").applyInArrow(run, "a bigint, b bigint")
-
-    def visiting(some: DataFrame) -> DataFrame:
-        """Copies of cut clusters' documents for all other chunks of their cluster."""
-        everywhere = some.withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        return everywhere.where("visited != chunk").select("root", F.col("visited").alias("chunk"), "id", "text")
-
-    stay = members.select("root", "chunk", "id", "text")
-    cut = members.where("chunks > 1")
-    links = materialize(link(stay.union(visiting(cut.where("id = root")))), "near-dedup")
+    members = clusters.join(chunks, "root").select(
+        F.col("root").alias("place"), F.when(F.col("chunks") > 1, FIRST_TURNS).alias("turns"), "chunks",
+        F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int").alias("block"), "id", F.col("id").alias("group"))
+
+    def link(meetings: DataFrame) -> DataFrame:
+        """Links (a, b) between each document and the smallest one it reaches within its meeting."""
+        def run(rows: pa.Table) -> pa.Table:
+            ids, known = rows.column("id").to_numpy(), rows.column("group").to_numpy()
+            owner, found = hash_words(rows.column("text").to_pylist(), fold_case=True).shingles(shingle)
+            return pa.table({"a": ids, "b": link_sets(ids, owner, found, percent, known, rows.column("turns")[0].as_py())})
+
+        return meetings.join(texts, "id").groupBy("place", "turn", "block").applyInArrow(run, "a bigint, b bigint")
+
+    # The smallest document of a cut cluster's largest bucket visits all chunks, which joins the near copies in them.
+    cut = chunks.where("chunks > 1")
+    columns = ["place", F.lit(0).alias("turn"), "block", "id", "group", "turns"]
+    visitors = (shared.select("low", "n").distinct().join(clusters, F.col("low") == F.col("id")).join(cut, "root")
+                .groupBy("root", "chunks").agg(F.max_by("low", F.struct("n", "low")).alias("id"))
+                .select(F.col("root").alias("place"), F.lit(FIRST_TURNS).alias("turns"), "chunks", "id", F.col("id").alias("group"))
+                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+                .where(F.col("block") != F.pmod(F.xxhash64("id"), F.col("chunks"))))
+    links = materialize(link(members.select(columns).union(visitors.select(columns))), "near-dedup")
     found = components(links)
-    if not chunks.where("chunks > 1").isEmpty():
-        # Every document outside the largest group of a cut cluster visits all chunks, so no link is missed.
-        grouped = (cut.drop("text").join(found.withColumnRenamed("root", "group"), "id", "left")
-                   .select("id", F.col("root").alias("cluster"), F.coalesce("group", "id").alias("group")))
-        largest = (grouped.groupBy("cluster", "group").count().groupBy("cluster")
-                   .agg(F.max_by("group", F.struct("count", "group")).alias("largest")))
-        outside = grouped.join(largest, "cluster").where("group != largest").select("id")
-        found = components(links.union(link(cut.select("root", "chunk", "id", "text").union(
-            visiting(cut.join(outside, "id", "left_semi"))))))
+    if not cut.isEmpty():
+        known = members.where("chunks > 1").select("id").join(found, "id", "left").select("id", F.coalesce("root", "id").alias("group"))
+        meetings = open_meetings(shared.select("id", "n_shingles", "band"), known, chunk_shingles / 2)
+        found = components(links.union(link(meetings.withColumn("turns", F.lit(None).cast("int")))))
     groups = alike.select("same", F.col("one.id").alias("id")).join(found, "id", "left").select(
         "same", F.coalesce("root", "id").alias("component_id"))
     return (signed.select("id", "n_shingles", F.when(F.expr("n_shingles > 0 and id is not null"), F.col("same")).alias("same"))
