@@ -114,6 +114,10 @@ def test_signatures_estimate_similarity():
     assert abs((signed[0] == signed[1]).mean() - 1 / 3) < 0.12
 
 
+def test_bands_miss_hardly_any_link():
+    assert (1 - 0.8 ** near_dedup.ROWS) ** near_dedup.BANDS < 1e-6
+
+
 def test_bpe_matches_the_library(docs, empty):
     from tokenizers import Tokenizer
 

@@ -27,8 +27,8 @@ from transcripta.llm.common import materialize, text_slices
 from transcripta.llm.words import hash_words, mix, rolling
 from transcripta.session import checkpoint_root
 
-#: Bands and rows per band.  Two sets with a similarity of 0.8 share no band once in 16,000 pairs.
-BANDS, ROWS = 32, 6
+#: Bands and rows per band.  Two sets with a similarity of 0.8 share no band once in 1.6 million pairs.
+BANDS, ROWS = 36, 5
 #: Shingles that one task compares at once.
 CHUNK_SHINGLES = 2_000_000
 #: Documents per chunk of a cut cluster that are compared with the whole chunk before the buckets are.
