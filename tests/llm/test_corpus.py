@@ -221,6 +221,20 @@ def test_merkle_trees_locate_edits(spark):
     assert [tuple(r) for r in rows[1:]] == [(1.0, None), (1.0, None), (0.0, 0)]
 
 
+def test_edits_of_texts_without_sentence_marks_leave_most_in_common(spark):
+    """Made-up texts: plain words, a script without spaces, and one long run of letters, each with another last quarter."""
+    draw = random.Random(4)
+    kinds = [[w + " " for w in WORDS], [chr(0x4E00 + i) for i in range(300)] + ["。"], list("acgt")]
+    make = lambda kind, n: "".join(draw.choice(kind) for _ in range(n))
+    pairs = []
+    for kind in kinds:
+        kept = make(kind, 600)
+        pairs += [(kept + make(kind, 200), kept + make(kind, 200)), (make(kinds[0], 800), make(kinds[1], 800))]
+    a, b = (merkle.fingerprint(F.col(c)) for c in "ab")
+    found = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(merkle.likeness(a, b)).collect()]
+    assert min(found[::2]) > 0.45 and max(found[1::2]) == 0
+
+
 def test_network_gradients():
     net = toxicity.Network(1)
     draw = np.random.default_rng(2)
