@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove documents without letters and those that no language explains better than all others together.
+    """Remove documents without letters and those that no labelled language explains, or none better than all others together.
 
     If no document names its language, there is nothing to tell languages by, and all stay.
     """
@@ -32,7 +32,7 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> Da
     model = fit_on_sample(learn, docs, known, language_id.SAMPLE_TEXTS)
     if not model.languages:
         return docs
-    return language_id.identify(docs, model).where("lang_pred != 'und' and score > 0.5").select(docs.columns)
+    return language_id.identify(docs, model, known_only=True).where("lang_pred != 'und' and score > 0.5").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 
 import pytest
@@ -59,6 +60,16 @@ def test_unlabelled_documents_stay(spark, tables):
         assert stage(spark, docs, tables).count() == 3
 
 
+def test_unknown_languages_and_encoded_data_go(spark, tables):
+    """Made-up rows: prose in the labelled language, another language, and random data in base 64."""
+    other = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw."
+    rows = [*[(i, prose(i, 60), "en" if i < 20 else None) for i in range(25)],
+            (30, other, None), (31, base64.b64encode(random.Random(1).randbytes(600)).decode(), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = corpus_pipeline.drop_unknown_language(spark, docs, tables).collect()
+    assert sorted(r.doc_id for r in left) == list(range(25))
+
+
 def test_all_stages_in_a_row_take_odd_rows(spark, tables):
     packed = corpus_pipeline.run(spark, tables)
     assert packed.count() > 0

@@ -23,6 +23,8 @@ from transcripta.llm.words import hash_words, mix
 SAMPLE_TEXTS = 300
 #: Longest piece and longest word in bytes; longer words are cut and their parts scored one by one.
 MAX_PIECE, MAX_WORD = 12, 32
+#: How far below the least likely labelled text another may lie, in logarithms per byte, before no language explains it.
+SLACK = 0.5
 #: The byte that stands for a word's beginning in pieces.
 WORD_START = b"\x01"
 #: Pseudo-counts of the probabilities that all languages share.
@@ -45,6 +47,7 @@ class LanguageModel:
 
     def __init__(self, pieces: list[bytes], languages: list[str]):
         self.languages = languages
+        self.limit = -np.inf  # least log likelihood per byte of a text in a known language
         keys = np.array([self._key(p) for p in pieces], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], order.astype(np.int32)
@@ -108,13 +111,22 @@ class LanguageModel:
             expected = expected + SHARED * (shared / shared.sum())[:, None]
             self.table[:-1] = expected / expected.sum(axis=0)
 
-    def posteriors(self, texts: list[bytes | None]) -> np.ndarray:
-        """Probability of each language for each text; all languages are equally likely beforehand."""
+    def explain(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Log likelihood of each text in each language, and that of the best one per byte."""
         words, sizes, word_of, text_of = distinct_words(texts)
         found = np.log(np.maximum(self.likelihoods(words, sizes), 1e-300))
         total = np.stack([np.bincount(text_of, found[word_of, k], len(texts)) for k in range(len(self.languages))], axis=1)
-        total = np.exp(total - total.max(axis=1, keepdims=True))
-        return total / total.sum(axis=1, keepdims=True)
+        return total, total.max(axis=1) / np.maximum(1, np.bincount(text_of, sizes[word_of], len(texts)))
+
+    def posteriors(self, texts: list[bytes | None]) -> np.ndarray:
+        """Probability of each language for each text; all languages are equally likely beforehand."""
+        return shares(self.explain(texts)[0])
+
+
+def shares(total: np.ndarray) -> np.ndarray:
+    """Probabilities in proportion to the likelihoods with these logarithms, row by row."""
+    total = np.exp(total - total.max(axis=1, keepdims=True))
+    return total / total.sum(axis=1, keepdims=True)
 
 
 def distinct_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -150,14 +162,17 @@ def train(texts: list[bytes | None], labels: np.ndarray, pieces: list[bytes], ro
     counts = np.bincount(word_of * len(languages) + language, minlength=len(words) * len(languages))
     if len(words):
         model.fit(words, sizes, counts.reshape(len(words), -1).astype(float), rounds)
+        model.limit = model.explain(texts)[1].min() - SLACK
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", known_only: bool = False) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score`` for each whole text.
 
     A text that is NULL or has no letter, and any text if the model has no
-    language, gets ``und`` and 0.  Other columns are kept unless they have one
+    language, gets ``und`` and 0.  With ``known_only``, so does a text that is far
+    less likely in its best language than the labelled texts were, such as one in
+    another language or encoded data.  Other columns are kept unless they have one
     of the two names; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # vocabulary times languages
@@ -168,7 +183,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
             names = np.full(part.num_rows, "und", object)
             score = np.zeros(part.num_rows)
             if shared.value.languages and part.num_rows:
-                found = shared.value.posteriors(part.column("text").cast(pa.binary()).to_pylist())
+                total, per_byte = shared.value.explain(part.column("text").cast(pa.binary()).to_pylist())
+                found = shares(total)
+                if known_only:
+                    lettered &= per_byte >= shared.value.limit
                 best = found.argmax(axis=1)
                 names = np.where(lettered, np.array(shared.value.languages, object)[best], "und")
                 score = np.where(lettered, found[np.arange(len(best)), best], 0.0)
