@@ -271,6 +271,11 @@ def test_toxicity_and_language_on_held_out_rows(spark, empty):
     assert toxicity.score(odd, net).where("score between 0 and 1").count() == 4
 
 
+def test_long_words_of_the_vocabulary_are_pieces():
+    pieces = language_id.vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    assert {b"\x01international", "\x01становништво".encode()} <= set(pieces)
+
+
 def test_segmentations_sum_to_the_probability_of_a_word():
     model = language_id.LanguageModel([b"\x01", b"\x01a", b"a", b"b", b"ab"], ["one"])
     rows, sizes, _, _ = language_id.distinct_words([b"ab"])

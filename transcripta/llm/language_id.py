@@ -21,8 +21,8 @@ from transcripta.llm.words import hash_words, mix
 
 #: Labelled texts per language that the model learns from.
 SAMPLE_TEXTS = 300
-#: Longest piece and longest word in bytes; longer words are cut and their parts scored one by one.
-MAX_PIECE, MAX_WORD = 12, 32
+#: Longest piece (no piece made of letters is longer) and longest word in bytes; longer words are cut and their parts scored one by one.
+MAX_PIECE, MAX_WORD = 25, 32
 #: How far below the least likely labelled text another may lie, in logarithms per byte, before no language explains it.
 SLACK = 0.5
 #: The byte that stands for a word's beginning in pieces.
