@@ -276,6 +276,10 @@ def test_long_words_of_the_vocabulary_are_pieces():
     assert {b"\x01international", "\x01становништво".encode()} <= set(pieces)
 
 
+def test_toxicity_learns_from_two_thousand_texts_per_class():
+    assert toxicity.SAMPLE_TEXTS >= 2000
+
+
 def test_segmentations_sum_to_the_probability_of_a_word():
     model = language_id.LanguageModel([b"\x01", b"\x01a", b"a", b"b", b"ab"], ["one"])
     rows, sizes, _, _ = language_id.distinct_words([b"ab"])

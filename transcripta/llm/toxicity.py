@@ -24,7 +24,7 @@ from transcripta.llm.words import Words, _BYTE_BASE, hash_words, rolling
 #: Words in a window, and words from one window's start to the next.
 WINDOW, STEP = 32, 24
 #: Labelled texts per class that the network learns from.
-SAMPLE_TEXTS = 700
+SAMPLE_TEXTS = 2000
 #: Windows per text that training looks at.
 TRAIN_WINDOWS = 10
 #: Windows per training step.
