@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from transcripta.session import scratch_path
 
@@ -73,6 +74,33 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int)
             yield batch.slice(start)
 
 
+def add_columns(df: DataFrame, sources: list[str], fields: str, compute: Callable[..., list[pa.Array]],
+                max_bytes: int | None = None, drop: tuple[str, ...] = ()) -> DataFrame:
+    """Add the columns ``fields`` (such as ``"n int, score double"``) that ``compute`` makes of the ``sources`` columns.
+
+    It gets Arrow arrays, with at most about ``max_bytes`` in the first one at a
+    time.  Other columns pass through as they are, whatever their names, but for
+    those in ``drop`` and any that has the name of a new one.
+    """
+    new = StructType.fromDDL(fields)
+    kept = [c for c in df.columns if c not in new.names and c not in drop]
+    sent = kept + [c for c in dict.fromkeys(sources) if c not in kept]
+    numbered = df.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(sent)])
+    places = [sent.index(c) for c in sources]
+    result = StructType([*numbered.schema[:len(kept)], *StructType.fromDDL(fields)])
+    for i, field in enumerate(result[len(kept):]):
+        field.name = f"new{i}"
+    names = [field.name for field in result]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, f"c{places[0]}", max_bytes) if max_bytes else batches:
+            found = compute(*[part.column(i) for i in places])
+            yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], *found], names=names)
+
+    return numbered.mapInArrow(run, StructType(list(result))).select(
+        *[F.col(n).alias(c) for n, c in zip(names, [*kept, *new.names])])
+
+
 def fit_on_sample(train: Callable[[list[bytes | None], np.ndarray], Model], docs: DataFrame, labels: DataFrame, per_class: int,
                   key: str = "doc_id", text: str = "text") -> Model:
     """What ``train`` makes of the whole texts and labels of at most ``per_class`` documents per class.
@@ -95,3 +123,24 @@ def fit_on_sample(train: Callable[[list[bytes | None], np.ndarray], Model], docs
 
     found = sample.repartition(1).mapInArrow(run, "model binary").collect()
     return pickle.loads(found[0].model) if found else train([], np.zeros(0))
+
+
+def matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """Arrays of numbers as rows of ``width`` values; what an array lacks is 0."""
+    sizes = np.asarray(vectors.value_lengths().fill_null(0)).astype(np.int64)
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    rows = np.zeros((len(sizes), width), values.dtype)
+    rows[np.arange(width) < sizes[:, None]] = values
+    return rows
+
+
+def with_group_values(rows: DataFrame, groups: DataFrame, group: str, spread_by: str, parts: int = 64) -> DataFrame:
+    """Join the one row that ``groups`` has per value of ``group`` to all rows of that value; NULL is a value too.
+
+    The rows of each group are dealt over ``parts`` by their ``spread_by``, so a group
+    that holds a large share of all rows does not meet in one task.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    copies = groups.withColumnRenamed(group, "_group").withColumn("_at", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    same = F.col("_group").eqNullSafe(dealt[group]) & (F.col("_at") == F.col("_part"))
+    return dealt.join(copies, same, "left").drop("_part", "_group", "_at")

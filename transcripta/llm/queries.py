@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transcripta.llm import byte_bpe, language_id, near_dedup, packing, sharding, substring_dedup, toxicity, vector_search
-from transcripta.llm.common import fit_on_sample, read_table, tokenizer_file
+from transcripta.llm import (byte_bpe, host_quality, language_id, near_dedup, packing, sharding, substring_dedup, toxicity,
+                             vector_codes, vector_search, whitening)
+from transcripta.llm.common import fit_on_sample, materialize, read_table, tokenizer_file, with_group_values
 
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +81,34 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     network = fit_on_sample(toxicity.train, docs, known, toxicity.SAMPLE_TEXTS)
     return toxicity.score(docs.select("doc_id", "text", held_out.alias("held_out")), network).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Whiten all embeddings, in steps of 1/64, along their 16 strongest components."""
+    steps = F.transform(vector_search.quantized("embedding", 64), lambda x: x + 1_000_000)
+    rows = read_table(spark, root, "embeddings").select("vec_id", steps.alias("x")).where("x is not null")
+    model = whitening.fit(rows, "x", components=16)
+    whitened = whitening.whiten(rows.withColumn("deviation", whitening.deviation("x", model)), model, "x")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(F.lit(model.explained), "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def documents_by_host_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measure all documents and reject those that are short or repetitive or come from a source that mostly fails."""
+    judged = host_quality.judge(read_table(spark, root, "documents").select("doc_id", "source", "text"))
+    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & F.col("host_kept")).alias("kept"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Compress all embeddings, in steps of 1/4096, to 8 code numbers each."""
+    rows = read_table(spark, root, "embeddings").select("vec_id", "label", vector_search.quantized("embedding", 4096).alias("vector"))
+    coded, books = vector_codes.compress(rows, parts=8, entries=16, rounds=6)
+    coded = materialize(coded, "vector-codes")
+    per_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, books.numbers())) if books else ""
+    code = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    return with_group_values(coded, per_label, "label", spread_by="vec_id").select(
+        "vec_id", code.alias("code"), "error", "label_error", F.sha2(F.lit(numbers), 256).alias("codebooks_sha256"))
