@@ -124,31 +124,48 @@ def link_sets(ids: np.ndarray, owner: np.ndarray, elements: np.ndarray, percent:
               turns: int | None = None) -> np.ndarray:
     """For each set, the smallest id it reaches over links with a similarity of ``percent`` and more.
 
-    Sets with equal values in ``known`` are linked already.  One set at a time is
-    compared with all others.  That goes on until every set outside the largest
-    group has had its turn, as links inside a group would change nothing, or
+    Sets with equal values in ``known`` are linked already.  One set at a time looks
+    up the sets that share elements with it.  That goes on until every set outside the
+    largest group has had its turn, as links inside a group would change nothing, or
     until ``turns`` sets had theirs.
     """
     count = len(ids)
     first = np.searchsorted(owner, np.arange(count + 1))
     sizes = np.diff(first)
     _, number = np.unique(elements, return_inverse=True)
-    marked = np.zeros(len(elements) + 1, bool)
-    group, compared = np.unique(known, return_inverse=True)[1], np.zeros(count, bool)
-    while turns is None or compared.sum() < turns:
-        waiting = np.flatnonzero(~compared & (group != np.bincount(group).argmax()))
-        if not len(waiting):
-            break
-        one = waiting[0]
-        own = number[first[one]:first[one + 1]]
-        marked[own] = True
-        common = np.diff(np.r_[0, np.cumsum(marked[number])][first])
-        marked[own] = False
-        compared[one] = True
-        linked = np.flatnonzero(100 * common >= percent * (sizes + sizes[one] - common))
-        joined = np.zeros(count, bool)
-        joined[group[linked]] = True
-        group[joined[group]] = group[one]
+    holders = owner[np.argsort(number, kind="stable")]  # the sets that have element 0, then those that have 1, ...
+    begin = np.r_[0, np.cumsum(np.bincount(number))]
+    _, seen, same = np.unique(known, return_index=True, return_inverse=True)
+    parent, members = seen[same].tolist(), np.bincount(seen[same], minlength=count).tolist()
+
+    def root(one: int) -> int:
+        while parent[one] != one:
+            parent[one] = parent[parent[one]]
+            one = parent[one]
+        return one
+
+    largest, waiting, compared = max(range(count), key=members.__getitem__), list(range(count)), 0
+    while waiting:
+        skipped = []
+        for one in waiting:
+            if root(one) == largest:
+                skipped.append(one)
+                continue
+            if compared == turns:
+                break
+            compared += 1
+            own = number[first[one]:first[one + 1]]
+            uses = begin[own + 1] - begin[own]
+            places = np.arange(uses.sum()) + np.repeat(begin[own] - np.cumsum(uses) + uses, uses)
+            others, common = np.unique(holders[places], return_counts=True)
+            for other in others[100 * common >= percent * (sizes[others] + sizes[one] - common)].tolist():
+                a, b = root(one), root(other)
+                if a != b:
+                    parent[a] = b
+                    members[b] += members[a]
+                    largest = b if members[b] > members[largest] or a == largest else largest
+        waiting = [] if compared == turns else [one for one in skipped if root(one) != largest]
+    group = np.array([root(one) for one in range(count)])
     least = np.full(count, np.iinfo(np.int64).max)
     np.minimum.at(least, group, ids)
     return least[group]
