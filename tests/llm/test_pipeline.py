@@ -74,3 +74,15 @@ def test_all_stages_in_a_row_take_odd_rows(spark, tables):
     packed = corpus_pipeline.run(spark, tables)
     assert packed.count() > 0
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_filtering_stages_leave_other_columns_alone(spark, tables):
+    """The operators have results of these names; the values here are made up."""
+    names = ["toxicity", "score", "lang_pred", "kept", "removed", "n_words", "n_removed", "row", "home", "label", "doc.id", "c0"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select(
+        "doc_id", "text", "lang", "n_chars", *[F.concat(F.lit(f"{n} of "), F.col("doc_id")).alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, tables)
+        assert left.columns == docs.columns
+        rows = left.where("doc_id is not null").collect()
+        assert rows and all(r[n] == f"{n} of {r.doc_id}" for r in rows for n in names)

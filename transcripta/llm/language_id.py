@@ -16,17 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transcripta.llm.common import text_slices
+from transcripta.llm.common import add_columns
 from transcripta.llm.words import hash_words, mix
 
 #: Labelled texts per language that the model learns from.
 SAMPLE_TEXTS = 300
 #: Longest piece (no piece made of letters is longer) and longest word in bytes; longer words are cut and their parts scored one by one.
 MAX_PIECE, MAX_WORD = 25, 32
-#: How far below the least likely labelled text another may lie, in logarithms per byte, before no language explains it.
+#: A text is explained by no language if it lies further below the labelled texts than this, in logarithms per byte.
 SLACK = 0.5
+#: Share of the labelled texts that may be unlikely themselves, such as encoded data with a wrong label.
+UNLIKELY = 0.01
 #: The byte that stands for a word's beginning in pieces.
 WORD_START = b"\x01"
+#: Distinct words that training looks at together.
+WORD_BLOCK = 16_384
 #: Pseudo-counts of the probabilities that all languages share.
 SHARED = 200.0
 
@@ -53,8 +57,7 @@ class LanguageModel:
         self.keys, self.ids = keys[order], order.astype(np.int32)
         self.maybe = np.zeros(1 << 20, bool)  # most byte runs are no piece, and this tells quickly
         self.maybe[(mix(keys) >> np.uint64(44)).astype(np.int64)] = True
-        # The last row is for runs that are no piece.
-        self.table = np.r_[np.full((len(pieces), len(languages)), 1 / len(pieces)), np.zeros((1, len(languages)))]
+        self.table = np.full((len(pieces), len(languages)), 1 / len(pieces))
 
     @staticmethod
     def _key(piece: bytes) -> int:
@@ -64,8 +67,8 @@ class LanguageModel:
             key = (key * 0x100000001B3 + b + 1) & (1 << 64) - 1
         return key
 
-    def lattice(self, words: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Start, end and piece of each run in ``words`` (longest first), by rising end; only words that reach the end."""
+    def lattice(self, words: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For each start and end, by rising end: the rows of ``words`` (longest first) with a piece there, and its number."""
         reach = [int(np.searchsorted(-sizes, -n, side="right")) for n in range(words.shape[1] + 1)]
         keys: list[np.ndarray] = []
         for end in range(1, words.shape[1] + 1):
@@ -73,43 +76,48 @@ class LanguageModel:
             keys = [k[:n] * np.uint64(0x100000001B3) + words[:n, end - 1] + np.uint64(1)
                     for k in [*keys[-MAX_PIECE + 1:], np.zeros(n, np.uint64)]]
             for back, key in enumerate(reversed(keys), 1):
-                found = np.full(n, len(self.ids), np.int32)
                 likely = np.flatnonzero(self.maybe[(mix(key) >> np.uint64(44)).astype(np.int64)])
+                if not len(likely):
+                    continue
                 at = np.minimum(np.searchsorted(self.keys, key[likely]), len(self.keys) - 1)
-                hit = self.keys[at] == key[likely]
-                found[likely[hit]] = self.ids[at[hit]]
-                yield end - back, end, found
+                hit = np.flatnonzero(self.keys[at] == key[likely])
+                if len(hit):
+                    yield end - back, end, likely[hit], self.ids[at[hit]]
 
     def likelihoods(self, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Probability of each word in each language, summed over all segmentations."""
         alpha = np.zeros((words.shape[1] + 1, len(words), len(self.languages)))
         alpha[0] = 1
-        for start, end, piece in self.lattice(words, sizes):
-            alpha[end, :len(piece)] += alpha[start, :len(piece)] * self.table[piece]
+        for start, end, row, piece in self.lattice(words, sizes):
+            alpha[end][row] += alpha[start].take(row, axis=0) * self.table.take(piece, axis=0)
         return alpha[sizes, np.arange(len(words))]
 
+    def expected(self, edges: list[tuple[int, int, np.ndarray, np.ndarray]], sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each piece is used in each language; ``counts`` has the uses of the words that the ``edges`` belong to."""
+        alpha = np.zeros((1 + sizes.max(), len(sizes), len(self.languages)))
+        beta = np.zeros_like(alpha)
+        alpha[0], beta[sizes, np.arange(len(sizes))] = 1, 1
+        for start, end, row, piece in edges:
+            alpha[end][row] += alpha[start].take(row, axis=0) * self.table.take(piece, axis=0)
+        for start, end, row, piece in reversed(edges):
+            beta[start][row] += beta[end].take(row, axis=0) * self.table.take(piece, axis=0)
+        weight = counts / np.maximum(beta[0], 1e-300)
+        found = np.zeros_like(self.table)
+        for start, end, row, piece in edges:
+            use = alpha[start][row] * self.table[piece] * beta[end][row] * weight[row]
+            for k in range(len(self.languages)):
+                found[:, k] += np.bincount(piece, use[:, k], len(found))
+        return found
+
     def fit(self, words: np.ndarray, sizes: np.ndarray, counts: np.ndarray, rounds: int = 4) -> None:
-        """Expectation maximisation; ``counts`` has the uses of each word in each language."""
-        edges, rows = list(self.lattice(words, sizes)), np.arange(len(words))
+        """Expectation maximisation over blocks of words."""
+        cuts = [slice(i, i + WORD_BLOCK) for i in range(0, len(words), WORD_BLOCK)]
+        blocks = [(list(self.lattice(words[b, :sizes[b].max()], sizes[b])), sizes[b], counts[b]) for b in cuts]
         for _ in range(rounds):
-            alpha = np.zeros((words.shape[1] + 1, len(words), len(self.languages)))
-            beta = np.zeros_like(alpha)
-            alpha[0], beta[sizes, rows] = 1, 1
-            for start, end, piece in edges:
-                alpha[end, :len(piece)] += alpha[start, :len(piece)] * self.table[piece]
-            for start, end, piece in reversed(edges):
-                beta[start, :len(piece)] += beta[end, :len(piece)] * self.table[piece]
-            weight = counts / np.maximum(beta[0], 1e-300)
-            expected = np.zeros_like(self.table)
-            for start, end, piece in edges:
-                n = len(piece)
-                use = alpha[start, :n] * self.table[piece] * beta[end, :n] * weight[:n]
-                for k in range(len(self.languages)):
-                    expected[:, k] += np.bincount(piece, use[:, k], len(expected))
-            expected = expected[:-1]
+            expected = sum(self.expected(*block) for block in blocks)
             shared = (expected / np.maximum(1, expected.sum(axis=0))).sum(axis=1) + 1e-4
             expected = expected + SHARED * (shared / shared.sum())[:, None]
-            self.table[:-1] = expected / expected.sum(axis=0)
+            self.table = expected / expected.sum(axis=0)
 
     def explain(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """Log likelihood of each text in each language, and that of the best one per byte."""
@@ -162,7 +170,7 @@ def train(texts: list[bytes | None], labels: np.ndarray, pieces: list[bytes], ro
     counts = np.bincount(word_of * len(languages) + language, minlength=len(words) * len(languages))
     if len(words):
         model.fit(words, sizes, counts.reshape(len(words), -1).astype(float), rounds)
-        model.limit = model.explain(texts)[1].min() - SLACK
+        model.limit = np.quantile(model.explain(texts)[1], UNLIKELY) - SLACK
     return model
 
 
@@ -177,23 +185,18 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", known_on
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # vocabulary times languages
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", 4 << 20):
-            lettered = np.array(part.column("lettered").to_pylist(), bool)
-            names = np.full(part.num_rows, "und", object)
-            score = np.zeros(part.num_rows)
-            if shared.value.languages and part.num_rows:
-                total, per_byte = shared.value.explain(part.column("text").cast(pa.binary()).to_pylist())
-                found = shares(total)
-                if known_only:
-                    lettered &= per_byte >= shared.value.limit
-                best = found.argmax(axis=1)
-                names = np.where(lettered, np.array(shared.value.languages, object)[best], "und")
-                score = np.where(lettered, found[np.arange(len(best)), best], 0.0)
-            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(names, pa.string()), pa.array(score)],
-                                             names=["row", "lang_pred", "score"])
-
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]).alias("row"),
-                         F.col(text).alias("text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
-    row_type = packed.schema["row"].dataType.simpleString()
-    return packed.mapInArrow(run, f"row {row_type}, lang_pred string, score double").select("row.*", "lang_pred", "score")
+    def run(texts: pa.Array, has_letter: pa.Array) -> list[pa.Array]:
+        lettered, score = np.array(has_letter.to_pylist(), bool), np.zeros(len(texts))
+        names = np.full(len(texts), "und", object)
+        if shared.value.languages and len(texts):
+            total, per_byte = shared.value.explain(texts.cast(pa.binary()).to_pylist())
+            found = shares(total)
+            if known_only:
+                lettered &= per_byte >= shared.value.limit
+            best = found.argmax(axis=1)
+            names = np.where(lettered, np.array(shared.value.languages, object)[best], "und")
+            score = np.where(lettered, found[np.arange(len(best)), best], 0.0)
+        return [pa.array(names, pa.string()), pa.array(score)]
+
+    marked = docs.withColumn("_has_letter", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    return add_columns(marked, [text, "_has_letter"], "lang_pred string, score double", run, max_bytes=4 << 20, drop=("_has_letter",))

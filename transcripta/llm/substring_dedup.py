@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from transcripta.llm.common import parts_for
 from transcripta.llm.words import hash_words
@@ -43,7 +44,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text:
     dealt = (docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(text).cast("binary").alias("text"),
                          F.pmod(F.xxhash64(key, F.substring(text, 1, 64)), F.lit(homes)).cast("int").alias("home"))
              .repartition(homes, "home"))
-    row_type = dealt.schema["row"].dataType.simpleString()
+    result = StructType([dealt.schema["row"], *StructType.fromDDL(
+        "n_words bigint, n_removed bigint, kept binary, removed array<struct<start: bigint, end: bigint>>")])
 
     def send(home: pa.Table) -> pa.Table:
         found = [hash_words(texts).windows(window)[1] for texts in _slices(home.column("text").to_pylist())]
@@ -81,8 +83,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text:
     marks = (dealt.groupBy("home").applyInArrow(send, "bucket int, home int, hashes binary")
              .groupBy("bucket").applyInArrow(compare, "home int, hashes binary"))
     return (dealt.groupBy("home").cogroup(marks.groupBy("home"))
-            .applyInArrow(remove, f"row {row_type}, n_words bigint, n_removed bigint, kept binary, "
-                                  "removed array<struct<start: bigint, end: bigint>>")
+            .applyInArrow(remove, result)
             .select("row.*", "n_words", "n_removed", F.col("kept").cast("string").alias("kept"), "removed"))
 
 

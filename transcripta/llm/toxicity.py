@@ -10,23 +10,19 @@ a bounded sample of labelled texts; scoring runs on all executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from transcripta.llm.common import text_slices
+from transcripta.llm.common import add_columns
 from transcripta.llm.words import Words, _BYTE_BASE, hash_words, rolling
 
 #: Words in a window, and words from one window's start to the next.
 WINDOW, STEP = 32, 24
 #: Labelled texts per class that the network learns from.
 SAMPLE_TEXTS = 2000
-#: Windows per text that training looks at.
-TRAIN_WINDOWS = 10
 #: Windows per training step.
 BATCH = 512
 #: Rows of the evidence tables, and recurrent units per direction.
@@ -61,11 +57,11 @@ def windows(texts: list[bytes | None]) -> Windows:
     part_rows = np.stack(parts, axis=1) % np.uint64(PART_ROWS)
     counts = np.diff(words.first)
     per_text = 1 + np.maximum(0, -(-(counts - WINDOW) // STEP))
-    text_of = np.repeat(np.arange(len(texts)), per_text)
+    text_of = np.repeat(np.arange(len(texts), dtype=np.int32), per_text)
     nth = np.arange(len(text_of)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    places = (words.first[text_of] + nth * STEP)[:, None] + np.arange(WINDOW)
-    inside = places < words.first[text_of + 1][:, None]
-    index = np.where(inside, np.r_[number + 1, 0][np.where(inside, places, -1)], 0)
+    places = (words.first[text_of] + nth * STEP).astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
+    places[places >= words.first[text_of + 1][:, None]] = len(number)
+    index = np.r_[number + 1, 0].astype(np.int32)[places]
     return Windows(np.r_[0, words.hashes[at] % np.uint64(WORD_ROWS)].astype(np.int64),
                    np.r_[np.zeros((1, len(parts)), np.int64), part_rows.astype(np.int64)], index, text_of)
 
@@ -112,8 +108,7 @@ class Network:
 
     def gradients(self, x: np.ndarray, index: np.ndarray, error) -> dict[str, np.ndarray]:
         """Gradients of the loss; ``error(logit)`` gives its derivative by the logits."""
-        used, number = np.unique(np.r_[0, index.ravel()], return_inverse=True)  # padding stays number 0
-        x, index = x[used], number[1:].reshape(index.shape)
+        x, index = used_inputs(x, index)
         logit, (states, weight, pooled, trace) = self.forward(x, index, keep=True)
         e = error(logit).astype(np.float32)
         g = {"w": pooled.T @ e, "c": e.sum(keepdims=True)}
@@ -141,7 +136,7 @@ class Network:
 
     def text_features(self, x: np.ndarray, index: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
         """Per text: 1, and log odds of the mean and of the highest window score."""
-        scores = np.concatenate([_sigmoid(self.forward(x, index[i:i + 4096])) for i in range(0, len(index), 4096)])
+        scores = np.concatenate([_sigmoid(self.forward(*used_inputs(x, index[i:i + 4096]))) for i in range(0, len(index), 4096)])
         mean = np.bincount(text_of, scores, texts) / np.bincount(text_of, minlength=texts)
         top = np.zeros(texts)
         np.maximum.at(top, text_of, scores)
@@ -155,6 +150,12 @@ class Network:
         return _sigmoid(self.text_features(self.inputs(w), w.index, w.text_of, len(texts)) @ self.over_windows)
 
 
+def used_inputs(x: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs that the windows in ``index`` use, and the windows over them; padding stays number 0."""
+    used, number = np.unique(np.r_[0, index.ravel()], return_inverse=True)
+    return x[used], number[1:].reshape(index.shape)
+
+
 def evidence(toxic: np.ndarray, clean: np.ndarray, ratio: float) -> np.ndarray:
     """How much more often something occurs in toxic texts, as a smoothed log ratio."""
     return np.log((toxic + 2) / (clean * ratio + 2)).astype(np.float32)
@@ -173,18 +174,20 @@ def train(texts: list[bytes | None], toxic: np.ndarray, steps: int = 250, seed:
         net.over_windows = np.array([-3.0, 0.0, 0.0])
         return net
     w = windows(texts)
-    label = toxic[w.text_of].astype(np.float32)
 
     # Each distinct (text, word) has inputs of its own; number 0 is padding.
-    inside = w.index > 0
-    words = len(w.word_rows)
-    pairs, number, uses = np.unique((w.text_of[:, None] * words + w.index)[inside], return_inverse=True, return_counts=True)
-    index = np.zeros_like(w.index)
-    index[inside] = number + 1
-    text, word = pairs // words, pairs % words
+    bounds = np.searchsorted(w.text_of, np.arange(len(texts) + 1))
+    index, parts, total = np.zeros_like(w.index), [], 0
+    for first, last in zip(bounds, bounds[1:]):
+        found, number, counts = np.unique(np.r_[0, w.index[first:last].ravel()], return_inverse=True, return_counts=True)
+        index[first:last] = np.where(number[1:] > 0, number[1:] + total, 0).reshape(last - first, WINDOW)
+        parts.append((found[1:], counts[1:]))
+        total += len(found) - 1
+    word, uses = (np.concatenate(x) for x in zip(*parts))
+    text = np.repeat(np.arange(len(texts)), [len(x) for x, _ in parts])
     by_class = [uses * (toxic[text] == value) for value in (1, 0)]
     ratio = max(1, by_class[0].sum()) / max(1, by_class[1].sum())
-    x = np.zeros((1 + len(pairs), WIDTH), np.float32)
+    x = np.zeros((1 + total, WIDTH), np.float32)
     totals = np.zeros((2, WORD_ROWS)), np.zeros((2, PART_ROWS))
     for column, rows in enumerate([w.word_rows, *w.part_rows.T]):
         table, row = net.words if column == 0 else net.parts, rows[word]
@@ -197,16 +200,15 @@ def train(texts: list[bytes | None], toxic: np.ndarray, steps: int = 250, seed:
         x[1:, column] = evidence(*others, ratio)
     net.words, net.parts = (evidence(*counts, ratio) for counts in totals)
 
-    order = np.lexsort((rng.random(len(w.text_of)), w.text_of))
-    chosen = order[np.arange(len(order)) - np.searchsorted(w.text_of, w.text_of) < TRAIN_WINDOWS]
-    share = float(np.clip(label[chosen].mean() if len(chosen) else 0.5, 0.01, 0.99))
-    weigh = np.where(label == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
+    share = float(np.clip(toxic.mean(), 0.01, 0.99))
+    weigh = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
     first = {k: np.zeros_like(v) for k, v in net.p.items()}
     second = {k: np.zeros_like(v) for k, v in net.p.items()}
-    for step in range(1, steps + 1) if len(chosen) else ():
-        batch = rng.choice(chosen, BATCH)
-        error = lambda logit: weigh[batch] * (_sigmoid(logit) - label[batch]) / len(batch)
-        grads = net.gradients(x, index[batch], error)
+    for step in range(1, steps + 1):
+        batch = rng.integers(len(texts), size=BATCH)  # any text, and any window of it
+        windows_of = bounds[batch] + (rng.random(BATCH) * (bounds[batch + 1] - bounds[batch])).astype(np.int64)
+        error = lambda logit: weigh[batch] * (_sigmoid(logit) - toxic[batch]) / BATCH
+        grads = net.gradients(x, index[windows_of], error)
         rate = 0.02 * (1 - step / (steps + 1))
         for name, g in grads.items():  # Adam
             first[name] += 0.1 * (g - first[name])
@@ -230,11 +232,7 @@ def score(docs: DataFrame, network: Network, text: str = "text", column: str = "
     """
     model = docs.sparkSession.sparkContext.broadcast(network)  # the size of the tables above
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", 2 << 20):
-            found = model.value.score(part.column("text").cast(pa.binary()).to_pylist())
-            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(found, pa.float64())], names=["row", "score"])
+    def run(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(model.value.score(texts.cast(pa.binary()).to_pylist()), pa.float64())]
 
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != column]).alias("row"), F.col(text).alias("text"))
-    row_type = packed.schema["row"].dataType.simpleString()
-    return packed.mapInArrow(run, f"row {row_type}, score double").select("row.*", F.col("score").alias(column))
+    return add_columns(docs, [text], f"`{column}` double", run, max_bytes=2 << 20)

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
-#: Values whose runs are hashed together.
-BLOCK = 1 << 20
+#: Values whose runs are hashed together; the powers for them stay in memory.
+BLOCK = 1 << 16
 
 
 @functools.lru_cache(maxsize=8)
