@@ -8,18 +8,29 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transcripta.llm import language_id, near_dedup, packing, substring_dedup, toxicity
 from transcripta.llm.common import fit_on_sample, materialize, read_table, tokenizer_file
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Pack all columns but the text into one, so that none is taken for a result of the operators."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_columns"))
+
+
+def restore(packed: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The original ``columns``, of which ``changed`` have new values."""
+    old = {c: F.col("text") if c == "text" else F.col("_columns").getField(c) for c in columns}
+    return packed.select(*[changed.get(c, old[c]).alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove documents that are more likely toxic than not."""
+    """Remove documents that are more likely toxic than not; NULL and empty texts are judged as texts without words."""
     known = read_table(spark, root, "labels").where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
     network = fit_on_sample(toxicity.train, docs, known, toxicity.SAMPLE_TEXTS)
-    return toxicity.score(docs, network, column="toxicity").where("toxicity < 0.5").select(docs.columns)
+    return restore(toxicity.score(set_aside(docs), network).where("score < 0.5"), docs.columns)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,7 +43,8 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> Da
     model = fit_on_sample(learn, docs, known, language_id.SAMPLE_TEXTS)
     if not model.languages:
         return docs
-    return language_id.identify(docs, model, known_only=True).where("lang_pred != 'und' and score > 0.5").select(docs.columns)
+    found = language_id.identify(set_aside(docs), model, known_only=True)
+    return restore(found.where("lang_pred != 'und' and score > 0.5"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,21 +54,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """
     groups = materialize(near_dedup.near_duplicates(docs, shingle=5, percent=80).where("doc_id is not null")
                          .groupBy("doc_id").agg(F.some("kept").alias("kept"), F.count("*").alias("rows")), "groups")
-    stay = docs.join(groups.where("rows > 1 or not kept"), "doc_id", "left_anti").select(docs.columns)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    stay = docs.join(groups.where("rows > 1 or not kept"), "doc_id", "left_anti").select(columns)
     repeated = groups.where("rows > 1 and kept")
     if repeated.isEmpty():
         return stay
-    return stay.union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct())
+    return stay.union(docs.join(repeated, "doc_id", "left_semi").select(columns).distinct())
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of 35 words and more that occur more than once."""
-    cut = substring_dedup.remove_repeats(docs, window=35, keep_layout=True)
-    return cut.withColumns({"text": F.col("kept"), "n_chars": F.char_length("kept").cast("bigint")}).select(docs.columns)
+    """Cut passages of 35 words and more that occur more than once; NULL texts stay NULL."""
+    cut = substring_dedup.remove_repeats(set_aside(docs), window=35, keep_layout=True)
+    return restore(cut, docs.columns, text=F.col("kept"), n_chars=F.char_length("kept").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode the documents and pack them into sequences of 2048 tokens."""
+    """Encode the documents and pack them into sequences of 2048 tokens; NULL counts as empty."""
     return packing.pack(packing.encode_pieces(docs, tokenizer_file("word_bpe_49k.json")))
 
 
