@@ -11,12 +11,12 @@ All operators take and return DataFrames; ``now`` is always passed in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transcripta.functions.numeric import clamp_max, truncate_to_int
 from transcripta.functions.text import normalize_term, valid_term
-from transcripta.operators.ordering import dense_number
+from transcripta.operators.ordering import as_of_join, dense_number
 
 GRADE_CAP = 100
 PASS_MARK = 61
@@ -107,16 +107,17 @@ def score_sums(activities: DataFrame) -> DataFrame:
 
 
 def close_grades(enrollments: DataFrame, activities: DataFrame,
-                 grades: DataFrame | None = None, cap: int = GRADE_CAP) -> DataFrame:
+                 grades: DataFrame | None = None, cap: int = GRADE_CAP, carry: tuple[str, ...] = ()) -> DataFrame:
     """Grade totals: sum of individually truncated scores, capped at ``cap``.
 
     30.50 + 30.50 gives 60.  A grade with no scored activity keeps its stored
     total (0 when ``grades`` is not given) and ``raw_sum`` NULL.  Activities
     whose grade matches no enrollment are dropped by the join.  Returns
-    grade_id, enrollment_id, student_id, course_id, raw_sum, total.
+    grade_id, enrollment_id, student_id, course_id, raw_sum, total, and the
+    columns of ``enrollments`` named in ``carry``.
     """
     base = enrollments.select(F.col("enrollment_id").alias("grade_id"), "enrollment_id",
-                              "student_id", "course_id")
+                              "student_id", "course_id", *carry)
     if grades is not None:
         base = base.join(grades.select("grade_id", F.col("total").alias("_old")), "grade_id", "left")
     else:
@@ -277,3 +278,20 @@ def seed_prerequisites(prerequisites: DataFrame, courses: DataFrame) -> DataFram
     return dense_number(missing, ["course_id"], "prerequisite_id", start).select(
         "prerequisite_id", F.lit(None).cast("bigint").alias("required_course_id"), "course_id",
         F.lit(0).cast("smallint").alias("required_credits"))
+
+
+def enrollment_facts(enrollments: DataFrame, activities: DataFrame, student_changes: DataFrame) -> DataFrame:
+    """Each enrollment with its attempt number, its grade and the student as recorded when the request came in.
+
+    ``attempt`` counts the student's terms in the course so far.  ``version_seq``,
+    ``degree_id`` and ``active`` come from the student's latest change up to
+    ``submitted_at``; they are NULL if there was none yet or it was a deletion.
+    """
+    graded = close_grades(enrollments, activities, carry=("term", "submitted_at"))
+    terms_so_far = Window.partitionBy("student_id", "course_id").orderBy("term")  # at most one row per term
+    attempts = graded.withColumn("attempt", F.row_number().over(terms_so_far))
+    known = as_of_join(attempts, student_changes, ["student_id"], ["submitted_at"], ["change_time", "seq"],
+                       {"_op": "op", "version_seq": "seq", "degree_id": "degree_id", "active": "active"})
+    there = F.lower("_op") == "upsert"
+    return known.select("enrollment_id", "student_id", "course_id", "term", "attempt", "total",
+                        *[F.when(there, F.col(c)).alias(c) for c in ("version_seq", "degree_id", "active")])

@@ -1,8 +1,8 @@
-"""Order-dependent operators that stay distributed.
+"""Order-dependent operators that stay distributed: numbering, next rows, and as-of joins.
 
 A global ``row_number()`` funnels every row through one task, and a window
 partitioned by an entity key sends all rows of a hot key (a service account, a
-popular course) to one task.  Both operators here instead range-partition on
+popular course) to one task.  The operators here instead range-partition on
 the total order, so a hot key is spread over several partitions:
 
 1. ``repartitionByRange`` + ``sortWithinPartitions`` give each partition a
@@ -32,7 +32,7 @@ _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
-def _positioned(df: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
+def _positioned(df: DataFrame, order: list[str | Column]) -> tuple[DataFrame, DataFrame]:
     """Rows tagged with (_pid, _pos) in global order, and the partition table."""
     checkpoint_root(df.sparkSession)
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -94,3 +94,43 @@ def next_in_sequence(df: DataFrame, keys: list[str], order: list[str],
         joined = joined.withColumn(f"{prefix}{c}", F.when(same, F.col(f"_nc_{c}")))
     return joined.drop("_pid", "_pos", "_npid", "_npos",
                        *[f"_nk_{k}" for k in keys], *[f"_nc_{c}" for c in carry])
+
+
+def as_of_join(rows: DataFrame, changes: DataFrame, keys: list[str], at: list[str], order: list[str],
+               carry: dict[str, str]) -> DataFrame:
+    """Add to each row what the latest change of its ``keys`` up to its own instant says.
+
+    The instant of a row is ``at``, that of a change ``order``.  With fewer columns in
+    ``at``, changes that are equal in those count as earlier.  ``carry`` maps new columns to
+    columns of ``changes``; they are NULL where no change came before the row, and
+    for rows without an instant.  NULL keys match NULL keys.
+
+    Rows and changes are laid out in one global order, so the change sought is the
+    last one before the row.  It comes from the row's own slice of the order, or
+    else from the end of an earlier one.  A key that holds a large share of all rows
+    spans many slices and is never gathered in one task.
+    """
+    types = {f.name: f.dataType for f in changes.schema}
+    instant = [f"_at{i}" for i in range(len(order))]
+    change = F.struct(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                      *[F.col(c).alias(f"_new{i}") for i, c in enumerate(carry.values())])
+    given = [F.col(c).alias(n) for c, n in zip(at, instant)]
+    open_end = [F.lit(None).cast(types[c]).alias(n) for c, n in list(zip(order, instant))[len(at):]]
+    by_key = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    asking = rows.select(*by_key, *given, *open_end, F.lit(True).alias("_asks"), F.struct(*rows.columns).alias("_row"))
+    told = changes.where(F.col(order[0]).isNotNull()).select(
+        *by_key, *[F.col(c).alias(n) for c, n in zip(order, instant)], F.lit(False).alias("_asks"), change.alias("_change"))
+    # NULLs come last: a row without the later columns follows all changes that are equal in the first ones.
+    total_order = [*[f"_key{i}" for i in range(len(keys))], *[F.asc_nulls_last(n) for n in instant], "_asks"]
+    tagged, parts = _positioned(asking.unionByName(told, allowMissingColumns=True), total_order)
+    ends = tagged.where("not _asks").groupBy("_pid").agg(F.max_by("_change", "_pos").alias("_end"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("_pid").join(ends, "_pid", "left").select(
+        "_pid", F.last("_end", ignorenulls=True).over(earlier).alias("_before"))
+    so_far = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    found = (tagged.withColumn("_inside", F.last("_change", ignorenulls=True).over(so_far)).where("_asks")
+             .join(F.broadcast(before), "_pid").withColumn("_found", F.coalesce("_inside", "_before")))
+    same = F.col("_at0").isNotNull()
+    for i in range(len(keys)):
+        same = same & F.col(f"_key{i}").eqNullSafe(F.col(f"_found._key{i}"))
+    return found.select("_row.*", *[F.when(same, F.col(f"_found._new{i}")).alias(name) for i, name in enumerate(carry)])

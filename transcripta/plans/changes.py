@@ -11,6 +11,7 @@ from transcripta.functions.numeric import raise_by_percent
 from transcripta.functions.text import fold_text, full_name
 from transcripta.operators import changes as ch
 from transcripta.operators import evolution as ev
+from transcripta.operators.key_rules import CASCADE, RESTRICT, SET_NULL, ForeignKey, KeyRules, delete_by_rules
 from transcripta.schemas import RAW_SCHEMAS
 from transcripta.sources.sinks import publish_together
 from transcripta.sources.tables import Tables
@@ -57,10 +58,50 @@ def delete_students_cascade_job(spark: SparkSession, root: str, out_root: str, v
     publish_together(remaining, out_root, version)
 
 
+#: What deleting a student, course or degree does to the rows that name it.
+KEY_RULES = KeyRules(
+    keys={"students": ["student_id"], "degrees": ["degree_id"], "courses": ["course_id"], "enrollments": ["enrollment_id"],
+          "activities": ["activity_id"], "degree_courses": ["course_id", "degree_id"], "prerequisites": ["prerequisite_id"]},
+    foreign_keys=[
+        ForeignKey("students", "degree_id", "degrees", SET_NULL),
+        ForeignKey("courses", "degree_id", "degrees", RESTRICT),
+        ForeignKey("degree_courses", "degree_id", "degrees", RESTRICT),
+        ForeignKey("degree_courses", "course_id", "courses", RESTRICT),
+        ForeignKey("prerequisites", "course_id", "courses", RESTRICT),
+        ForeignKey("prerequisites", "required_course_id", "courses", RESTRICT),
+        ForeignKey("enrollments", "course_id", "courses", CASCADE),
+        ForeignKey("enrollments", "student_id", "students", CASCADE),
+        ForeignKey("activities", "enrollment_id", "enrollments", RESTRICT),
+    ])
+
+
+def _repeated_names(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Keys of rows whose name equals that of a row with a lower key, ignoring case and trailing spaces."""
+    folded = df.select(key, fold_text(name).alias("_fold"))
+    first = folded.groupBy("_fold").agg(F.min(key).alias("_first"))
+    return folded.join(first, "_fold").filter(F.col(key) > F.col("_first")).select(key)
+
+
+def _delete_by_keys(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
+    doomed = {"students": t.students.filter(~F.col("active")).select("student_id"),
+              "degrees": _repeated_names(t.degrees, "degree_id", "degree_name"),
+              "courses": _repeated_names(t.courses, "course_id", "course_name")}
+    return delete_by_rules({name: getattr(t, name) for name in KEY_RULES.keys}, KEY_RULES, doomed)
+
+
+def delete_by_key_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on deleting each inactive student and each degree or course whose name repeats an earlier one."""
+    return _delete_by_keys(Tables(spark, root))[1]
+
+
+def delete_by_key_rules_job(spark: SparkSession, root: str, out_root: str, version: str) -> None:
+    """Write all tables that the allowed deletes change, as one committed version."""
+    after, _ = _delete_by_keys(Tables(spark, root, strict=True))
+    publish_together(after, out_root, version)
+
+
 def _set_null(t: Tables) -> tuple[DataFrame, DataFrame]:
-    folded = t.degrees.withColumn("_fold", fold_text("degree_name"))
-    first = folded.groupBy("_fold").agg(F.min("degree_id").alias("_first"))
-    doomed = folded.join(first, "_fold").filter(F.col("degree_id") > F.col("_first")).select("degree_id")
+    doomed = _repeated_names(t.degrees, "degree_id", "degree_name")
     students = ch.delete_set_null(t.students, "degree_id", doomed, flag="cleared")
     degrees = t.degrees.join(doomed, "degree_id", "left_anti")
     return degrees, students
@@ -342,3 +383,23 @@ SELECT student_id, arg_min(language, pos) AS language, arg_min(level, pos) AS le
 
 EXTRACT_SOCIALS_SQL = """
 SELECT student_id, twitter, instagram FROM students WHERE twitter IS NOT NULL OR instagram IS NOT NULL"""
+
+DELETE_BY_KEY_RULES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM enrollments), a AS (SELECT enrollment_id, count(DISTINCT activity_id) AS n FROM activities GROUP BY 1),
+d AS (SELECT DISTINCT * FROM degree_courses),
+judged AS (
+SELECT 'students' AS table_name, s.student_id AS row_id,
+       (SELECT count(*) FROM e WHERE e.student_id = s.student_id) AS removed, 0 AS cleared,
+       (SELECT COALESCE(sum(a.n), 0) FROM e JOIN a USING (enrollment_id) WHERE e.student_id = s.student_id) AS blocking
+FROM students s WHERE NOT s.active
+UNION ALL
+SELECT 'degrees', g.degree_id, 0, (SELECT count(*) FROM students s WHERE s.degree_id = g.degree_id),
+       (SELECT count(*) FROM courses c WHERE c.degree_id = g.degree_id) + (SELECT count(*) FROM d WHERE d.degree_id = g.degree_id) AS blocking
+FROM degrees g WHERE EXISTS (SELECT 1 FROM degrees o WHERE o.degree_id < g.degree_id AND lower(rtrim(o.degree_name)) = lower(rtrim(g.degree_name)))
+UNION ALL
+SELECT 'courses', c.course_id, (SELECT count(*) FROM e WHERE e.course_id = c.course_id), 0,
+       (SELECT COALESCE(sum(a.n), 0) FROM e JOIN a USING (enrollment_id) WHERE e.course_id = c.course_id)
+       + (SELECT count(*) FROM d WHERE d.course_id = c.course_id)
+       + (SELECT count(*) FROM prerequisites p WHERE c.course_id IN (p.course_id, p.required_course_id)) AS blocking
+FROM courses c WHERE EXISTS (SELECT 1 FROM courses o WHERE o.course_id < c.course_id AND lower(rtrim(o.course_name)) = lower(rtrim(c.course_name))))
+SELECT *, blocking = 0 AS deleted FROM judged"""

@@ -10,11 +10,19 @@ from transcripta.plans import academic as ac
 from transcripta.plans import changes as ch
 from transcripta.plans import governance as gv
 from transcripta.plans import history as hi
+from transcripta.plans import planning as pl
 from transcripta.plans import reports as rp
 from transcripta.plans import streams as st
 from transcripta.plans import integrity as ic
 
 ORACLE_SQL: dict[str, str] = {
+    "build_enrollment_facts": pl.BUILD_ENROLLMENT_FACTS_SQL,
+    "prerequisite_chains": pl.PREREQUISITE_CHAINS_SQL,
+    "plan_course_demand": pl.PLAN_COURSE_DEMAND_SQL,
+    "exam_conflicts": pl.EXAM_CONFLICTS_SQL,
+    "cohort_retention": pl.COHORT_RETENTION_SQL,
+    "enrollment_late_share": pl.ENROLLMENT_LATE_SHARE_SQL,
+    "audit_object_access": gv.AUDIT_OBJECT_ACCESS_SQL,
     "student_credit_progress": rp.STUDENT_CREDIT_PROGRESS_SQL,
     "enrollment_channel_mix": rp.ENROLLMENT_CHANNEL_MIX_SQL,
     "clean_enrollments": ac.CLEAN_ENROLLMENTS_SQL,
@@ -48,6 +56,7 @@ ORACLE_SQL: dict[str, str] = {
     "quarantine_activities": ic.QUARANTINE_ACTIVITIES_SQL,
     "ingest_students": ic.INGEST_STUDENTS_SQL,
     "ingest_catalog": ic.INGEST_CATALOG_SQL,
+    "delete_by_key_rules": ch.DELETE_BY_KEY_RULES_SQL,
     "delete_students_cascade": ch.DELETE_STUDENTS_CASCADE_SQL,
     "delete_degrees_set_null": ch.DELETE_DEGREES_SET_NULL_SQL,
     "raise_course_credits_guarded": ch.RAISE_COURSE_CREDITS_GUARDED_SQL,

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transcripta.plans import academic, changes, events, governance, history, integrity, replay, reports, streams
+from transcripta.plans import academic, changes, events, governance, history, integrity, planning, replay, reports, streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "seed_prerequisites": academic.seed_prerequisites,
@@ -20,6 +20,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "accrue_credits": academic.accrue_credits,
     "enrollments_per_course": academic.enrollments_per_course,
     "delete_students_cascade": changes.delete_students_cascade,
+    "delete_by_key_rules": changes.delete_by_key_rules,
     "delete_degrees_set_null": changes.delete_degrees_set_null,
     "raise_course_credits_guarded": changes.raise_course_credits_guarded,
     "staged_credit_corrections": changes.staged_credit_corrections,
@@ -85,6 +86,13 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "course_outcomes": reports.course_outcomes,
     "student_credit_progress": reports.student_credit_progress,
     "enrollment_channel_mix": reports.enrollment_channel_mix,
+    "build_enrollment_facts": planning.build_enrollment_facts,
+    "prerequisite_chains": planning.prerequisite_chains,
+    "plan_course_demand": planning.plan_course_demand,
+    "exam_conflicts": planning.exam_conflicts,
+    "cohort_retention": planning.cohort_retention,
+    "enrollment_late_share": planning.enrollment_late_share,
+    "audit_object_access": governance.audit_object_access,
     "stream_course_counts": streams.stream_course_counts,
     "stream_enrollment_admission": streams.stream_enrollment_admission,
     "stream_student_history": streams.stream_student_history,

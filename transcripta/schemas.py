@@ -57,6 +57,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("object_id", LongType()), ("schema_id", LongType()), ("schema_name", StringType()),
         ("object_name", StringType()), ("object_type", StringType()),
         ("referenced_ids", ArrayType(LongType()))),
+    "terms": _schema(
+        ("term_id", LongType()), ("term", StringType()), ("starts_at", TimestampNTZType()),
+        ("enroll_until", TimestampNTZType())),
 }
 
 # Open end of a validity period (the largest microsecond timestamp of year 9999).
