@@ -13,7 +13,7 @@ from transcripta.operators import academic as ac
 from transcripta.operators import changes as ch
 from transcripta.operators import history as hi
 from transcripta.sources.sinks import append_new, latest_version, publish_together, read_published
-from transcripta.streaming.sources import BatchVersions, read_stream, run_available
+from transcripta.streaming.sources import KeyedState, read_stream, run_available
 
 
 def test_append_new_keeps_the_smallest_row_of_a_repeated_key(spark, tmp_path):
@@ -77,7 +77,7 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path):
 
 
 def test_missing_stream_state_is_an_error(spark, tmp_path):
-    versions = BatchVersions(spark, str(tmp_path), "n long")
-    assert versions.before(0).count() == 0
+    state = KeyedState(spark, str(tmp_path), "n long", ["n"])
+    assert state.before(0, {1}).count() == 0
     with pytest.raises(PySparkException):
-        versions.before(3)
+        state.before(3, {1})

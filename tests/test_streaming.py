@@ -11,7 +11,7 @@ import pytest
 
 from transcripta.plans import academic, events, governance, history, streams
 from transcripta.streaming import jobs
-from transcripta.streaming.sources import run_available
+from transcripta.streaming.sources import KeyedState, run_available
 
 
 def _chunks(table, n):
@@ -168,3 +168,34 @@ def test_streamed_scores_meet_the_sums_stored_before(spark, root_small):
     rejected = streams.stream_activity_scores(spark, root_small).filter("status = 'rejected'").drop("status")
     expected = academic.check_activity_cap(spark, root_small)
     assert _rows(rejected) == _rows(expected.select(*rejected.columns)) != []
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    """Old versions go, a replayed batch changes nothing, and a new run goes on from the stored rows."""
+    def state():
+        return KeyedState(spark, str(tmp_path), "k long, v string", ["k"], buckets=4, start=spark.createDataFrame([(99, "old")], "k long, v string"))
+
+    def merge(table, batch_id, rows):
+        batch = spark.createDataFrame(rows, "k long, v string")
+        touched = table.touched(batch_id, batch)
+        table.write(table.before(batch_id, touched).join(batch, "k", "left_anti").unionByName(batch), batch_id, touched)
+
+    def files():
+        return {(int(f.parent.parent.name[8:]), int(f.parent.name[7:])) for f in tmp_path.glob("version=*/bucket=*/*.parquet")}
+
+    table = state()
+    merge(table, 0, [(k, "a") for k in range(40)])
+    assert files() == {(0, b) for b in range(4)}
+    merge(table, 1, [(7, "b")])
+    bucket = next(b for v, b in files() if v == 1)
+    assert files() == {(0, b) for b in range(4)} | {(1, bucket)}  # the first batch may still be needed for a replay
+    merge(table, 1, [(7, "b")])
+    expected = {99: "old", **{k: "a" for k in range(40)}, 7: "b"}
+    assert dict(map(tuple, table.latest().collect())) == expected
+    merge(table, 2, [(7, "c")])
+    assert files() == {(0, b) for b in range(4) if b != bucket} | {(1, bucket), (2, bucket)}
+    again = state()  # after a restart
+    merge(again, 3, [(8, "d")])
+    assert dict(map(tuple, again.latest().collect())) == expected | {7: "c", 8: "d"}
+    with pytest.raises(ValueError):
+        KeyedState(spark, str(tmp_path), "k long, v string", ["k"], buckets=5).latest()

@@ -4,8 +4,8 @@ Where Spark's own state store expresses the job (de-duplication, running
 counts, filters) the stream uses it and the checkpoint makes a restart resume
 without double counting.  Where a decision can change when a later row
 arrives (a lower request id, an older change), ``foreachBatch`` keeps the
-state as a table versioned by batch id: each micro-batch reads the previous
-version and writes its own, so a replayed batch rewrites rather than repeats.
+state as a table in buckets by key: each micro-batch rewrites the buckets it
+touches under its own version, so a replayed batch rewrites rather than repeats.
 All state and checkpoints live under ``state_root``, which must be a shared
 folder on a cluster.
 """
@@ -23,7 +23,7 @@ from transcripta.operators import academic as ac
 from transcripta.operators import governance as gv
 from transcripta.operators import history as hi
 from transcripta.sources.tables import Tables
-from transcripta.streaming.sources import BatchLog, BatchVersions, read_stream, run_available
+from transcripta.streaming.sources import BatchLog, KeyedState, read_stream, run_available
 
 COUNTS_SCHEMA = "course_id bigint, enrollments bigint"
 DECISION_SCHEMA = ("enrollment_id bigint, student_id bigint, course_id bigint, term string, "
@@ -54,7 +54,7 @@ def course_counts(spark: SparkSession, root: str, state_root: str, max_files_per
 
     The stream de-duplicates (student, course, normalized term) in the state
     store and counts per course; each micro-batch merges the updated courses
-    into a versioned counts table.  A repeated request or a resubmission under
+    into the stored counts.  A repeated request or a resubmission under
     a higher id adds nothing, whatever batch it arrives in.
     """
     t = Tables(spark, root)
@@ -62,12 +62,14 @@ def course_counts(spark: SparkSession, root: str, state_root: str, max_files_per
     counts = (ac.valid_requests(requests, t.students, t.courses)
               .dropDuplicates(ac.ENROLLMENT_KEY)
               .groupBy("course_id").agg(F.count(F.lit(1)).alias("enrollments")))
-    table = BatchVersions(spark, os.path.join(state_root, "course_counts"), COUNTS_SCHEMA)
+    table = KeyedState(spark, os.path.join(state_root, "course_counts"), COUNTS_SCHEMA, ["course_id"])
 
     def merge(updated: DataFrame, batch_id: int) -> None:
-        prior = table.before(batch_id)
-        table.write(prior.join(updated.select("course_id"), "course_id", "left_anti").unionByName(updated),
-                    batch_id)
+        updated = updated.persist()
+        touched = table.touched(batch_id, updated)
+        others = table.before(batch_id, touched).join(updated.select("course_id"), "course_id", "left_anti")
+        table.write(others.unionByName(updated), batch_id, touched)
+        updated.unpersist()
 
     query = _start(counts.writeStream.outputMode("update").foreachBatch(merge), state_root,
                    "course_counts", available_now)
@@ -78,7 +80,7 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True):
     """Validate requests as they stream in; accept the lowest id per key, quarantine the rest.
 
-    The enrollments table, versioned by micro-batch, holds the accepted id per
+    The enrollments table, in buckets by student, holds the accepted id per
     (student, course, normalized term).  When a lower id for a key arrives
     later, it replaces the earlier one, which is appended to the quarantine as
     a duplicate, so the table equals the batch result whatever the arrival
@@ -87,7 +89,7 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
     t = Tables(spark, root)
     known_s = t.students.select("student_id", F.lit(True).alias("_ks")).dropDuplicates(["student_id"])
     known_c = t.courses.select("course_id", F.lit(True).alias("_kc")).dropDuplicates(["course_id"])
-    enrolled = BatchVersions(spark, os.path.join(state_root, "enrollments"), ENROLLED_SCHEMA)
+    enrolled = KeyedState(spark, os.path.join(state_root, "enrollments"), ENROLLED_SCHEMA, ["student_id"])
     accepted_log = BatchLog(spark, os.path.join(state_root, "accepted"), DECISION_SCHEMA)
     quarantine_log = BatchLog(spark, os.path.join(state_root, "quarantine"), DECISION_SCHEMA)
     key = ["student_id", "course_id", "term"]
@@ -101,10 +103,11 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
                   .when(F.col("_kc").isNull(), "course"))
         rows = rows.withColumn("reason", reason).persist()
         valid = rows.filter(F.col("reason").isNull())
-        prior = enrolled.before(batch_id)
+        touched = enrolled.touched(batch_id, valid)
+        prior = enrolled.before(batch_id, touched)
         lowest = valid.groupBy(*key).agg(F.min("enrollment_id").alias("_new"))
         # Read by all three writes below; persisted (memory, then disk) so the
-        # full join with the previous version runs once per micro-batch.
+        # full join with the stored rows runs once per micro-batch.
         merged = (prior.withColumnRenamed("enrollment_id", "_old").join(lowest, key, "full")
                   .withColumn("enrollment_id", F.least("_old", "_new"))).persist()
         decided = (valid.join(merged.select(*key, F.col("enrollment_id").alias("_best")), key)
@@ -117,7 +120,7 @@ def enrollment_admission(spark: SparkSession, root: str, state_root: str,
                     .unionByName(superseded))
         accepted_log.write(accepted.withColumn("status", F.lit("accepted")), batch_id)
         quarantine_log.write(rejected.withColumn("status", F.lit("rejected")), batch_id)
-        enrolled.write(merged.select(*key, "enrollment_id"), batch_id)
+        enrolled.write(merged.select(*key, "enrollment_id"), batch_id, touched)
         merged.unpersist()
         rows.unpersist()
 
@@ -140,25 +143,23 @@ def student_history(spark: SparkSession, root: str, state_root: str, max_files_p
                     available_now: bool = True):
     """Maintain row versions from the change feed read as a stream.
 
-    Each micro-batch stores its new changes, then rebuilds the versions of only
-    the students it touched from all of their stored changes; a late change is
+    Each micro-batch adds its changes to the stored ones of the same buckets of
+    students and rebuilds the versions of just these; a late change is
     therefore placed by its change time, not its arrival.
     """
-    changes_log = BatchLog(spark, os.path.join(state_root, "student_changes"), CHANGE_SCHEMA)
-    history = BatchVersions(spark, os.path.join(state_root, "student_history"), HISTORY_SCHEMA)
+    changes = KeyedState(spark, os.path.join(state_root, "student_changes"), CHANGE_SCHEMA, ["student_id"])
+    history = KeyedState(spark, os.path.join(state_root, "student_history"), HISTORY_SCHEMA, ["student_id"])
 
     def apply(fresh: DataFrame, batch_id: int) -> None:
-        changes_log.write(fresh, batch_id)
-        touched = fresh.select("student_id").dropDuplicates()
-        everything = changes_log.upto(batch_id + 1).drop("batch_id")
-        rebuilt = hi.version_rows(everything.join(touched, "student_id", "left_semi"),
-                                  ["student_id"], hi.STUDENT_VALUES)
-        kept = history.before(batch_id).join(touched, "student_id", "left_anti")
-        history.write(kept.unionByName(rebuilt.select(*kept.columns)), batch_id)
+        fresh = fresh.persist()
+        touched = changes.touched(batch_id, fresh)
+        changes.write(changes.before(batch_id, touched).unionByName(fresh.select(*changes.schema.names)), batch_id, touched)
+        history.write(hi.version_rows(changes.written_by(batch_id), ["student_id"], hi.STUDENT_VALUES), batch_id, touched)
+        fresh.unpersist()
 
     # Each change is stored once: the state store drops sequence numbers of earlier batches.
-    changes = read_stream(spark, root, "student_changes", max_files_per_trigger).dropDuplicates(["seq"])
-    query = _start(changes.writeStream.foreachBatch(apply), state_root, "student_history", available_now)
+    feed = read_stream(spark, root, "student_changes", max_files_per_trigger).dropDuplicates(["seq"])
+    query = _start(feed.writeStream.foreachBatch(apply), state_root, "student_history", available_now)
     return query, history
 
 
@@ -176,10 +177,12 @@ def activity_scores(spark: SparkSession, root: str, state_root: str, cap: int =
         ac.distinct_scored(Tables(spark, root).activities.filter(F.col("recorded_at") < F.lit(since)))
         .groupBy("grade_id").agg(F.sum("score").cast("decimal(14,2)").alias("score_sum")))
     decisions = BatchLog(spark, os.path.join(state_root, "activity_decisions"), SCORE_SCHEMA)
-    sums = BatchVersions(spark, os.path.join(state_root, "grade_sums"), SUMS_SCHEMA, stored)
+    sums = KeyedState(spark, os.path.join(state_root, "grade_sums"), SUMS_SCHEMA, ["grade_id"], start=stored)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        prior = sums.before(batch_id)
+        batch = batch.persist()
+        touched = sums.touched(batch_id, batch)
+        prior = sums.before(batch_id, touched)
         checked = (batch.join(prior, "grade_id", "left")
                    .withColumn("stored_sum", F.coalesce("score_sum", F.lit(0)).cast("decimal(14,2)"))
                    .withColumn("status", F.when(F.col("score").isNotNull()
@@ -191,7 +194,8 @@ def activity_scores(spark: SparkSession, root: str, state_root: str, cap: int =
         total = (prior.join(added, "grade_id", "full")
                  .select("grade_id", (F.coalesce("score_sum", F.lit(0)) + F.coalesce("_add", F.lit(0)))
                          .cast("decimal(14,2)").alias("score_sum")))
-        sums.write(total, batch_id)
+        sums.write(total, batch_id, touched)
+        batch.unpersist()
 
     # Each activity is decided once: the state store drops ids of earlier batches.
     scores = read_stream(spark, root, "activities", max_files_per_trigger)
