@@ -56,6 +56,22 @@ def test_clustered_layout_partitions_by_term_and_sorts(spark, root_tiny):
                 assert pairs == sorted(pairs)
 
 
+def test_lookups_by_either_key_skip_most_of_the_table(spark, root_small):
+    """Counts the rows of all parts whose range holds a sought value, less the rows that match."""
+    back = reports.write_enrollments_for_lookups(spark, root_small, os.path.join(_fresh(), "parts")).toPandas()
+    clean = academic.clean_enrollments(spark, root_small).toPandas()
+    assert sorted(back.enrollment_id) == sorted(clean.enrollment_id) and back.part.nunique() <= 100
+    parts = back.groupby("part").agg(rows=("term", "size"), **{f"{end}_{c}": (c, end) for c in ("student_id", "course_id", "term") for end in ("min", "max")})
+    for keys in (["student_id"], ["course_id", "term"]):
+        waste = []
+        for values, matches in back.groupby(keys).size().items():
+            read = parts
+            for key, value in zip(keys, values if isinstance(values, tuple) else (values,)):
+                read = read[(read[f"min_{key}"] <= value) & (value <= read[f"max_{key}"])]
+            waste.append((read.rows.sum() - matches) / len(back))
+        assert sum(waste) / len(waste) < 0.2
+
+
 def test_strict_scan_rejects_a_changed_schema(spark):
     folder = _fresh()
     # A made-up file whose term column has the wrong type.

@@ -15,7 +15,9 @@ from transcripta.operators import planning as pl
 from transcripta.operators.graph import reachable
 from transcripta.operators.key_rules import ForeignKey, KeyRules, delete_by_rules
 from transcripta.operators.ordering import as_of_join
+from transcripta.plans import history
 from transcripta.schemas import RAW_SCHEMAS
+from transcripta.sources.sinks import read_published
 
 
 def day(n: int) -> dt.datetime:
@@ -184,3 +186,37 @@ def test_key_rules_reject_circles_and_ignore_blockers_that_go_too(spark):
     tables = {"a": spark.createDataFrame([(1,), (2,)], "id int"), "b": spark.createDataFrame([(7, 1, 1), (8, 2, 1)], "id int, owner int, checker int")}
     _, verdicts = delete_by_rules(tables, twice, {"a": tables["a"]})
     assert rows(verdicts) == [("a", 1, 1, 0, 1, False), ("a", 2, 1, 0, 0, True)]
+
+
+def test_people_with_one_mail_become_one(spark):
+    students = spark.createDataFrame([(5, "A@x "), (3, "a@X"), (4, "á@x"), (6, " "), (7, ""), (8, None), (9, " a@x")], "student_id long, email string")
+    requests = spark.createDataFrame([(1, 5, 10), (2, 3, 10), (3, 6, 10), (4, 99, 10)], "enrollment_id long, student_id long, course_id long")
+    people, moved = ac.merge_people(students, requests)
+    assert [r[0] for r in rows(people)] == [3, 4, 6, 7, 8, 9]
+    assert rows(moved.select("enrollment_id", "student_id", "requested_as")) == [(1, 3, 5), (2, 3, 3), (3, 6, 6), (4, 99, 99)]
+    assert rows(ac.merge_people(people, moved.drop("requested_as"))[1].drop("requested_as")) == rows(moved.drop("requested_as"))
+
+
+def test_refused_changes_have_no_effect(spark, tmp_path):
+    change = lambda seq, student, op, at, first="F", age=20, degree=1: (seq, student, op, day(at), first, "L", None, age, True if first else None, degree)
+    feed = [change(1, 1, "upsert", 1), change(2, 1, "upsert", 2, age=15), change(3, 2, "upsert", 1, degree=9), change(4, 2, "upsert", 0, age=30),
+            change(5, 3, "delete", 1, None, None, None), change(6, 4, "upsert", 1, None, 10, None), change(6, 4, "upsert", 1, None, 10, None)]
+    stored = [(i, "Old", "L", None, None, 40, True, None, None, None, None, day(0)) for i in (1, 3, 4)]
+    for name, data in {"student_changes": feed, "students": stored, "degrees": [(1, "Law")]}.items():
+        spark.createDataFrame(data, RAW_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = [(1, "F", 20), (2, "F", 30), (4, "Old", 40)]
+    assert rows(history.apply_checked_student_changes(spark, str(tmp_path)).select("student_id", "first_name", "age")) == expected
+    for _ in range(2):
+        history.apply_checked_student_changes_job(spark, str(tmp_path), f"{tmp_path}/out", "v1")
+        assert rows(read_published(spark, f"{tmp_path}/out", "students").select("student_id", "first_name", "age")) == expected
+        assert rows(read_published(spark, f"{tmp_path}/out", "refused_changes").select("seq", "rule")) == [(2, "age"), (3, "degree"), (6, "not_null")]
+
+
+def test_a_course_is_passed_with_the_score_that_reaches_the_mark(spark):
+    scores = [(1, 10, 1, 1, 30.9, day(1)), (1, 10, 1, 2, 31.0, day(2)), (1, 10, 1, 3, -5.0, day(3)), (1, 10, 2, 4, 61.0, day(5)),
+              (1, 11, 3, 5, 60.99, day(1)), (2, 11, 4, 6, 61.0, day(2)), (1, 12, 5, 7, 70.0, day(2)), (1, 13, 6, 8, 70.0, day(9))]
+    passes = ac.passed_courses(spark.createDataFrame(
+        scores, "student_id long, course_id long, grade_id long, activity_id long, score double, recorded_at timestamp_ntz"))
+    assert rows(passes) == [(1, 10, day(2)), (1, 12, day(2)), (1, 13, day(9)), (2, 11, day(2))]
+    routes = spark.createDataFrame([(10, 1, 5), (12, 1, 3), (13, 1, 2), (13, 2, 2), (11, 1, 0)], "course_id long, degree_id long, credits long")
+    assert rows(ac.dated_credits(passes, routes)) == [(1, 1, 10, day(2), 8), (1, 1, 12, day(2), 8), (1, 1, 13, day(9), 10), (1, 2, 13, day(9), 2), (2, 1, 11, day(2), 0)]

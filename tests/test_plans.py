@@ -7,7 +7,7 @@ import pytest
 from transcripta.plans import reports
 from transcripta.plans.registry import QUERIES
 
-SKIP = {"write_clustered_enrollments"}
+SKIP = {"write_clustered_enrollments", "write_enrollments_for_lookups"}
 PYTHON_ALLOWED = {"validate_json_payloads", "extract_event_fields", "stream_json_validation"}
 
 

@@ -170,6 +170,22 @@ def test_streamed_scores_meet_the_sums_stored_before(spark, root_small):
     assert _rows(rejected) == _rows(expected.select(*rejected.columns)) != []
 
 
+def test_credits_do_not_depend_on_the_order_of_arrival(spark, root_tiny, tmp_path):
+    folder, state = str(tmp_path / "in"), str(tmp_path / "state")
+    os.makedirs(folder)
+    for name in ("students", "courses", "degrees", "degree_courses", "enrollments"):
+        os.symlink(os.path.join(root_tiny, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    table = pq.read_table(os.path.join(root_tiny, "activities.parquet"))
+    parts = _chunks(table.take(pc.sort_indices(table, [("recorded_at", "descending")])), 3)
+    for upto in (1, 3):  # stops after the first file and resumes
+        for i, part in enumerate(parts[:upto]):
+            if not os.path.exists(os.path.join(folder, f"activities-{i}.parquet")):
+                _write(part, folder, "activities", i)
+        query, ledger = jobs.credit_ledger(spark, folder, state, max_files_per_trigger=1)
+        run_available(query)
+    assert _rows(ledger.latest()) == _rows(streams.stream_credit_ledger(spark, root_tiny)) != []
+
+
 def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     """Old versions go, a replayed batch changes nothing, and a new run goes on from the stored rows."""
     def state():

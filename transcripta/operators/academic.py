@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transcripta.functions.numeric import clamp_max, truncate_to_int
-from transcripta.functions.text import normalize_term, valid_term
+from transcripta.functions.text import fold_text, normalize_term, valid_term
 from transcripta.operators.ordering import as_of_join, dense_number
 
 GRADE_CAP = 100
@@ -280,6 +280,43 @@ def seed_prerequisites(prerequisites: DataFrame, courses: DataFrame) -> DataFram
         F.lit(0).cast("smallint").alias("required_credits"))
 
 
+def merge_people(students: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Join students that share an e-mail into the record with the lowest id.
+
+    Returns the remaining students and all requests under them, with the student who
+    was named in the request as ``requested_as``.  E-mails compare ignoring case and trailing
+    spaces; students without one stay on their own.
+    """
+    mail = F.when(F.trim("email") != "", fold_text("email"))
+    people = (students.select("student_id", mail.alias("_mail")).where("_mail is not null")
+              .groupBy("_mail").agg(F.min("student_id").alias("_stays")))
+    moved = (students.select("student_id", mail.alias("_mail")).join(people, "_mail")
+             .where("student_id != _stays").select("student_id", "_stays"))
+    named = requests.join(moved, "student_id", "left").withColumn("requested_as", F.col("student_id"))
+    return (students.join(moved, "student_id", "left_anti"),
+            named.withColumn("student_id", F.coalesce("_stays", "student_id")).drop("_stays"))
+
+
+def passed_courses(scores: DataFrame, pass_mark: int = PASS_MARK) -> DataFrame:
+    """When each student first passed each course, from its dated scores.
+
+    ``scores`` has student_id, course_id, grade_id, activity_id, score and
+    recorded_at.  A course is passed with the first score that brings the running total of
+    one of its grades to ``pass_mark``; later scores never take that back.
+    """
+    in_order = Window.partitionBy("grade_id").orderBy("recorded_at", "activity_id")  # the few scores of one grade
+    running = scores.withColumn("_total", F.sum(truncate_to_int("score")).over(in_order))
+    return (running.where(F.col("_total") >= pass_mark).groupBy("student_id", "course_id")
+            .agg(F.min("recorded_at").alias("passed_at")))
+
+
+def dated_credits(passes: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each pass with every degree that lists the course, and the student's credits in it up to then."""
+    so_far = Window.partitionBy("student_id", "degree_id").orderBy("passed_at")  # passes of the same instant count together
+    return passes.join(routes, "course_id").select(
+        "student_id", "degree_id", "course_id", "passed_at", F.sum("credits").over(so_far).cast("bigint").alias("total_credits"))
+
+
 def enrollment_facts(enrollments: DataFrame, activities: DataFrame, student_changes: DataFrame) -> DataFrame:
     """Each enrollment with its attempt number, its grade and the student as recorded when the request came in.
 

@@ -40,6 +40,23 @@ def clean_enrollments_job(spark: SparkSession, root: str, out_path: str) -> None
     write_clustered(_clean(t), out_path, ["term"], ["course_id", "student_id"])
 
 
+def _merged_students(t: Tables) -> tuple[DataFrame, DataFrame]:
+    students, requests = ac.merge_people(t.students, t.enrollments)
+    kept = ac.first_per_key(ac.valid_requests(requests, students, t.courses), carry=("requested_as",))
+    return students, kept.select("enrollment_id", "student_id", "requested_as", "course_id", "term")
+
+
+def merge_duplicate_students(spark: SparkSession, root: str) -> DataFrame:
+    """Clean enrollments after students with the same e-mail became one."""
+    return _merged_students(Tables(spark, root))[1]
+
+
+def merge_duplicate_students_job(spark: SparkSession, root: str, out_root: str, version: str) -> None:
+    """Write the remaining students and their enrollments as one committed version."""
+    students, enrollments = _merged_students(Tables(spark, root, strict=True))
+    publish_together({"students": students, "enrollments": enrollments}, out_root, version)
+
+
 def open_grades(spark: SparkSession, root: str) -> DataFrame:
     return ac.open_grades(_clean(Tables(spark, root)))
 
@@ -538,3 +555,12 @@ decided AS (
     LEFT JOIN low l ON l.student_id = b.student_id LEFT JOIN req r ON r.course_id = b.course_id)
 SELECT enrollment_id, student_id, course_id, term,
        CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM decided"""
+
+MERGE_DUPLICATE_STUDENTS_SQL = """
+WITH m AS (SELECT student_id, CASE WHEN trim(email) = '' OR email IS NULL THEN student_id
+                  ELSE min(student_id) OVER (PARTITION BY lower(rtrim(email))) END AS stays FROM students)
+SELECT min(enrollment_id) AS enrollment_id, stays AS student_id, arg_min(e.student_id, enrollment_id) AS requested_as, course_id,
+       upper(rtrim(term)) AS term
+FROM enrollments e JOIN m ON m.student_id = e.student_id
+WHERE regexp_full_match(rtrim(term), '[12][0-9][Ss][12]') AND course_id IN (SELECT course_id FROM courses)
+GROUP BY stays, course_id, upper(rtrim(term))"""

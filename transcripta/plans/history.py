@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transcripta.operators import history as hi
+from transcripta.operators.integrity import first_failure
+from transcripta.sources.sinks import publish_together
 from transcripta.sources.tables import Tables
 
 AS_OF = dt.datetime(2024, 1, 1)
@@ -43,6 +46,31 @@ def merge_student_changes_job(spark: SparkSession, root: str, out_path: str) ->
         .write.mode("overwrite").parquet(out_path)
 
 
+def _checked_changes(t: Tables) -> DataFrame:
+    """The change feed, each change once, with the first rule (``rule``) that an upsert breaks."""
+    known = t.degrees.select("degree_id", F.lit(True).alias("_known")).dropDuplicates(["degree_id"])
+    missing = F.greatest(*[F.col(c).isNull() for c in ("first_name", "last_name", "age", "active")])
+    rule = first_failure([("not_null", missing), ("age", ~F.col("age").between(16, 255)), ("degree", F.col("_known").isNull())])
+    return (t.student_changes.dropDuplicates(["seq"]).join(known, "degree_id", "left")
+            .withColumn("rule", F.when(F.lower("op") == "upsert", rule)).drop("_known"))
+
+
+def apply_checked_student_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Students after the change feed, less the changes that break a row rule or lack a valid degree."""
+    t = Tables(spark, root)
+    return hi.merge_changes(t.students, _checked_changes(t).filter("rule is null"), ["student_id"], hi.STUDENT_VALUES)
+
+
+def apply_checked_student_changes_job(spark: SparkSession, root: str, out_root: str, version: str) -> None:
+    """Write the merged students and the refused changes with their reason as one committed version."""
+    t = Tables(spark, root, strict=True)
+    checked = _checked_changes(t)
+    publish_together({
+        "students": hi.merge_changes(t.students, checked.filter("rule is null"), ["student_id"], hi.STUDENT_VALUES),
+        "refused_changes": checked.filter("rule is not null"),
+    }, out_root, version)
+
+
 # Reference SQL (DuckDB, over views named after the raw tables).
 _VALUES = "first_name, last_name, email, age, active, degree_id"
 BUILD_STUDENT_HISTORY_SQL = f"""
@@ -63,3 +91,11 @@ w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY student_id ORDER
                      FROM c) WHERE rn = 1)
 SELECT student_id, {_VALUES} FROM students WHERE student_id NOT IN (SELECT student_id FROM w)
 UNION ALL SELECT student_id, {_VALUES} FROM w WHERE lower(op) = 'upsert'"""
+
+APPLY_CHECKED_STUDENT_CHANGES_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM student_changes
+           WHERE lower(op) = 'delete' OR (first_name IS NOT NULL AND last_name IS NOT NULL AND active IS NOT NULL
+                 AND age BETWEEN 16 AND 255 AND degree_id IN (SELECT degree_id FROM degrees))),
+w AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY change_time DESC, seq DESC) = 1)
+SELECT student_id, {_VALUES} FROM students WHERE student_id NOT IN (SELECT student_id FROM w)
+UNION ALL SELECT student_id, {_VALUES} FROM w WHERE lower(op) = 'upsert'"""

@@ -16,6 +16,9 @@ from transcripta.plans import streams as st
 from transcripta.plans import integrity as ic
 
 ORACLE_SQL: dict[str, str] = {
+    "merge_duplicate_students": ac.MERGE_DUPLICATE_STUDENTS_SQL,
+    "apply_checked_student_changes": hi.APPLY_CHECKED_STUDENT_CHANGES_SQL,
+    "stream_credit_ledger": st.STREAM_CREDIT_LEDGER_SQL,
     "build_enrollment_facts": pl.BUILD_ENROLLMENT_FACTS_SQL,
     "prerequisite_chains": pl.PREREQUISITE_CHAINS_SQL,
     "plan_course_demand": pl.PLAN_COURSE_DEMAND_SQL,

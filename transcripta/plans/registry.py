@@ -72,6 +72,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "term_replay": replay.term_replay,
     "scan_table": reports.scan_table,
     "write_clustered_enrollments": reports.write_clustered_enrollments,
+    "write_enrollments_for_lookups": reports.write_enrollments_for_lookups,
     "lookup_students": reports.lookup_students,
     "courses_name_contains": reports.courses_name_contains,
     "courses_credit_range": reports.courses_credit_range,
@@ -93,6 +94,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cohort_retention": planning.cohort_retention,
     "enrollment_late_share": planning.enrollment_late_share,
     "audit_object_access": governance.audit_object_access,
+    "merge_duplicate_students": academic.merge_duplicate_students,
+    "apply_checked_student_changes": history.apply_checked_student_changes,
+    "stream_credit_ledger": streams.stream_credit_ledger,
     "stream_course_counts": streams.stream_course_counts,
     "stream_enrollment_admission": streams.stream_enrollment_admission,
     "stream_student_history": streams.stream_student_history,

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from transcripta.functions.text import fold_text, full_name
 from transcripta.operators import academic as ac
 from transcripta.operators.governance_policy import active_only
+from transcripta.operators.planning import term_number
 from transcripta.session import scratch_path
-from transcripta.sources.sinks import write_clustered
+from transcripta.sources.sinks import write_clustered, write_for_lookups
 from transcripta.sources.tables import Tables, scan_table as read_declared
 
 NOW = dt.datetime(2027, 1, 10)
@@ -32,6 +33,15 @@ def write_clustered_enrollments(spark: SparkSession, root: str, out_path: str |
     return spark.read.parquet(path).select("enrollment_id", "student_id", "course_id", "term")
 
 
+def write_enrollments_for_lookups(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the clean enrollments for lookups by student and by course and term, and read them back with their part."""
+    path = out_path or scratch_path(spark, "enrollments_for_lookups")
+    clean = _clean(Tables(spark, root)).select("enrollment_id", "student_id", "course_id", "term")
+    # A popular course spans several parts, each with a few of its terms.
+    write_for_lookups(clean, path, F.col("student_id"), F.col("course_id") * 64 + term_number("term"))
+    return spark.read.parquet(path).select("enrollment_id", "student_id", "course_id", "term", "part")
+
+
 def lookup_students(spark: SparkSession, root: str, surname: str = "García",
                     email: str | None = None) -> DataFrame:
     """Students whose surname or e-mail equals the given text under the database collation.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transcripta.plans.academic import SCORES_CUTOFF
+from transcripta.plans.academic import GRADES_CTE, SCORES_CUTOFF, clean_cte
 from transcripta.session import scratch_path
 from transcripta.streaming import jobs
 from transcripta.streaming.sources import run_available
@@ -42,6 +42,13 @@ def stream_activity_scores(spark: SparkSession, root: str, since=SCORES_CUTOFF)
     return decisions.upto().select("activity_id", "grade_id", "score", "stored_sum", "status")
 
 
+def stream_credit_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Per passed course and degree that lists it: when it was passed, and the credits in the degree by then."""
+    query, ledger = jobs.credit_ledger(spark, root, scratch_path(spark, "stream_credit_ledger"))
+    run_available(query)
+    return ledger.latest()
+
+
 def stream_security_audit(spark: SparkSession, root: str) -> DataFrame:
     query, path = jobs.security_audit(spark, root, scratch_path(spark, "stream_security_audit"))
     run_available(query)
@@ -77,3 +84,15 @@ r AS (SELECT c.enrollment_id,
              WHEN c.enrollment_id > lo.lowest THEN 'duplicate' END AS reason
       FROM c LEFT JOIN lo ON lo.student_id = c.student_id AND lo.course_id = c.course_id AND lo.nterm = c.nterm)
 SELECT enrollment_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason FROM r"""
+
+STREAM_CREDIT_LEDGER_SQL = f"""WITH {clean_cte()}, {GRADES_CTE}, dated AS (
+    SELECT DISTINCT activity_id, grade_id, score, recorded_at FROM activities WHERE score IS NOT NULL
+), running AS (
+    SELECT *, sum(trunc(score)) OVER (PARTITION BY grade_id ORDER BY recorded_at, activity_id) AS total FROM dated
+), passes AS (
+    SELECT c.student_id, c.course_id, min(recorded_at) AS passed_at FROM running r JOIN clean c ON c.enrollment_id = r.grade_id
+    WHERE total >= 61 GROUP BY c.student_id, c.course_id
+)
+SELECT student_id, degree_id, p.course_id, passed_at,
+       CAST(sum(credits) OVER (PARTITION BY student_id, degree_id ORDER BY passed_at) AS BIGINT) AS total_credits
+FROM passes p JOIN routes USING (course_id)"""

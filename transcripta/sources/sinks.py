@@ -8,9 +8,10 @@ tables in force and a rerun with the same version rewrites the same files.
 
 from __future__ import annotations
 
+import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -100,3 +101,29 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str], sort_by:
     order = [*partition_by, *sort_by]
     (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
        .write.mode("overwrite").partitionBy(*partition_by).parquet(path))
+
+
+#: Parts of a small table that is laid out for two keys, and rows of a part of a large one.
+PARTS, PART_ROWS = 100, 1_000_000
+
+
+def write_for_lookups(df: DataFrame, path: str, first: Column, second: Column) -> None:
+    """Store a table once so that lookups by either of two keys skip most of it.
+
+    The table is cut into slices of equal size by ``first`` and each slice again by
+    ``second``; both are integers.  With n parts, a value of either key lies in about the
+    square root of n of them, and the minimum and maximum of each file let readers
+    skip the rest.  Folder ``part`` numbers the parts.  Only the bounds of the parts reach the
+    driver.
+    """
+    side = math.isqrt(max(PARTS, df.count() // PART_ROWS))
+    cuts = F.array(*[F.lit(i / side) for i in range(1, side)])
+    place = lambda value, bounds: F.size(F.filter(bounds, lambda bound: bound < value))
+    keyed = df.withColumns({"_first": first, "_second": second})
+    slices = keyed.agg(F.percentile_approx("_first", cuts)).first()[0] or []
+    sliced = keyed.withColumn("_slice", place(F.col("_first"), F.lit(slices).cast("array<bigint>")))
+    bounds = sliced.groupBy("_slice").agg(F.percentile_approx("_second", cuts).alias("_bounds"))
+    parts = sliced.join(F.broadcast(bounds), "_slice").withColumn(  # one bound per part
+        "part", F.col("_slice") * side + place(F.col("_second"), F.col("_bounds")))
+    (parts.repartitionByRange("part").sortWithinPartitions("part", "_second", "_first")
+     .select(*df.columns, "part").write.mode("overwrite").partitionBy("part").parquet(path))

@@ -37,6 +37,9 @@ HISTORY_SCHEMA = ("student_id bigint, seq bigint, valid_from timestamp_ntz, vali
 SCORE_SCHEMA = ("activity_id bigint, grade_id bigint, enrollment_id bigint, score decimal(4,2), "
                 "recorded_at timestamp_ntz, stored_sum decimal(14,2), status string")
 SUMS_SCHEMA = "grade_id bigint, score_sum decimal(14,2)"
+DATED_SCORE_SCHEMA = ("student_id bigint, course_id bigint, grade_id bigint, activity_id bigint, score decimal(4,2), "
+                      "recorded_at timestamp_ntz")
+DATED_LEDGER_SCHEMA = "student_id bigint, degree_id bigint, course_id bigint, passed_at timestamp_ntz, total_credits bigint"
 EVENT_SCHEMA = "event_id bigint, payload string, recorded_at timestamp_ntz, is_json boolean, " \
                "event_type string, event_source string"
 
@@ -206,6 +209,33 @@ def activity_scores(spark: SparkSession, root: str, state_root: str, cap: int =
     return query, decisions
 
 
+def credit_ledger(spark: SparkSession, root: str, state_root: str, max_files_per_trigger: int | None = None,
+                  available_now: bool = True):
+    """Credit a course to all degrees that list it as soon as streamed scores bring a grade to the pass mark.
+
+    Scores are kept in buckets by student.  A micro-batch adds its own and works out the
+    passes and credits of the touched buckets anew, so a score that arrives late still
+    counts at its own time, and a replayed batch credits nothing twice.
+    """
+    t = Tables(spark, root)
+    routes = ac.credit_routes(t.courses, t.degree_courses, t.degrees)
+    grades = ac.clean_enrollments(t.enrollments, t.students, t.courses).select(
+        F.col("enrollment_id").alias("grade_id"), "student_id", "course_id")
+    scores = KeyedState(spark, os.path.join(state_root, "scores"), DATED_SCORE_SCHEMA, ["student_id"])
+    ledger = KeyedState(spark, os.path.join(state_root, "credit_ledger"), DATED_LEDGER_SCHEMA, ["student_id"])
+
+    def credit(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.join(grades, "grade_id").select(*scores.schema.names).persist()
+        touched = scores.touched(batch_id, fresh)
+        scores.write(scores.before(batch_id, touched).unionByName(fresh), batch_id, touched)
+        passes = ac.passed_courses(scores.written_by(batch_id))
+        ledger.write(ac.dated_credits(passes, routes), batch_id, touched)
+        fresh.unpersist()
+
+    feed = read_stream(spark, root, "activities", max_files_per_trigger).filter("score is not null").dropDuplicates(["activity_id"])
+    return _start(feed.writeStream.foreachBatch(credit), state_root, "credit_ledger", available_now), ledger
+
+
 def security_audit(spark: SparkSession, root: str, state_root: str, max_files_per_trigger: int | None = None,
                    available_now: bool = True):
     """Append permission changes and failed logins to the audit table as the log streams in.
