@@ -210,6 +210,23 @@ def test_arc_archives_become_warc(spark, tmp_path):
     assert (whole.uri, whole.date) == ("http://a/b 2" if whole.uri.endswith("2") else whole.uri, "2020-01-02T03:04:05Z")
 
 
+def test_unreadable_archive_headers_cost_no_other_record(spark, tmp_path):
+    """Made-up archives with a header that lacks its length, one with too few fields, and trailing rubbish."""
+    about = b"1 0 made-up\nURL IP-address Archive-date Content-type Archive-length\n"
+    good = b"http://a.org/x y 192.0.2.1 20200102030405 text/plain 4\nbody\n"
+    start = b"filedesc://a.arc 0.0.0.0 20200101000000 text/plain %d\n%s\n" % (len(about), about)
+    broken = b"http://b.org 192.0.2.1 20200102030405 text/plain\nlost text\n\nmore 12\n"
+    contents = [(start + good + broken + good + b"rubbish",), (b"\n\n",), (b"filedesc: 3\nabc\n",), (good,)]
+    parsed = archives.parse_arc(spark.createDataFrame(contents, "content binary"))
+    rows = [(r.uri, bytes(r.payload)) for r in parsed.collect()]
+    assert rows[:4] == [("http://a.org/x y", b"body"), (None, broken), ("http://a.org/x y", b"body"), (None, b"rubbish")]
+    archives.write_warc(parsed.where("http_header = X''"), F.col("record_id"), str(tmp_path / "warc"))
+    assert archives.read_warc(spark, str(tmp_path / "warc")).where("uri = 'http://a.org/x y'").count() >= 2
+    archives.write_warc(parsed.limit(0), F.col("record_id"), str(tmp_path / "none"))
+    assert archives.read_warc(spark, str(tmp_path / "none")).count() == 0
+
+
+
 def test_merkle_trees_locate_edits(spark):
     paragraphs = [f"Line {i}. It has more. And ends." for i in range(30)]
     edited = [*paragraphs[:17], "Changed.", *paragraphs[18:]]

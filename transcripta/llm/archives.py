@@ -22,33 +22,50 @@ from pyspark.sql import functions as F
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_END = "\r\n\r\n"
+#: Records per WARC file; a file is read back as one value.
+FILE_RECORDS = 10_000
 
 
-def arc_records(content: bytes) -> Iterator[tuple[str, dict[str, str], bytes]]:
+def arc_records(content: bytes) -> Iterator[tuple[str, dict[str, str] | None, bytes]]:
     """Identifier, header fields and body of each record after the version block.
 
     Lower-case field names come from the archive's own version block.  A body
     that ends before its declared length is returned as far as it goes; an
-    empty archive has no records.
+    empty archive has no records.  Where a header should be but is not, everything up to the next
+    line that is one comes as a body without header fields.
     """
     names, at, archive = ["url", "archive-length"], 0, ""
+    lost = None  # where unreadable content began
     while at < len(content):
         end = content.find(b"\n", at)
         end = len(content) if end < 0 else end
         line = content[at:end].decode("utf-8", "replace").strip()
-        if not line:  # records are separated by empty lines
+        # Only the first field, the address, may hold spaces.
+        values = line.rsplit(" ", len(names) - 1)
+        version = line.startswith("filedesc:")
+        if not (version or len(values) == len(names)) or not re.fullmatch("[0-9]+", line.rsplit(" ", 1)[-1]):
+            if line and lost is None:  # records are separated by empty lines
+                lost = at
             at = end + 1
             continue
+        if lost is not None:
+            yield _record_id(archive, lost), None, content[lost:at]
+            lost = None
         length = int(line.rsplit(" ", 1)[1])
         body = content[end + 1:end + 1 + length]
-        if line.startswith("filedesc:"):
-            names = [x.lower() for x in body.decode("utf-8", "replace").splitlines()[1].split()]
+        if version:
+            about = body.decode("utf-8", "replace").splitlines()
+            names = [x.lower() for x in about[1].split()] if len(about) > 1 else names
             archive = line
         else:
-            # Only the first field, the address, may hold spaces.
-            values = line.rsplit(" ", len(names) - 1)
-            yield str(uuid.uuid5(uuid.NAMESPACE_URL, f"{archive}#{at}")), dict(zip(names, values)), body
+            yield _record_id(archive, at), dict(zip(names, values)), body
         at = end + 1 + length
+    if lost is not None:
+        yield _record_id(archive, lost), None, content[lost:]
+
+
+def _record_id(archive: str, at: int) -> str:
+    return str(uuid.uuid5(uuid.NAMESPACE_URL, f"{archive}#{at}"))
 
 
 def base32_sha1(payload: bytes) -> str:
@@ -65,15 +82,17 @@ def parse_arc(archives: DataFrame, content: str = "content") -> DataFrame:
     """One row per record of each ARC archive in the binary column ``content``.
 
     HTTP records are split into ``http_header`` and ``payload``; for others the
-    whole body is the payload.  NULL contents have no records.
+    whole body is the payload.  NULL contents have no records.  Content without a readable
+    header becomes a row whose ``uri`` is NULL, with the bytes as ``payload``.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0).to_pylist():
                 rows = []
-                for record, fields, body in arc_records(content or b""):
+                for record, found, body in arc_records(content or b""):
+                    fields = found or {}
                     head, gap, payload = body.partition(b"\r\n\r\n") if body.startswith(b"HTTP/") else (b"", b"", body)
-                    rows.append((record, fields["url"], _warc_date(fields.get("archive-date", "")),
+                    rows.append((record, fields.get("url"), _warc_date(fields.get("archive-date", "")),
                                  fields.get("ip-address", ""), fields.get("content-type", ""), head + gap, payload,
                                  base32_sha1(payload)))
                 yield pa.RecordBatch.from_arrays(
@@ -93,8 +112,11 @@ def write_warc(records: DataFrame, prefer: Column, path: str, least_bytes: int =
     """Write parsed records as gzip-compressed WARC files under ``path``.
 
     Of records with equal payloads of at least ``least_bytes``, that with the
-    highest ``prefer`` is stored whole and the others as revisits of it.
+    highest ``prefer`` is stored whole and the others as revisits of it.  NULL payloads count as
+    empty.  Rows without a ``uri`` were unreadable and are left out.  An empty table gives files without records.
     """
+    records = records.where("uri is not null").withColumns(
+        {c: F.coalesce(c, F.lit(b"")) for c in ("http_header", "payload")})
     keep = F.struct(prefer.alias("prefer"), "record_id", "uri", "date")
     whole = (records.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
              .agg(F.max(keep).alias("whole"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
@@ -119,7 +141,8 @@ def write_warc(records: DataFrame, prefer: Column, path: str, least_bytes: int =
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"))
     # The text writer passes bytes on unchanged, whatever they encode.
     (joined.select(F.concat(header.cast("binary"), block).cast("string").alias("value"))
-     .write.option("lineSep", _RECORD_END).option("compression", "gzip").text(path))
+     .write.option("lineSep", _RECORD_END).option("compression", "gzip")
+     .option("maxRecordsPerFile", FILE_RECORDS).text(path))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
