@@ -109,9 +109,11 @@ def fit_on_sample(train: Callable[[list[bytes | None], np.ndarray], Model], docs
     which documents are taken.  Training runs in one task, so the driver holds
     only the model, and a lost executor costs one more try.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64(key), key)
-    chosen = (labels.select(key, "label").join(docs.select(key), key)
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_class).drop("n"))
+    chosen = labels.select(key, "label").join(docs.select(key), key).withColumn("part", F.pmod(F.xxhash64(key), F.lit(64)))
+    for group in (["label", "part"], ["label"]):  # so no task sorts a whole class
+        order = Window.partitionBy(*group).orderBy(F.xxhash64(key, F.lit(1)), key)
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_class).drop("n")
+    chosen = chosen.drop("part")
     sample = docs.select(key, F.col(text).cast("binary").alias("text")).join(F.broadcast(chosen), key).select(
         F.xxhash64(key).alias("order"), "text", "label")
 
