@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from transcripta.session import checkpoint_root
+
 COMMITS = "_commits"
 
 
@@ -116,14 +118,15 @@ def write_for_lookups(df: DataFrame, path: str, first: Column, second: Column) -
     skip the rest.  Folder ``part`` numbers the parts.  Only the bounds of the parts reach the
     driver.
     """
+    checkpoint_root(df.sparkSession)
+    df, columns = df.withColumns({"_first": first, "_second": second}).checkpoint(), df.columns  # read several times below
     side = math.isqrt(max(PARTS, df.count() // PART_ROWS))
     cuts = F.array(*[F.lit(i / side) for i in range(1, side)])
     place = lambda value, bounds: F.size(F.filter(bounds, lambda bound: bound < value))
-    keyed = df.withColumns({"_first": first, "_second": second})
-    slices = keyed.agg(F.percentile_approx("_first", cuts)).first()[0] or []
-    sliced = keyed.withColumn("_slice", place(F.col("_first"), F.lit(slices).cast("array<bigint>")))
+    slices = df.agg(F.percentile_approx("_first", cuts)).first()[0] or []
+    sliced = df.withColumn("_slice", place(F.col("_first"), F.lit(slices).cast("array<bigint>")))
     bounds = sliced.groupBy("_slice").agg(F.percentile_approx("_second", cuts).alias("_bounds"))
     parts = sliced.join(F.broadcast(bounds), "_slice").withColumn(  # one bound per part
         "part", F.col("_slice") * side + place(F.col("_second"), F.col("_bounds")))
     (parts.repartitionByRange("part").sortWithinPartitions("part", "_second", "_first")
-     .select(*df.columns, "part").write.mode("overwrite").partitionBy("part").parquet(path))
+     .select(*columns, "part").write.mode("overwrite").partitionBy("part").parquet(path))
