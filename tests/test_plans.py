@@ -1,4 +1,4 @@
-"""Plan shape: no cartesian products, Python only where JSON needs it, filters reach the scan."""
+"""Plan shape: no cartesian products, Python only to read JSON members, filters reach the scan."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from transcripta.plans import reports
 from transcripta.plans.registry import QUERIES
 
 SKIP = {"write_clustered_enrollments", "write_enrollments_for_lookups"}
-PYTHON_ALLOWED = {"validate_json_payloads", "extract_event_fields", "stream_json_validation"}
+PYTHON_ALLOWED = {"extract_event_fields"}
 
 
 def _plan(df) -> str:

@@ -1,11 +1,9 @@
-"""JSON payload validation and scalar extraction.
-
-Spark's JSON functions are lenient where the payload rules are strict:
-``get_json_object`` accepts single quotes and trailing text, the variant
-parser rejects repeated member names and re-renders numbers (``12.50`` becomes
-``12.5``).  The rules here follow RFC 8259 exactly, so they run as an
-Arrow-batched pandas UDF around Python's standard ``json`` parser: one
-vectorized call per batch, executed on the executors next to the data.
+"""JSON payload validation and scalar extraction under RFC 8259.
+
+Validity is checked by Spark's own parser with its lenient options off.  Members are
+another matter: Spark takes the last of repeated names and re-renders numbers
+(``12.50`` becomes ``12.5``), so they are read from the valid payloads by Python's
+``json`` module in an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 class _Number(str):
@@ -71,30 +69,46 @@ def scalar_text(value) -> str | None:
     return None
 
 
-JSON_FIELDS = StructType([
-    StructField("is_json", BooleanType()),
-    StructField("event_type", StringType()),
-    StructField("event_source", StringType()),
-])
-
-
 def _member(doc, name):
     if isinstance(doc, dict):
         return scalar_text(doc.get(name))
     return None
 
 
-@F.pandas_udf(JSON_FIELDS)
-def _json_fields(payload: pd.Series) -> pd.DataFrame:
-    decoder = strict_decoder()
-    valid, types, sources = [], [], []
-    for text in payload:
-        ok, doc = parse_document(None if pd.isna(text) else text, decoder)
-        valid.append(ok)
-        types.append(_member(doc, "type") if ok else None)
-        sources.append(_member(doc, "source") if ok else None)
-    return pd.DataFrame({"is_json": pd.array(valid, dtype="boolean"),
-                         "event_type": types, "event_source": sources})
+def _members(payload: Column, names: list[str]) -> Column:
+    """Struct of the top-level scalars ``names`` of valid payloads; NULL payloads give NULLs."""
+
+    @F.pandas_udf(StructType([StructField(name, StringType()) for name in names]))
+    def texts_of(texts: pd.Series) -> pd.DataFrame:
+        decoder = strict_decoder()
+        docs = [parse_document(None if pd.isna(text) else text, decoder)[1] for text in texts]
+        return pd.DataFrame({name: pd.Series([_member(doc, name) for doc in docs], dtype=object) for name in names})
+
+    return texts_of(payload)
+
+
+#: Options of Spark's JSON parser under which it takes nothing that RFC 8259 forbids.
+STRICT = {
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowComments": "false", "allowUnquotedFieldNames": "false",
+    "allowNumericLeadingZeros": "false", "allowBackslashEscapingAnyCharacter": "false", "allowUnquotedControlChars": "false",
+    "maxNestingDepth": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1),
+}
+
+
+def is_json(payload: Column | str) -> Column:
+    """True for a well-formed JSON object or array, False otherwise, NULL for NULL.
+
+    Spark stops reading after the first value, so text that follows it would go
+    unseen.  The payload is therefore put inside two documents, once as a member and once as
+    an element, each with a last member that must be reached.  Only a single whole
+    value fits both: a second value or a stray bracket breaks at least one.  Member names
+    may have up to 50,000 characters, a limit of the parser.
+    """
+    text = F.col(payload) if isinstance(payload, str) else payload
+    reached = lambda before, after: F.from_json(
+        F.concat(F.lit(before), text, F.lit(after + ',"end":1}')), "struct<end int>", STRICT)["end"].isNotNull()
+    whole = text.rlike(r"^[ \t\n\r]*[\[{]") & reached('{"value":', "") & reached('{"value":[', "]")
+    return F.when(text.isNotNull(), whole)
 
 
 def json_fields(payload: Column | str) -> Column:
@@ -104,13 +118,9 @@ def json_fields(payload: Column | str) -> Column:
     JSON null, an object or an array, or when the top level is an array; the
     first occurrence of a repeated name counts.
     """
-    return _json_fields(F.col(payload) if isinstance(payload, str) else payload)
-
-
-
-def is_json(payload: Column | str) -> Column:
-    """True for a well-formed JSON object or array, False otherwise, NULL for NULL."""
-    return json_fields(payload)["is_json"]
+    text = F.col(payload) if isinstance(payload, str) else payload
+    found = _members(F.when(is_json(text), text), ["type", "source"])
+    return F.struct(is_json(text).alias("is_json"), found["type"].alias("event_type"), found["source"].alias("event_source"))
 
 
 def json_scalar(payload: Column | str, name: str) -> Column:
@@ -119,17 +129,9 @@ def json_scalar(payload: Column | str, name: str) -> Column:
     Strings are unescaped and numbers kept as written; a missing member, JSON
     null, an object, an array or a malformed payload gives NULL.
     """
+    text = F.col(payload) if isinstance(payload, str) else payload
+    return _members(F.when(is_json(text), text), [name])[name]
 
-    @F.pandas_udf(StringType())
-    def member_text(texts: pd.Series) -> pd.Series:
-        decoder = strict_decoder()
-        out = []
-        for text in texts:
-            ok, doc = parse_document(None if pd.isna(text) else text, decoder)
-            out.append(_member(doc, name) if ok else None)
-        return pd.Series(out, dtype=object)
-
-    return member_text(F.col(payload) if isinstance(payload, str) else payload)
 
 # Ship this module's parser with the UDF, so executors need not have the
 # package installed for the vectorized JSON checks to run.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transcripta.functions.json import json_fields
+from transcripta.functions.json import is_json, json_fields
 from transcripta.sources.tables import Tables
 
 
@@ -16,7 +16,8 @@ def checked_events(events: DataFrame) -> DataFrame:
 
 
 def validate_json_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return checked_events(Tables(spark, root).json_events).select("event_id", "is_json")
+    """Whether each event's payload is a well-formed JSON object or array."""
+    return Tables(spark, root).json_events.select("event_id", is_json("payload").alias("is_json"))
 
 
 def validate_json_payloads_job(spark: SparkSession, root: str, valid_path: str, quarantine_path: str) -> None:
