@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -15,7 +16,8 @@ from transcripta.operators import planning as pl
 from transcripta.operators.graph import reachable
 from transcripta.operators.key_rules import ForeignKey, KeyRules, delete_by_rules
 from transcripta.operators.ordering import as_of_join
-from transcripta.plans import history
+from transcripta.operators.timetable import exam_timetable
+from transcripta.plans import academic, history, planning
 from transcripta.schemas import RAW_SCHEMAS
 from transcripta.sources.sinks import read_published
 
@@ -147,6 +149,49 @@ def test_exam_conflicts_count_each_pair_once(taken):
     assert sum(r.students for r in found.collect()) == sum(len(list(combinations(x, 2))) for x in lists.values())
 
 
+def test_timetable_of_rows_set_by_hand(spark):
+    """Course 6 has the most conflicts; 5 and 7 share a student, 8 meets only 6, and 9 meets none."""
+    pairs = [(1, 5), (1, 6), (1, 7), (2, 6), (2, 8), (3, 9), (3, 9)]
+    enrollments = spark.createDataFrame([(s, c, "19S2") for s, c in pairs] + [(1, 8, "20S1")], "student_id long, course_id long, term string")
+    for block in (1, 2, 100):
+        assert rows(exam_timetable(enrollments, block)) == [
+            ("19S2", 5, 2, 1), ("19S2", 6, 1, 2), ("19S2", 7, 3, 1), ("19S2", 8, 2, 1), ("19S2", 9, 1, 1), ("20S1", 8, 1, 1)]
+    assert rows(exam_timetable(enrollments.limit(0))) == []
+
+
+def check_timetable(timetable: list[tuple], enrollments: list[tuple]) -> None:
+    """The rules of a timetable: no clash, no course that could move down, and no more slots than the conflicts explain."""
+    taken, students = defaultdict(set), defaultdict(set)
+    for student, course, term in enrollments:
+        taken[term, student].add(course)
+        students[term, course].add(student)
+    met = {course: set() for course in students}
+    for (term, _), courses in taken.items():
+        for course in courses:
+            met[term, course] |= {(term, other) for other in courses if other != course}
+    slots = {(term, course): slot for term, course, slot, _ in timetable}
+    assert sorted((t, c, n) for t, c, _, n in timetable) == sorted((t, c, len(s)) for (t, c), s in students.items())
+    for course, others in met.items():
+        around = {slots[other] for other in others}
+        assert slots[course] not in around and set(range(1, slots[course])) <= around
+    for term in {t for t, _ in slots}:
+        degrees = sorted((len(met[c]) for c in met if c[0] == term), reverse=True)
+        assert max(slots[c] for c in slots if c[0] == term) <= max(k for k, d in enumerate(degrees, 1) if d >= k - 1)
+
+
+def test_timetable_keeps_its_rules_over_several_blocks(spark):
+    draw = random.Random(8)
+    pairs = [(draw.randrange(60), int(40 * draw.random() ** 2), draw.choice(["19S1", "19S2"])) for _ in range(300)]
+    check_timetable(rows(exam_timetable(spark.createDataFrame(pairs, "student_id long, course_id long, term string"), block=7)), pairs)
+
+
+def test_written_timetable_keeps_its_rules(spark, root_odd, tmp_path):
+    planning.schedule_exams_job(spark, root_odd, str(tmp_path / "exams"))
+    written = spark.read.parquet(str(tmp_path / "exams")).select("term", "course_id", "slot", "students")
+    clean = academic.clean_enrollments(spark, root_odd).select("student_id", "course_id", "term")
+    check_timetable(rows(written), rows(clean))
+
+
 def test_retention_counts_students_who_return(taken):
     assert rows(pl.cohort_retention(taken[1])) == [("19S2", 0, 2, 2, 1.0), ("19S2", 2, 2, 1, 0.5), ("20S1", 0, 1, 1, 1.0)]
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transcripta.operators import academic as ac
 from transcripta.operators import planning as pl
+from transcripta.operators.timetable import exam_timetable
 from transcripta.plans.academic import GRADES_CTE, NOW, clean_cte
 from transcripta.plans.history import BUILD_STUDENT_HISTORY_SQL
 from transcripta.sources.sinks import write_clustered
@@ -48,6 +49,16 @@ def exam_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return pl.exam_conflicts(_clean(Tables(spark, root)))
 
 
+def schedule_exams(spark: SparkSession, root: str) -> DataFrame:
+    """Exam timetable of each term, in which no student has two exams at once."""
+    return exam_timetable(_clean(Tables(spark, root)))
+
+
+def schedule_exams_job(spark: SparkSession, root: str, out_path: str) -> None:
+    """Write the timetable by term, in the order of the slots; a rerun replaces it."""
+    write_clustered(exam_timetable(_clean(Tables(spark, root, strict=True))), out_path, ["term"], ["slot", "course_id"])
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Share of each entry cohort that is enrolled in later terms."""
     return pl.cohort_retention(_clean(Tables(spark, root)))

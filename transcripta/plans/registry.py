@@ -91,6 +91,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "prerequisite_chains": planning.prerequisite_chains,
     "plan_course_demand": planning.plan_course_demand,
     "exam_conflicts": planning.exam_conflicts,
+    "schedule_exams": planning.schedule_exams,
     "cohort_retention": planning.cohort_retention,
     "enrollment_late_share": planning.enrollment_late_share,
     "audit_object_access": governance.audit_object_access,
