@@ -46,10 +46,12 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_removed_passages_match_brute_force(docs, empty):
+@pytest.mark.parametrize("home_bytes", [substring_dedup.HOME_BYTES, 4000])  # the latter makes several homes per task
+def test_removed_passages_match_brute_force(docs, empty, home_bytes, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MOST_TASKS", 3)
     size, split = 8, {i: words(t) for i, t in enumerate(texts())}
     uses = Counter(tuple(w[k:k + size]) for w in split.values() for k in range(len(w) - size + 1))
-    found = {r.doc_id: r for r in substring_dedup.remove_repeats(docs, window=size).collect()}
+    found = {r.doc_id: r for r in substring_dedup.remove_repeats(docs, window=size, home_bytes=home_bytes).collect()}
     assert found.keys() == split.keys()
     for i, w in split.items():
         gone = {k + j for k in range(len(w) - size + 1) if uses[tuple(w[k:k + size])] > 1 for j in range(size)}

@@ -22,12 +22,14 @@ from transcripta.llm.words import hash_words
 
 #: Bytes of text that share a home; a home's hashes are held in memory together.
 HOME_BYTES = 16 << 20
+#: Tasks that the homes are dealt over; with more homes, a task takes several, one after another.
+MOST_TASKS = 20_000
 #: Bytes of text that are hashed at once.
 SLICE_BYTES = 2 << 20
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text",
-                   keep_layout: bool = False) -> DataFrame:
+                   keep_layout: bool = False, home_bytes: int = HOME_BYTES) -> DataFrame:
     """Remove each word that a repeated window covers.
 
     A window is repeated if the same words also start anywhere else, in another
@@ -38,12 +40,16 @@ def remove_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text:
     ``keep_layout``, ``kept`` is the text itself where nothing was removed.  NULL
     and blank texts have no words; rows with equal keys count as documents of
     their own.  An empty table gives an empty result.
+
+    A task holds the texts and hashes of one home of ``home_bytes``.  Homes send at most one
+    message per pair of them and one per window, so for corpora of many terabytes make them as
+    large as the executors' memory allows: twice the size makes a quarter of the messages.
     """
-    homes = parts_for(docs, text, HOME_BYTES)
+    homes = parts_for(docs, text, home_bytes)
     others = [c for c in docs.columns if c not in (text, "n_words", "n_removed", "kept", "removed")]
     dealt = (docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(text).cast("binary").alias("text"),
                          F.pmod(F.xxhash64(key, F.substring(text, 1, 64)), F.lit(homes)).cast("int").alias("home"))
-             .repartition(homes, "home"))
+             .repartition(min(homes, MOST_TASKS), "home"))
     result = StructType([dealt.schema["row"], *StructType.fromDDL(
         "n_words bigint, n_removed bigint, kept binary, removed array<struct<start: bigint, end: bigint>>")])
 
