@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
 import os
 import pickle
@@ -49,6 +50,18 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark reuses Python workers, which otherwise keep what earlier tasks have freed
+    while the next ones ask for more.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in glibc
+    if trim:
+        trim(0)
+
+
 def parts_for(df: DataFrame, column: str, bytes_per_part: int) -> int:
     """How many parts of about ``bytes_per_part`` the text in ``column`` makes (one pass over that column)."""
     total = df.agg(F.sum(F.octet_length(column))).first()[0] or 0

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transcripta.llm.byte_bpe import byte_symbols
-from transcripta.llm.common import materialize, shared_text, text_slices
+from transcripta.llm.common import materialize, release_memory, shared_text, text_slices
 
 #: Encoded word runs that one Python worker remembers.
 CACHED_RUNS = 1_000_000
@@ -84,10 +84,11 @@ def encode_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, en
     key_type = docs.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         known = run_ids(model.value)
         end = np.array([end_id], "<u4").tobytes()
         step = 4 * capacity
-        for part in text_slices(batches, "text", 4 << 20):
+        for part in text_slices(batches, "text", 1 << 20):
             if len(known) > CACHED_RUNS:
                 known.clear()
             rows, pieces, starts, ids = [], [], [], []

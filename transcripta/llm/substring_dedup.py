@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from transcripta.llm.common import parts_for
+from transcripta.llm.common import parts_for, release_memory
 from transcripta.llm.words import hash_words
 
 #: Bytes of text that share a home; a home's hashes are held in memory together.
@@ -54,6 +54,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text:
         "n_words bigint, n_removed bigint, kept binary, removed array<struct<start: bigint, end: bigint>>")])
 
     def send(home: pa.Table) -> pa.Table:
+        release_memory()
         found = [hash_words(texts).windows(window)[1] for texts in _slices(home.column("text").to_pylist())]
         hashes = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]))
         bucket = _bucket(hashes, homes)
@@ -65,17 +66,15 @@ def remove_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text:
 
     def compare(bucket: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, np.uint64) for x in bucket.column("hashes").to_pylist()]
-        ordered = np.sort(np.concatenate(parts))
-        repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        repeated = _repeated(parts)
         return pa.table({"home": bucket.column("home"),
                          "hashes": pa.array([x[_isin(x, repeated)].tobytes() for x in parts], pa.binary())})
 
     def remove(home: pa.Table, marks: pa.Table) -> pa.Table:
+        release_memory()
         texts = home.column("text").to_pylist()
         known = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x, np.uint64) for x in marks.column("hashes").to_pylist()]])
-        parts = [hash_words(part).windows(window)[1] for part in _slices(texts)]
-        own = np.sort(np.concatenate([*parts, np.zeros(0, np.uint64)]))
-        repeated = np.unique(np.r_[known, own[1:][own[1:] == own[:-1]]])
+        repeated = np.union1d(known, _repeated([hash_words(part).windows(window)[1] for part in _slices(texts)]))
         n_words, n_removed, kept, removed = [], [], [], []
         for part in _slices(texts):
             for column, values in zip((n_words, n_removed, kept, removed), _cut(part, window, repeated)):
@@ -104,6 +103,13 @@ def _slices(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
         yield texts[start:]
 
 
+def _repeated(parts: list[np.ndarray]) -> np.ndarray:
+    """The values that occur more than once in ``parts``, in order."""
+    values = np.concatenate([*parts, np.zeros(0, np.uint64)])
+    values.sort()
+    return np.unique(values[1:][values[1:] == values[:-1]])
+
+
 def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket by the upper 32 bits, so sorted hashes have sorted buckets."""
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
