@@ -198,3 +198,25 @@ def test_effective_permissions_deny_wins_and_revoke_is_local(spark):
                                      (103, 11, "lab", "courses", "USER_TABLE", None)], RAW_SCHEMAS["db_objects"])
     got = sorted(map(tuple, gv.effective_permissions(log, objects).collect()))
     assert got == [("reader", 102), ("reader", 103)]
+
+
+def largest_share(df) -> float:
+    """Share of the rows that lie in the fullest partition."""
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_requests_for_a_popular_course_are_grouped_by_several_tasks(spark):
+    requests = enrollments(spark, [(i, i, 1, "24S1") for i in range(800)])
+    students, courses = spark.range(800).toDF("student_id"), spark.range(50).toDF("course_id")
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in large}
+    try:
+        for key, value in large.items():
+            spark.conf.set(key, value)
+        kept = ac.first_per_key(ac.valid_requests(requests, students, courses), carry=())
+        assert kept.count() == 800
+        assert largest_share(kept) < 0.5
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -32,13 +32,15 @@ def valid_requests(requests: DataFrame, students: DataFrame, courses: DataFrame)
 
     The term comes back normalized.  Both existence tests are semi joins, so
     Spark broadcasts the catalogue side when its size estimate is small and
-    falls back to a shuffled join otherwise.
+    falls back to a shuffled join otherwise.  Students are tested last: the rows
+    then lie by student, of whom none has many, and not by course, where the
+    requests for a popular one would meet in the task that groups them.
     """
     return (requests
             .filter(valid_term("term") & F.col("course_id").isNotNull() & F.col("student_id").isNotNull())
             .withColumn("term", normalize_term("term"))
-            .join(students.select("student_id"), "student_id", "left_semi")
-            .join(courses.select("course_id"), "course_id", "left_semi"))
+            .join(courses.select("course_id"), "course_id", "left_semi")
+            .join(students.select("student_id"), "student_id", "left_semi"))
 
 
 def first_per_key(valid: DataFrame, keys: list[str] = ENROLLMENT_KEY,
