@@ -220,3 +220,11 @@ def test_requests_for_a_popular_course_are_grouped_by_several_tasks(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_passes_of_a_course_that_all_degrees_list_are_spread(spark):
+    degrees = ac.FEW_DEGREES + 4
+    routes = spark.createDataFrame([(1, d, 5) for d in range(degrees)], "course_id bigint, degree_id bigint, credits bigint")
+    listed = ac.listed_passes(passes(spark, [(1, i) for i in range(800)]), routes)
+    assert listed.count() == 800 * degrees
+    assert largest_share(listed) < 0.5

@@ -20,6 +20,7 @@ from transcripta.operators.ordering import as_of_join, dense_number
 
 GRADE_CAP = 100
 PASS_MARK = 61
+FEW_DEGREES = 16
 ENROLLMENT_KEY = ["student_id", "course_id", "term"]
 
 
@@ -171,10 +172,36 @@ def credit_routes(courses: DataFrame, degree_courses: DataFrame, degrees: DataFr
         "course_id", "degree_id", F.coalesce("credits", F.lit(0)).alias("credits"))
 
 
+def common_courses(routes: DataFrame) -> DataFrame:
+    """Courses that more than ``FEW_DEGREES`` degrees list, such as an introductory course that all of them share."""
+    return (routes.groupBy("course_id").agg(F.count_distinct("degree_id").alias("_degrees"))
+            .where(F.col("_degrees") > FEW_DEGREES).select("course_id"))
+
+
+def listed_passes(passes: DataFrame, routes: DataFrame) -> DataFrame:
+    """(student_id, degree_id, credits) for each passed (course, student) pair and each degree that lists the course.
+
+    A pass of a common course becomes a row for every degree.  Its students are
+    therefore divided into groups, each of which meets a copy of the course's
+    routes, and the number of partitions is fixed: the passes are small before
+    the join, and adaptive execution would put them into a few tasks.
+    """
+    partitions = int(passes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = 4 * partitions  # several for each partition, so that chance evens them out
+    common = common_courses(routes).withColumn("_common", F.lit(True))
+    grouped = (passes.select("course_id", "student_id").join(common, "course_id", "left")
+               .withColumn("_group", F.when(F.col("_common"), F.pmod(F.hash("student_id"), F.lit(groups))).otherwise(0))
+               .repartition(partitions, "course_id", "_group"))
+    last = F.when(F.col("_common"), groups - 1).otherwise(0)
+    copies = (routes.join(common, "course_id", "left")
+              .select("course_id", "degree_id", "credits", F.explode(F.sequence(F.lit(0), last)).alias("_group")))
+    # Spark takes the copies for no larger than the routes and might broadcast them.
+    return grouped.join(copies.hint("merge"), ["course_id", "_group"]).select("student_id", "degree_id", "credits")
+
+
 def credits_for(passes: DataFrame, routes: DataFrame) -> DataFrame:
     """Sum credits of passed (course, student) pairs into (student, degree) totals."""
-    return (passes.select("course_id", "student_id")
-            .join(routes, "course_id")
+    return (listed_passes(passes, routes)
             .groupBy("student_id", "degree_id")
             .agg(F.sum("credits").cast("bigint").alias("total_credits"),
                  F.count(F.lit(1)).alias("courses")))
