@@ -228,3 +228,12 @@ def test_passes_of_a_course_that_all_degrees_list_are_spread(spark):
     listed = ac.listed_passes(passes(spark, [(1, i) for i in range(800)]), routes)
     assert listed.count() == 800 * degrees
     assert largest_share(listed) < 0.5
+
+
+def test_common_and_other_courses_add_up_in_each_degree(spark):
+    degrees = range(ac.FEW_DEGREES + 4)
+    routes = spark.createDataFrame([(1, d, 5) for d in degrees] + [(2, 0, 3), (2, 99, 3)],
+                                   "course_id bigint, degree_id bigint, credits bigint")
+    totals = ac.credits_for(passes(spark, [(1, 10), (2, 10), (1, 11), (7, 11)]), routes)
+    assert sorted(map(tuple, totals.collect())) == sorted(
+        [(10, 0, 8, 2), (10, 99, 3, 1)] + [(10, d, 5, 1) for d in degrees if d] + [(11, d, 5, 1) for d in degrees])
