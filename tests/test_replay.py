@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import re
 from collections import defaultdict
 from decimal import Decimal
@@ -11,6 +12,8 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from transcripta.operators.academic import FEW_DEGREES
+from transcripta.operators.term_gate import course_listings
 from transcripta.plans import replay
 from transcripta.schemas import RAW_SCHEMAS
 
@@ -152,3 +155,36 @@ def test_replay_job_writes_decisions_and_ledger(spark, made_up_root, tmp_path):
     assert ledger == [(1, 1, 12), (1, 2, 5), (2, 1, 8), (2, 2, 5), (3, 1, 3)]
     decisions = {r.enrollment_id: r.reason for r in spark.read.parquet(f"{out}/admissions").collect()}
     assert decisions == {100: None, 101: None, 200: None, 201: "credits", 202: None, 203: None, 302: None}
+
+
+def test_a_course_that_all_degrees_list_has_one_listing(spark):
+    degrees = FEW_DEGREES + 4
+    routes = spark.createDataFrame([(1, d, 5) for d in range(degrees)] + [(2, 3, 4), (2, 99, 4)],
+                                   "course_id bigint, degree_id bigint, credits bigint")
+    listings = {r.course_id: (r.credits, sorted((tuple(x) for x in r.listings), key=str))
+                for r in course_listings(routes).collect()}
+    assert listings == {1: (5, [(None, 0, degrees)]), 2: (4, [(3, 0, 1), (99, None, 1)])}
+
+
+def test_replay_with_courses_that_many_degrees_list(spark, tmp_path):
+    """Random students, made up for the test, in a catalogue with two overlapping common courses."""
+    rng, folder, at = random.Random(3), str(tmp_path), dt.datetime(2024, 1, 1)
+    degrees, courses = range(1, FEW_DEGREES + 7), range(1, 11)
+    listed = [(1, d) for d in degrees] + [(2, d) for d in degrees[4:]]
+    listed += [(c, rng.choice(degrees)) for c in courses[2:] for _ in range(3)]
+    _write(spark, folder, "students", [(i, f"F{i}", f"L{i}", None, None, 20, True, 1, None, None, None, at)
+                                       for i in range(60)])
+    _write(spark, folder, "degrees", [(d, f"D{d}") for d in degrees])
+    _write(spark, folder, "courses", [(c, f"C{c}", rng.randint(0, 9), None, None, 1) for c in courses])
+    _write(spark, folder, "degree_courses", listed)
+    _write(spark, folder, "prerequisites", [(c, 1, c, rng.randint(1, 12)) for c in courses])
+    requests = [(i, rng.randrange(60), rng.choice(courses), f"2{rng.randint(0, 4)}S{rng.randint(1, 2)}", at, "web")
+                for i in range(900)]
+    _write(spark, folder, "enrollments", requests)
+    _write(spark, folder, "activities", [(i, "a", None, Decimal(rng.randint(40, 99)), at, at, i, i, at)
+                                         for i in range(900)])
+    expected = brute_force_ledger(folder)
+    assert len(expected) > 500
+    assert _job_ledger(spark, folder) == expected
+    reasons = {r.reason for r in replay.admissions(replay.Tables(spark, folder)).collect()}
+    assert reasons == {None, "credits"}

@@ -9,13 +9,11 @@ Students never influence each other: a student's gate reads only that
 student's own ledger.  So instead of one driver-side loop of Spark jobs per
 term, the replay is one distributed pass.  Everything that does not depend on
 the carried ledger -- de-duplicated requests, closed grade totals, course
-requirements, credit routes -- is joined up front; the rows are then hashed on
-``student_id`` and sorted by (student, term) inside each partition, and an
-Arrow-batched ``mapInPandas`` step walks the terms of all students of a batch
-at once, column-wise.  A student's rows are bounded by courses x terms (one
-request per (student, course, term) survives de-duplication), so no group
-grows with the data.  The credit ledger itself is then summed by Spark from
-the admitted passes.
+requirements, listings -- is joined up front, one row per request; the rows are
+then hashed on ``student_id`` and sorted by (student, term) inside each
+partition, and a ``mapInArrow`` step walks them in that order and holds the
+ledger of one student at a time.  The credit ledger itself is then summed by
+Spark from the admitted passes.
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transcripta.operators import academic as ac
-from transcripta.operators.term_gate import DECISION_SCHEMA, GATE_INPUT, gate_partition
+from transcripta.operators.term_gate import DECISION_SCHEMA, GATE_INPUT, course_listings, gate_partition
 from transcripta.sources.tables import Tables
 
 NOW = dt.datetime(2027, 1, 10)
@@ -40,18 +38,16 @@ def admissions(t: Tables) -> DataFrame:
     when it was admitted.
     """
     candidates = ac.first_per_key(ac.valid_requests(t.enrollments, t.students, t.courses))
-    graded = (ac.close_grades(candidates, t.activities)
-              .join(candidates.select("enrollment_id", "term"), "enrollment_id")
-              .select("enrollment_id", "student_id", "course_id", "term", "total"))
-    routes = ac.credit_routes(t.courses, t.degree_courses, t.degrees).withColumnRenamed("course_id", "listed_id")
-    # Only a passed course earns credits, so only passes are repeated for each degree that lists the course.
-    earns = (F.col("course_id") == F.col("listed_id")) & (F.col("total") >= ac.PASS_MARK)
-    rows = (graded.join(ac.course_requirements(t.prerequisites), "course_id", "left")
-            .join(routes, earns, "left")
+    graded = ac.close_grades(candidates, t.activities, carry=("term",))
+    listings = course_listings(ac.credit_routes(t.courses, t.degree_courses, t.degrees))
+    catalogue = ac.course_requirements(t.prerequisites).join(listings, "course_id", "full")
+    # Only a passed course earns credits, so only passes carry the course's listings.
+    rows = (graded.join(catalogue, "course_id", "left")
+            .withColumn("listings", F.when(F.col("total") >= ac.PASS_MARK, F.col("listings")))
             .select(*GATE_INPUT)
             .repartition("student_id")
             .sortWithinPartitions("student_id", "term"))
-    return rows.mapInPandas(gate_partition, DECISION_SCHEMA)
+    return rows.mapInArrow(gate_partition, DECISION_SCHEMA)
 
 
 def ledger_after(decisions: DataFrame, t: Tables) -> DataFrame:
