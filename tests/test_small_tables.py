@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
+from transcripta.operators import academic as ac
 from transcripta.operators.governance_policy import register_policy_function
 from transcripta.plans import academic, changes, governance, integrity, reports
 from transcripta.schemas import RAW_SCHEMAS
@@ -93,3 +95,30 @@ def test_policy_function_returns_a_row_for_true_only(spark):
     register_policy_function(spark)
     flags = "VALUES (1, true), (2, false), (3, CAST(NULL AS BOOLEAN)) AS t(id, flag)"
     assert [tuple(r) for r in spark.sql(f"SELECT id, allowed FROM {flags}, LATERAL allow_active(flag)").collect()] == [(1, 1)]
+
+
+def test_own_degree_lookups_form_no_ledger_rows_for_other_degrees(spark, tmp_path, monkeypatch):
+    degrees = range(ac.FEW_DEGREES + 4)  # all of them list course 1
+    tables = {
+        "degrees": [(d, f"Degree {d}") for d in degrees],
+        "courses": [(1, "Intro", 5, None, None, 0), (2, "Next", 3, None, None, 0)],
+        "degree_courses": [(1, d) for d in degrees] + [(2, 0), (2, 0)],
+        "prerequisites": [(1, None, 2, 6)],
+        "students": [student(1, "Ana", "Roe", None, degree=0), student(1, "Ana", "Roe", None, degree=0), student(2, "Bo", "Roe", None, degree=3),
+                     student(3, "Cy", "Roe", None, degree=None), student(4, "Di", "Roe", None, degree=99)],
+        "enrollments": [(s, s, 1, "24S1", AT, "web") for s in (1, 2, 3, 4)] + [(10 + s, s, 2, "24S2", AT, "web") for s in (1, 2, 3)],
+        "activities": [(g, "exam", None, Decimal("61.00"), AT, None, g, g, AT) for g in (1, 2, 3, 4, 11)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    ledgers, whole = [], ac.earned_credits
+    monkeypatch.setattr(ac, "earned_credits", lambda *a, **k: ledgers.append(whole(*a, **k)) or ledgers[-1])
+
+    progress = reports.student_credit_progress(spark, str(tmp_path))
+    assert sorted(map(tuple, progress.collect())) == [(1, 0, 8, 8, 1.0), (1, 0, 8, 8, 1.0), (2, 3, 5, 5, 1.0),
+                                                      (3, None, 0, None, None), (4, 99, 0, None, None)]
+    short = academic.check_enrollment_credits_strict(spark, str(tmp_path))
+    assert sorted(map(tuple, short.collect())) == [(12, 2, 2, 6, 5), (13, 3, 2, 6, 0)]
+    for ledger in ledgers:
+        assert sorted(map(tuple, ledger.collect())) == [(1, 0, 8, 2), (2, 3, 5, 1)]
+    assert len(ledgers) == 2

@@ -178,14 +178,22 @@ def common_courses(routes: DataFrame) -> DataFrame:
             .where(F.col("_degrees") > FEW_DEGREES).select("course_id"))
 
 
-def listed_passes(passes: DataFrame, routes: DataFrame) -> DataFrame:
+def listed_passes(passes: DataFrame, routes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """(student_id, degree_id, credits) for each passed (course, student) pair and each degree that lists the course.
 
     A pass of a common course becomes a row for every degree.  Its students are
     therefore divided into groups, each of which meets a copy of the course's
     routes, and the number of partitions is fixed: the passes are small before
     the join, and adaptive execution would put them into a few tasks.
+
+    With ``wanted``, only its (student_id, degree_id) pairs get rows.  A pass
+    meets the student's wanted degrees before the routes and never becomes a
+    row for every degree.
     """
+    if wanted is not None:
+        pairs = wanted.select("student_id", "degree_id").distinct()
+        return (passes.select("course_id", "student_id").join(pairs, "student_id")
+                .join(routes, ["course_id", "degree_id"]).select("student_id", "degree_id", "credits"))
     partitions = int(passes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = 4 * partitions  # several for each partition, so that chance evens them out
     common = common_courses(routes).withColumn("_common", F.lit(True))
@@ -199,23 +207,25 @@ def listed_passes(passes: DataFrame, routes: DataFrame) -> DataFrame:
     return grouped.join(copies.hint("merge"), ["course_id", "_group"]).select("student_id", "degree_id", "credits")
 
 
-def credits_for(passes: DataFrame, routes: DataFrame) -> DataFrame:
-    """Sum credits of passed (course, student) pairs into (student, degree) totals."""
-    return (listed_passes(passes, routes)
+def credits_for(passes: DataFrame, routes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Sum credits of passed (course, student) pairs into (student, degree) totals, of the ``wanted`` pairs if given."""
+    return (listed_passes(passes, routes, wanted)
             .groupBy("student_id", "degree_id")
             .agg(F.sum("credits").cast("bigint").alias("total_credits"),
                  F.count(F.lit(1)).alias("courses")))
 
 
 def earned_credits(completions: DataFrame, courses: DataFrame, degree_courses: DataFrame,
-                   degrees: DataFrame) -> DataFrame:
+                   degrees: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Ledger from an empty start: credits of passed courses per (student, degree).
 
     Every degree that lists a passed course receives its credits once; the
-    student's own degree and the course's owning degree play no part.
+    student's own degree and the course's owning degree play no part.  The
+    ledger can have students times degrees rows.  A caller that looks up known
+    (student_id, degree_id) pairs passes them as ``wanted`` and gets their rows alone.
     """
     passes = completions.filter(F.col("passed"))
-    return credits_for(passes, credit_routes(courses, degree_courses, degrees))
+    return credits_for(passes, credit_routes(courses, degree_courses, degrees), wanted)
 
 
 def newly_passed(before: DataFrame, after: DataFrame) -> DataFrame:

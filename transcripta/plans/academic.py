@@ -94,8 +94,8 @@ def mark_passed(spark: SparkSession, root: str, now=NOW) -> DataFrame:
     return _closed(Tables(spark, root), now).select("course_id", "student_id", "passed", "passed_at")
 
 
-def _earned(t: Tables, completions: DataFrame) -> DataFrame:
-    return ac.earned_credits(completions, t.courses, t.degree_courses, t.degrees)
+def _earned(t: Tables, completions: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    return ac.earned_credits(completions, t.courses, t.degree_courses, t.degrees, wanted)
 
 
 def earned_credits(spark: SparkSession, root: str, now=NOW) -> DataFrame:
@@ -140,9 +140,9 @@ def accrue_credits(spark: SparkSession, root: str, cutoff=SCORES_CUTOFF, now=NOW
     return ac.accrue_credits(ledger, ac.newly_passed(before, after), t.courses, t.degree_courses, t.degrees)
 
 
-def _ledger(t: Tables, existing: DataFrame | None = None, now=NOW) -> DataFrame:
+def _ledger(t: Tables, existing: DataFrame | None = None, now=NOW, wanted: DataFrame | None = None) -> DataFrame:
     clean = existing if existing is not None else _clean(t)
-    return _earned(t, ac.close_term(clean, t.activities, now))
+    return _earned(t, ac.close_term(clean, t.activities, now), wanted)
 
 
 def check_enrollment_credits(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +160,7 @@ def check_enrollment_credits_strict(spark: SparkSession, root: str) -> DataFrame
     """As ``check_enrollment_credits``, against the total in the student's own degree."""
     t = Tables(spark, root)
     clean = _clean(t)
-    return ac.check_enrollment_credits(clean, t.prerequisites, _ledger(t, clean), strict=True,
+    return ac.check_enrollment_credits(clean, t.prerequisites, _ledger(t, clean, wanted=t.students), strict=True,
                                        students=t.students)
 
 

@@ -154,7 +154,7 @@ def student_credit_progress(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     _, _, completions = _closed(t)
-    ledger = ac.earned_credits(completions, t.courses, t.degree_courses, t.degrees)
+    ledger = ac.earned_credits(completions, t.courses, t.degree_courses, t.degrees, wanted=t.students)
     listed = (ac.credit_routes(t.courses, t.degree_courses, t.degrees)
               .groupBy("degree_id").agg(F.sum("credits").cast("bigint").alias("degree_credits")))
     return (t.students.select("student_id", "degree_id")
